@@ -62,3 +62,15 @@ def fan_out_join(big: DataFrame, small: DataFrame, key: str, salt_buckets: int,
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_from)), F.lit(salt_buckets)))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted_big.join(salted_small, [key, "_salt"]).drop("_salt")
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle the functions of ``module_name`` by value when they are sent to
+    Python workers, so executors need not have this package installed.
+    Functions shipped this way use only numpy, pandas and the standard
+    library."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
