@@ -24,20 +24,20 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
 
     checkpoint_root(spark)
     staged = (df.orderBy(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
+              .withColumn("_pos_pid", F.spark_partition_id())
+              .withColumn("_pos_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    counts = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    counts = staged.groupBy("_pos_pid").agg(F.count(F.lit(1)).alias("_pos_n"))
     # One row per partition: a global window here is bounded by the number
     # of partitions, not by the data.
     offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_off"))
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return (staged.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + local + F.lit(1))
-            .drop("_pid", "_mid", "_off"))
+        "_pos_pid",
+        (F.sum("_pos_n").over(Window.orderBy("_pos_pid").rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("_pos_off"))
+    local = F.col("_pos_mid") - F.shiftleft(F.col("_pos_pid").cast("long"), 33)
+    return (staged.join(F.broadcast(offsets), "_pos_pid")
+            .withColumn(name, F.coalesce(F.col("_pos_off"), F.lit(0)) + local + F.lit(1))
+            .drop("_pos_pid", "_pos_mid", "_pos_off"))
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
