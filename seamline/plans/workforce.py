@@ -198,3 +198,25 @@ FROM (SELECT name, count(*) AS n FROM roster WHERE name IS NOT NULL GROUP BY nam
 FULL JOIN (SELECT name, count(*) AS n FROM tailors WHERE name IS NOT NULL GROUP BY name) t ON t.name = r.name
 WHERE coalesce(r.n, 0) > 1 OR coalesce(t.n, 0) > 1
 """
+
+PROJECT_HEALTH_SQL = """
+WITH pnl AS (
+  SELECT p.id,
+    (CASE WHEN p.tailor_fee_per_item IS NOT NULL AND p.base_fee IS NOT NULL AND p.amount IS NOT NULL
+          THEN coalesce(s.pt, 0) + p.base_fee + p.amount * p.tailor_fee_per_item
+          ELSE coalesce(p.base_fee, 0) + p.amount * coalesce(p.tailor_fee_per_item, 0) END)::DECIMAL(38,2)
+      AS total_cost,
+    (p.amount * coalesce(p.price_per_item, 0))::DECIMAL(38,2) AS revenue
+  FROM projects p LEFT JOIN (
+    SELECT project_id, sum(price) AS pt FROM (SELECT DISTINCT ON (id) * FROM purchases ORDER BY id) u
+    GROUP BY project_id) s ON s.project_id = p.id)
+SELECT p.id, p.project_name, p.amount, p.deadline,
+       CAST(date_diff('day', DATE '2025-07-01', p.deadline) AS INTEGER) AS days_left,
+       date_diff('day', DATE '2025-07-01', p.deadline) < 0 AS overdue,
+       g.assigned, g.remaining, q.quota, m.total_cost, m.revenue, (m.revenue - m.total_cost)::DECIMAL(38,2) AS profit
+FROM projects p
+JOIN (""" + PROJECT_PROGRESS_SQL + """) g ON g.id = p.id
+JOIN (""" + REMAINING_QUOTA_SQL + """) q ON q.id = p.id
+JOIN pnl m ON m.id = p.id
+WHERE p.status = 'ongoing'
+"""
