@@ -58,26 +58,36 @@ def roster_status(roster: DataFrame, tailors: DataFrame) -> DataFrame:
                     .otherwise(F.lit(STATUS_IDLE)).alias("status")))
 
 
-def order_targets(requests: DataFrame, as_of: dt.date | str) -> DataFrame:
+def order_targets(requests: DataFrame, as_of: dt.date | str, keep: list[str] | None = None) -> DataFrame:
     """Days left (at least 1), whether the order is due now, the daily target
     and the planning mode, for every request with pieces and a deadline."""
-    gap = F.datediff(F.col("deadline"), _as_of(as_of))
-    return (requests.where(F.col("pcs").isNotNull() & F.col("deadline").isNotNull())
-            .select("request_id",
-                    F.when(gap <= 0, F.lit(1)).otherwise(gap).cast("int").alias("days"),
-                    (gap <= 0).alias("due_now"),
-                    F.col("pcs"))
-            .withColumn("target", F.col("pcs").cast("double") / F.col("days"))
-            .withColumn("mode", F.when(F.col("target") > C.HIGH_SPEED_TARGET, F.lit("high_speed"))
-                        .otherwise(F.lit("quality")))
-            .select("request_id", "days", "due_now", "target", "mode"))
-
-
-def _scaled(x: Column, lo: Column, hi: Column) -> Column:
+    day = (as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)).isoformat()
+    gap = f"datediff(deadline, DATE'{day}')"
+    days = f"CAST(CASE WHEN {gap} <= 0 THEN 1 ELSE {gap} END AS INT)"
+    target = f"CAST(pcs AS DOUBLE) / {days}"
+    return requests.where("pcs IS NOT NULL AND deadline IS NOT NULL").selectExpr(
+        "request_id", f"{days} AS days", f"{gap} <= 0 AS due_now", f"{target} AS target",
+        f"CASE WHEN {target} > {C.HIGH_SPEED_TARGET}D THEN 'high_speed' ELSE 'quality' END AS mode",
+        *(keep or []))
+
+
+def _mean_sql(cols: tuple[str, ...]) -> str:
+    total = " + ".join(f"coalesce({c}, 0D)" for c in cols)
+    n = " + ".join(f"CAST({c} IS NOT NULL AS INT)" for c in cols)
+    return f"CASE WHEN {n} > 0 THEN ({total}) / ({n}) ELSE 0D END"
+
+
+def _category_array_sql() -> str:
+    """(key, speed) per category, plus the unknown-category key at speed 0."""
+    parts = [f"named_struct('key', '{cat}', 'speed', {_mean_sql(cols)})"
+             for cat, cols in C.CATEGORY_SPEED_COLUMNS.items()]
+    parts.append(f"named_struct('key', '{C.OTHER_CATEGORY_KEY}', 'speed', 0D)")
+    return "array(" + ", ".join(parts) + ")"
+
+
+def _scaled_sql(x: str, lo: str, hi: str) -> str:
     """(x - min) / (max - min); 0 when max = min; NULL stays NULL."""
-    return F.when(x.isNull(), F.lit(None).cast("double")) \
-        .when(hi == lo, F.lit(0.0)) \
-        .otherwise((x - lo) / (hi - lo))
+    return f"CASE WHEN {x} IS NULL THEN NULL WHEN {hi} = {lo} THEN 0D ELSE ({x} - {lo}) / ({hi} - {lo}) END"
 
 
 def scaled_candidates(roster: DataFrame, tailors: DataFrame) -> DataFrame:
@@ -86,67 +96,60 @@ def scaled_candidates(roster: DataFrame, tailors: DataFrame) -> DataFrame:
 
     Keys are the five categories plus ``OTHER_CATEGORY_KEY`` (speed 0 for
     everyone), used for requests with an unknown category. For the hard
-    category only tailors with speed above 0 are candidates. The scaling
-    statistics have one row per key, a size fixed by configuration, so they
-    are broadcast."""
-    status = roster_status(roster, tailors).select("row_no", "status")
-    lines = roster.select(
-        "row_no", "name", "distance_km", "age", "neat", "committed", "punctual",
-        F.lower(F.coalesce(F.col("specialty"), F.lit(""))).alias("spec_lower"),
-        *C.SPEED_COLUMNS)
-    speeds = category_speeds(roster.select("row_no", "name", *C.SPEED_COLUMNS)) \
-        .select("row_no", F.col("category").alias("key"), "speed")
-    other = lines.select("row_no", F.lit(C.OTHER_CATEGORY_KEY).alias("key"), F.lit(0.0).alias("speed"))
-    cand = (lines.drop(*C.SPEED_COLUMNS)
-            .join(speeds.unionByName(other), "row_no")
-            .where((F.col("key") != F.lit(C.HARD_CATEGORY)) | (F.col("speed") > 0))
-            .join(status, "row_no", "left")
-            .withColumn("age_gap", F.abs(F.col("age") - F.lit(C.IDEAL_AGE)).cast("double")))
+    category only tailors with speed above 0 are candidates. The key rows are
+    generated in the same projection as the roster attributes (no self
+    join); the status comes from one join on the exact name against the
+    tailors reduced to one row per name. The scaling statistics have one row
+    per key, a size fixed by configuration, so they are broadcast."""
+    by_name = (tailors.where("name IS NOT NULL").groupBy("name")
+               .agg(F.expr(f"max(CAST(status = '{STATUS_WORKING}' AS INT))").alias("_working")))
+    cand = (roster.join(by_name, "name", "left")
+            .selectExpr(
+                "row_no", "name", "distance_km",
+                f"CASE WHEN _working = 1 THEN '{STATUS_WORKING}' ELSE '{STATUS_IDLE}' END AS status",
+                f"CAST(abs(age - {C.IDEAL_AGE}) AS DOUBLE) AS age_gap",
+                f"neat * {C.NEAT_POINTS} + committed * {C.COMMITTED_POINTS} + punctual * {C.PUNCTUAL_POINTS}"
+                " AS attitude",
+                "lower(coalesce(specialty, '')) AS spec_lower",
+                f"inline({_category_array_sql()})")
+            .where(f"key <> '{C.HARD_CATEGORY}' OR speed > 0"))
     stats = cand.groupBy("key").agg(
         F.min("speed").alias("_s_lo"), F.max("speed").alias("_s_hi"),
         F.min("age_gap").alias("_a_lo"), F.max("age_gap").alias("_a_hi"),
         F.min("distance_km").alias("_d_lo"), F.max("distance_km").alias("_d_hi"))
-    att = (F.col("neat") * C.NEAT_POINTS + F.col("committed") * C.COMMITTED_POINTS
-           + F.col("punctual") * C.PUNCTUAL_POINTS)
-    return (cand.join(F.broadcast(stats), "key")
-            .select("key", "row_no", "name", "status", "speed", "distance_km", "spec_lower",
-                    _scaled(F.col("speed"), F.col("_s_lo"), F.col("_s_hi")).alias("s_speed"),
-                    (F.lit(1.0) - _scaled(F.col("age_gap"), F.col("_a_lo"), F.col("_a_hi")))
-                    .alias("age_score"),
-                    _scaled(F.col("distance_km"), F.col("_d_lo"), F.col("_d_hi")).alias("s_dist"),
-                    att.alias("attitude")))
+    return cand.join(F.broadcast(stats), "key").selectExpr(
+        "key", "row_no", "name", "status", "speed", "distance_km", "spec_lower",
+        _scaled_sql("speed", "_s_lo", "_s_hi") + " AS s_speed",
+        "1D - " + _scaled_sql("age_gap", "_a_lo", "_a_hi") + " AS age_score",
+        _scaled_sql("distance_km", "_d_lo", "_d_hi") + " AS s_dist",
+        "attitude")
 
 
 def request_keys(requests: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Requests with pieces and a deadline, with their target, days, mode,
     category key and the request's own lower-cased category text."""
-    targets = order_targets(requests, as_of)
-    return (requests.select("request_id", "category", "pcs")
-            .join(targets, "request_id")
-            .select("request_id", "pcs", "days", "target", "mode",
-                    F.when(F.col("category").isin(*C.CATEGORIES), F.col("category"))
-                    .otherwise(F.lit(C.OTHER_CATEGORY_KEY)).alias("key"),
-                    F.lower(F.coalesce(F.col("category"), F.lit(""))).alias("cat_lower")))
-
-
-def _score(pcs: Column, target: Column, cat_lower: Column) -> tuple[Column, Column]:
-    fast = target > C.HIGH_SPEED_TARGET
-    w_speed = F.when(fast, F.lit(C.SPEED_WEIGHT_FAST)).otherwise(F.lit(C.SPEED_WEIGHT_QUALITY))
-    w_att = F.when(fast, F.lit(C.ATTITUDE_WEIGHT_FAST)).otherwise(F.lit(C.ATTITUDE_WEIGHT_QUALITY))
-    loc = (F.when(pcs < C.SMALL_ORDER_BELOW, F.lit(1.0) - F.col("s_dist"))
-           .when(pcs > C.LARGE_ORDER_ABOVE, F.col("s_dist") * 0.5 + 0.5)
-           .otherwise(F.lit(0.5)))
-    spec_l = F.col("spec_lower")
-    spec = (F.when(cat_lower.contains("seragam") & spec_l.contains("seragam"), F.lit(1.0))
-            .when(spec_l.contains("semua"), F.lit(0.9))
-            .when(cat_lower.contains("rok") & spec_l.contains("rok"), F.lit(1.0))
-            .otherwise(F.lit(0.3)))
-    capable = F.col("speed") >= target * C.CAPABLE_ALLOWANCE
-    score = (F.col("s_speed") * w_speed + F.col("attitude") * w_att
-             + loc * C.LOCATION_WEIGHT + F.col("age_score") * C.AGE_WEIGHT
-             + spec * C.SPECIALTY_WEIGHT)
-    score = (score - F.when(F.col("status") == STATUS_WORKING, F.lit(C.WORKING_PENALTY)).otherwise(F.lit(0))
-             - F.when(capable, F.lit(0)).otherwise(F.lit(C.NOT_CAPABLE_PENALTY)))
+    cats = ", ".join(f"'{c}'" for c in C.CATEGORIES)
+    return order_targets(requests, as_of, keep=["category", "pcs", "cap"]).selectExpr(
+        "request_id", "pcs", "cap", "days", "target", "mode",
+        f"CASE WHEN category IN ({cats}) THEN category ELSE '{C.OTHER_CATEGORY_KEY}' END AS key",
+        "lower(coalesce(category, '')) AS cat_lower")
+
+
+def _score_sql() -> tuple[str, str]:
+    capable = f"speed >= target * CAST({C.CAPABLE_ALLOWANCE} AS DOUBLE)"
+    fast = f"target > {C.HIGH_SPEED_TARGET}D"
+    score = (
+        f"s_speed * (CASE WHEN {fast} THEN {C.SPEED_WEIGHT_FAST} ELSE {C.SPEED_WEIGHT_QUALITY} END)"
+        f" + attitude * (CASE WHEN {fast} THEN {C.ATTITUDE_WEIGHT_FAST} ELSE {C.ATTITUDE_WEIGHT_QUALITY} END)"
+        f" + (CASE WHEN pcs < {C.SMALL_ORDER_BELOW} THEN 1D - s_dist"
+        f" WHEN pcs > {C.LARGE_ORDER_ABOVE} THEN s_dist * 0.5D + 0.5D ELSE 0.5D END) * {C.LOCATION_WEIGHT}"
+        f" + age_score * {C.AGE_WEIGHT}"
+        " + (CASE WHEN contains(cat_lower, 'seragam') AND contains(spec_lower, 'seragam') THEN 1D"
+        " WHEN contains(spec_lower, 'semua') THEN 0.9D"
+        " WHEN contains(cat_lower, 'rok') AND contains(spec_lower, 'rok') THEN 1D"
+        f" ELSE 0.3D END) * {C.SPECIALTY_WEIGHT}"
+        f" - CASE WHEN status = '{STATUS_WORKING}' THEN {C.WORKING_PENALTY} ELSE 0 END"
+        f" - CASE WHEN {capable} THEN 0 ELSE {C.NOT_CAPABLE_PENALTY} END")
     return capable, score
 
 
@@ -162,25 +165,23 @@ def scored_pairs(requests: DataFrame, roster: DataFrame, tailors: DataFrame,
     reqs = request_keys(requests, as_of)
     buckets = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = fan_out_join(cands, reqs, "key", buckets, "row_no")
-    capable, score = _score(F.col("pcs"), F.col("target"), F.col("cat_lower"))
-    return pairs.select("request_id", "pcs", "days", "target", "row_no", "name", "status",
-                        capable.alias("capable"), "speed", "distance_km", score.alias("score"))
+    capable, score = _score_sql()
+    return pairs.selectExpr("request_id", "pcs", "cap", "days", "target", "row_no", "name", "status",
+                            f"{capable} AS capable", "speed", "distance_km", f"{score} AS score")
 
 
-def rank_order() -> list[Column]:
-    return [F.round(F.col("score"), C.SCORE_DECIMALS).desc_nulls_last(), F.col("row_no").asc()]
+RANK_ORDER_SQL = f"round(score, {C.SCORE_DECIMALS}) DESC NULLS LAST, row_no ASC"
 
 
 def rank_tailors(requests: DataFrame, roster: DataFrame, tailors: DataFrame,
                  as_of: dt.date | str, keep_request_fields: bool = False) -> DataFrame:
     """All candidates of every request, ranked by score (rounded to six
     places) descending, then roster line; NULL scores last."""
-    w = Window.partitionBy("request_id").orderBy(*rank_order())
-    ranked = scored_pairs(requests, roster, tailors, as_of).withColumn("rank", F.row_number().over(w))
-    cols = ["request_id", "row_no", "name", "status", "capable", "speed", "distance_km", "score", "rank"]
+    cols = ["request_id", "row_no", "name", "status", "capable", "speed", "distance_km", "score"]
     if keep_request_fields:
-        cols += ["pcs", "days", "target"]
-    return ranked.select(*cols)
+        cols += ["pcs", "cap", "days", "target"]
+    return scored_pairs(requests, roster, tailors, as_of).selectExpr(
+        *cols, f"row_number() OVER (PARTITION BY request_id ORDER BY {RANK_ORDER_SQL}) AS rank")
 
 
 def top_candidates(ranked: DataFrame, n: int = C.TOP_N) -> DataFrame:

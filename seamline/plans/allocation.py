@@ -33,11 +33,10 @@ class Plan:
 def build_plan(spark: SparkSession, root: str, as_of: str = AS_OF) -> Plan:
     requests, roster, tailors = _tables(spark, root)
     ranked = scoring.rank_tailors(requests, roster, tailors, as_of, keep_request_fields=True)
-    solo = planning.solo_pick(ranked, requests)
-    team = planning.select_teams(ranked, solo)
+    solo = planning.solo_pick(ranked)
+    team = planning.select_teams(ranked)
     shares = planning.split_pieces(team)
-    targets = scoring.order_targets(requests, as_of).join(
-        requests.select("request_id", "pcs"), "request_id")
+    targets = scoring.order_targets(requests, as_of, keep=["pcs"])
     return Plan(requests, tailors, targets, ranked, solo, team, shares)
 
 
@@ -92,8 +91,7 @@ def team_outlook(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFram
 def plan_messages(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """The planning note of every request."""
     requests = read_table(spark, root, "requests")
-    t = scoring.order_targets(requests, as_of).join(requests.select("request_id", "pcs"), "request_id")
-    return planning.plan_messages(t)
+    return planning.plan_messages(scoring.order_targets(requests, as_of, keep=["pcs"]))
 
 
 def notification_links(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
