@@ -24,8 +24,9 @@ def seed_tailors(roster: DataFrame, tailors: DataFrame) -> tuple[DataFrame, Data
     """New tailors rows from roster lines, and the lines rejected for a
     specialty outside the allowed list.
 
-    A line is skipped when its name equals (exactly) a tailors name or the
-    name of an earlier line (by row_no). Speed is the mean of the six roster
+    A line is skipped when its name equals (exactly, and a missing name
+    equals a missing name) a tailors name or the name of an earlier line (by
+    row_no). Speed is the mean of the six roster
     speeds, NULL when one is NULL. New ids are the table's largest id plus
     the line's row_no offset: distinct and above every existing id."""
     lines = roster.withColumn("specialty_mapped", normalize_specialty(F.col("specialty")))
@@ -33,11 +34,13 @@ def seed_tailors(roster: DataFrame, tailors: DataFrame) -> tuple[DataFrame, Data
     rejects = lines.where(~ok | F.col("specialty_mapped").isNull()).select(
         "row_no", "name", "specialty", F.lit("specialty not in the allowed list").alias("reason"))
     valid = lines.where(ok)
-    known = tailors.select("name").where(F.col("name").isNotNull()).distinct()
-    fresh = valid.join(known, "name", "left_anti")
-    firsts = fresh.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("row_no").alias("_first"))
-    keep = (fresh.join(firsts, "name", "left")
-            .where(F.col("name").isNull() | (F.col("row_no") == F.col("_first"))))
+    # Names compare null-safely: a missing name is a value like any other,
+    # so a rerun finds the rows it added before.
+    known = tailors.select(F.col("name").alias("_known")).distinct()
+    fresh = valid.join(known, valid["name"].eqNullSafe(known["_known"]), "left_anti")
+    firsts = fresh.groupBy("name").agg(F.min("row_no").alias("_first"))
+    keep = fresh.join(firsts.withColumnRenamed("name", "_n"),
+                      fresh["name"].eqNullSafe(F.col("_n"))).where(F.col("row_no") == F.col("_first"))
     speed = None
     for c in C.SPEED_COLUMNS:
         speed = F.col(c) if speed is None else speed + F.col(c)
