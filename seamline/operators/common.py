@@ -58,7 +58,10 @@ def fan_out_join(big: DataFrame, small: DataFrame, key: str, salt_buckets: int,
     ``salt_from`` and the small side is replicated once per salt, so each
     (key, salt) pair is its own task."""
     if small_side(small):
-        return big.join(F.broadcast(small), key)
+        # Spread the big side first: the product is generated where it
+        # lands, so it should land on every task, not on the few partitions
+        # a small scan happens to have.
+        return big.repartition(salt_buckets, salt_from).join(F.broadcast(small), key)
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_from)), F.lit(salt_buckets)))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted_big.join(salted_small, [key, "_salt"]).drop("_salt")

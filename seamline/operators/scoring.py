@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seamline import config as C
-from seamline.operators.common import fan_out_join, small_side
+from seamline.operators.common import BROADCAST_ROW_LIMIT, fan_out_join, small_side
 
 STATUS_WORKING, STATUS_IDLE = "working", "idle"
 
@@ -158,13 +158,23 @@ def scored_pairs(requests: DataFrame, roster: DataFrame, tailors: DataFrame,
     """Every (request, candidate) pair with capability and score.
 
     The pairs are a product per category by definition, so the join key has
-    six values; ``fan_out_join`` broadcasts the request side when its size is
-    checked to fit and otherwise salts the candidates so that no category is
-    a single task."""
+    six values and must not become a plain shuffle join. Two plans:
+
+    * candidates bounded (at most six per roster line, the roster's row
+      count checked): the candidates are broadcast and the requests are
+      hash-partitioned by request_id. The join output keeps that
+      partitioning, so the ranking windows that follow need no exchange and
+      the product is never shuffled;
+    * otherwise ``fan_out_join`` broadcasts the checked request side, or
+      salts the candidates so that no category is a single task."""
     cands = scaled_candidates(roster, tailors)
     reqs = request_keys(requests, as_of)
     buckets = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = fan_out_join(cands, reqs, "key", buckets, "row_no")
+    keys = len(C.CATEGORIES) + 1
+    if small_side(roster, BROADCAST_ROW_LIMIT // keys):
+        pairs = reqs.repartition(buckets, "request_id").join(F.broadcast(cands), "key")
+    else:
+        pairs = fan_out_join(cands, reqs, "key", buckets, "row_no")
     capable, score = _score_sql()
     return pairs.selectExpr("request_id", "pcs", "cap", "days", "target", "row_no", "name", "status",
                             f"{capable} AS capable", "speed", "distance_km", f"{score} AS score")

@@ -115,22 +115,24 @@ def allocation_plan(spark: SparkSession, root: str, as_of: str = AS_OF,
                     out_dir: str | None = None) -> DataFrame:
     """The whole allocation run. Writes ``plan`` (one row per request and
     member, with the request's outlook repeated) and ``outlook`` (one row per
-    request, with or without a team) under ``out_dir`` (a new folder under
-    the checkpoint root by default) and returns the written plan. Nothing is
+    request, with or without a team) and ``members`` (the shares) under
+    ``out_dir`` (a new folder under the checkpoint root by default) and
+    returns the written plan. Nothing is
     reserved and no table of the shop changes; the same ``as_of`` gives the
     same plan."""
     p = build_plan(spark, root, as_of)
-    outlook = planning.team_outlook(p.targets, p.shares)
-    links = planning.notification_links(p.shares, p.requests, p.tailors).select("request_id", "row_no", "link")
-    plan = (p.shares.select("request_id", "row_no", "name", "share")
+    out = out_dir or new_work_dir(spark, "allocation_plan")
+    # The ranking and split run once: the member shares are written first and
+    # the outlook, links and plan are derived from the written table.
+    members = spark.read.parquet(write_table(p.shares, out, "members"))
+    outlook = spark.read.parquet(write_table(planning.team_outlook(p.targets, members), out, "outlook"))
+    links = planning.notification_links(members, p.requests, p.tailors).select("request_id", "row_no", "link")
+    plan = (members.select("request_id", "row_no", "name", "share")
             .join(outlook.select("request_id", "team_size", "capacity", "est_days", "on_time"), "request_id")
             .join(links, ["request_id", "row_no"], "left")
             .select("request_id", "row_no", "name", "share", "team_size", "capacity",
                     "est_days", "on_time", "link"))
-    out = out_dir or new_work_dir(spark, "allocation_plan")
-    write_table(outlook, out, "outlook")
-    path = write_table(plan, out, "plan")
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_table(plan, out, "plan"))
 
 
 CATEGORY_SPEEDS_SQL = """
