@@ -40,10 +40,12 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
             .drop("_pos_pid", "_pos_mid", "_pos_off"))
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` is small enough to broadcast, by counting it. Use only
-    on inputs that are small by nature (request batches, per-key summaries);
-    the count is one cheap aggregate job."""
+def small_side(df: DataFrame, limit: int | None = None) -> bool:
+    """Whether ``df`` has at most ``limit`` rows (default
+    ``BROADCAST_ROW_LIMIT``), so that it may be broadcast. Counting stops
+    after limit + 1 rows; on a Parquet scan without filters the count comes
+    from file footers."""
+    limit = BROADCAST_ROW_LIMIT if limit is None else limit
     return df.limit(limit + 1).count() <= limit
 
 

@@ -189,3 +189,21 @@ def test_ranking_survives_repartition(spark):
     b = sorted(tuple(r) for r in scoring.rank_tailors(reqs.repartition(3), ros.repartition(4, F.col("name")),
                                                       tai, AS_OF).collect())
     assert a == b
+
+
+@pytest.mark.parametrize("limit", [0, 60])
+def test_large_input_plans_rank_the_same(spark, monkeypatch, limit):
+    """With the size checks failing, the ranking takes the request-broadcast
+    path (limit 60) or the salted path (limit 0); both must rank as the
+    candidate-broadcast path does."""
+    from seamline.operators import common
+    from seamline.sources.tables import read_table
+    from tests.compare import data_root
+
+    root = data_root("odd")
+    reqs, ros, tai = (read_table(spark, root, n) for n in ("requests", "roster", "tailors"))
+    want = sorted(tuple(r) for r in scoring.rank_tailors(reqs, ros, tai, AS_OF).collect())
+    monkeypatch.setattr(common, "BROADCAST_ROW_LIMIT", limit)
+    monkeypatch.setattr(scoring, "BROADCAST_ROW_LIMIT", limit)
+    got = sorted(tuple(r) for r in scoring.rank_tailors(reqs, ros, tai, AS_OF).collect())
+    assert got == want
