@@ -239,3 +239,13 @@ def monthly_spend_by_supplier(purchases: DataFrame, suppliers: DataFrame) -> Dat
     names = suppliers.select(F.col("id").alias("supplier_id"), F.col("name").alias("supplier_name"))
     return agg.join(names, "supplier_id", "left").select(
         "supplier_id", "month", "supplier_name", "lines", "spend")
+
+
+def material_cost_per_piece(pnl: DataFrame) -> DataFrame:
+    """Per project: material purchases per piece ordered, beside the price per
+    piece, to compare material use across garment types (NULL without a
+    positive piece count)."""
+    per_piece = F.when(F.col("amount") > 0, F.col("purchases_total").cast("double") / F.col("amount"))
+    return pnl.select("id", "project_name", "clothes_type", "amount", "purchases_total",
+                      per_piece.alias("material_per_piece"),
+                      F.col("price_per_item").cast("double").alias("price_per_piece"))

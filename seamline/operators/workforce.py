@@ -181,3 +181,29 @@ def project_health(projects: DataFrame, assignments: DataFrame, tailors: DataFra
             .select("id", "project_name", "amount", "deadline", days_left.alias("days_left"),
                     (days_left < 0).alias("overdue"), "assigned", "remaining", "quota",
                     "total_cost", "revenue", "profit"))
+
+
+def tailor_days_in_hand(tailors: DataFrame, board: DataFrame) -> DataFrame:
+    """Per tailor holding open work: open pieces, daily speed and how many
+    days of work that is (NULL when the speed is unknown or 0)."""
+    open_ = (board.where(F.col("status") == "assigned").groupBy("tailor_id")
+             .agg(F.coalesce(F.sum("amount_assigned"), F.lit(0)).cast("long").alias("open_pieces"),
+                  F.count(F.lit(1)).alias("open_assignments")))
+    t = tailors.select(F.col("id").alias("tailor_id"), "name", F.col("speed_clothes_per_day").alias("speed"))
+    return (open_.join(t, "tailor_id")
+            .select("tailor_id", "name", "open_assignments", "open_pieces", "speed",
+                    F.when(F.col("speed") > 0, F.col("open_pieces") / F.col("speed")).alias("days_in_hand")))
+
+
+def overdue_work(board: DataFrame, projects: DataFrame, as_of) -> DataFrame:
+    """Open assignments of ongoing projects whose deadline has passed, with
+    how many days late they are."""
+    import datetime as dt
+
+    day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+    ongoing = _ongoing(projects).select(F.col("id").alias("project_id"))
+    late = F.datediff(F.lit(day), F.col("deadline"))
+    return (board.where((F.col("status") == "assigned") & (F.col("deadline") < F.lit(day)))
+            .join(ongoing, "project_id", "left_semi")
+            .select(F.col("id").alias("assignment_id"), "project_id", "project_name", "tailor_id", "tailor_name",
+                    "amount_assigned", "deadline", late.alias("days_late")))

@@ -255,3 +255,16 @@ FROM (SELECT supplier_id, CAST(date_trunc('month', date) AS DATE) AS month, coun
       FROM """ + PURCHASES_ONCE_SQL + """ u WHERE supplier_id IS NOT NULL AND date IS NOT NULL
       GROUP BY 1, 2) a LEFT JOIN suppliers s ON s.id = a.supplier_id
 """
+
+
+def material_cost_per_piece(spark: SparkSession, root: str) -> DataFrame:
+    """Material purchases per piece of every project."""
+    return fin.material_cost_per_piece(_pnl(spark, root))
+
+
+MATERIAL_COST_PER_PIECE_SQL = """
+SELECT id, project_name, clothes_type, amount, purchases_total,
+       CASE WHEN amount > 0 THEN CAST(purchases_total AS DOUBLE) / amount END AS material_per_piece,
+       CAST(price_per_item AS DOUBLE) AS price_per_piece
+FROM (""" + PROJECT_PNL_FULL_SQL + """) x
+"""

@@ -220,3 +220,30 @@ JOIN (""" + REMAINING_QUOTA_SQL + """) q ON q.id = p.id
 JOIN pnl m ON m.id = p.id
 WHERE p.status = 'ongoing'
 """
+
+
+def tailor_days_in_hand(spark: SparkSession, root: str) -> DataFrame:
+    """Open pieces per tailor in days of work at their speed."""
+    return wf.tailor_days_in_hand(read_table(spark, root, "tailors"), _board(spark, root))
+
+
+def overdue_work(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Open assignments of ongoing projects past their deadline."""
+    return wf.overdue_work(_board(spark, root), read_table(spark, root, "projects"), as_of)
+
+
+TAILOR_DAYS_IN_HAND_SQL = """
+SELECT o.tailor_id, t.name, o.open_assignments, o.open_pieces, t.speed_clothes_per_day AS speed,
+       CASE WHEN t.speed_clothes_per_day > 0 THEN o.open_pieces / t.speed_clothes_per_day END AS days_in_hand
+FROM (SELECT tailor_id, coalesce(sum(amount_assigned), 0)::BIGINT AS open_pieces, count(*)::BIGINT AS open_assignments
+      FROM (""" + BOARD_SQL + """) b WHERE status = 'assigned' GROUP BY tailor_id) o
+JOIN tailors t ON t.id = o.tailor_id
+"""
+
+OVERDUE_WORK_SQL = """
+SELECT b.id AS assignment_id, b.project_id, b.project_name, b.tailor_id, b.tailor_name, b.amount_assigned,
+       b.deadline, CAST(date_diff('day', b.deadline, DATE '2025-07-01') AS INTEGER) AS days_late
+FROM (""" + BOARD_SQL + """) b
+WHERE b.status = 'assigned' AND b.deadline < DATE '2025-07-01'
+  AND b.project_id IN (SELECT id FROM projects WHERE status = 'ongoing')
+"""
