@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from seamline import config as C
 from seamline.operators.common import BROADCAST_ROW_LIMIT, fan_out_join, small_side
+from seamline.session import checkpoint_root
 
 STATUS_WORKING, STATUS_IDLE = "working", "idle"
 
@@ -135,14 +136,24 @@ def request_keys(requests: DataFrame, as_of: dt.date | str) -> DataFrame:
         "lower(coalesce(category, '')) AS cat_lower")
 
 
+# A request's ranking depends on the request only through these columns: the
+# category key, its own lower-cased category text (specialty match), the size
+# band (location score), the mode (weights) and the lowest candidate speed
+# that passes the capability threshold (which candidates are capable).
+CLASS_COLS = ["key", "cat_lower", "band", "fast", "has_lps", "lps"]
+# The lowest passing speed is kept as its exact text form (a double's
+# shortest round-trip digits): doubles are normalized before hashing, so a
+# double key would not reuse the partitioning of the class repartition.
+_CLASS_SQL = ", ".join(CLASS_COLS)
+
+
 def _score_sql() -> tuple[str, str]:
-    capable = f"speed >= target * CAST({C.CAPABLE_ALLOWANCE} AS DOUBLE)"
-    fast = f"target > {C.HIGH_SPEED_TARGET}D"
+    capable = "(has_lps AND speed >= CAST(lps AS DOUBLE))"
     score = (
-        f"s_speed * (CASE WHEN {fast} THEN {C.SPEED_WEIGHT_FAST} ELSE {C.SPEED_WEIGHT_QUALITY} END)"
-        f" + attitude * (CASE WHEN {fast} THEN {C.ATTITUDE_WEIGHT_FAST} ELSE {C.ATTITUDE_WEIGHT_QUALITY} END)"
-        f" + (CASE WHEN pcs < {C.SMALL_ORDER_BELOW} THEN 1D - s_dist"
-        f" WHEN pcs > {C.LARGE_ORDER_ABOVE} THEN s_dist * 0.5D + 0.5D ELSE 0.5D END) * {C.LOCATION_WEIGHT}"
+        f"s_speed * (CASE WHEN fast THEN {C.SPEED_WEIGHT_FAST} ELSE {C.SPEED_WEIGHT_QUALITY} END)"
+        f" + attitude * (CASE WHEN fast THEN {C.ATTITUDE_WEIGHT_FAST} ELSE {C.ATTITUDE_WEIGHT_QUALITY} END)"
+        " + (CASE WHEN band = 0 THEN 1D - s_dist WHEN band = 2 THEN s_dist * 0.5D + 0.5D ELSE 0.5D END)"
+        f" * {C.LOCATION_WEIGHT}"
         f" + age_score * {C.AGE_WEIGHT}"
         " + (CASE WHEN contains(cat_lower, 'seragam') AND contains(spec_lower, 'seragam') THEN 1D"
         " WHEN contains(spec_lower, 'semua') THEN 0.9D"
@@ -153,50 +164,120 @@ def _score_sql() -> tuple[str, str]:
     return capable, score
 
 
-def scored_pairs(requests: DataFrame, roster: DataFrame, tailors: DataFrame,
-                 as_of: dt.date | str) -> DataFrame:
-    """Every (request, candidate) pair with capability and score.
-
-    The pairs are a product per category by definition, so the join key has
-    six values and must not become a plain shuffle join. Two plans:
-
-    * candidates bounded (at most six per roster line, the roster's row
-      count checked): the candidates are broadcast and the requests are
-      hash-partitioned by request_id. The join output keeps that
-      partitioning, so the ranking windows that follow need no exchange and
-      the product is never shuffled;
-    * otherwise ``fan_out_join`` broadcasts the checked request side, or
-      salts the candidates so that no category is a single task."""
+def request_classes(requests: DataFrame, cands: DataFrame, as_of: dt.date | str,
+                    levels_bounded: bool | None = None) -> DataFrame:
+    """Requests with pieces and a deadline, their own fields and their class.
+
+    The lowest passing speed is found against the distinct candidate speeds
+    of the request's category key, held as one sorted array per key and
+    broadcast when their number is bounded (``levels_bounded``, else
+    counted); past that size, by a join with the speed levels."""
+    reqs = request_keys(requests, as_of).selectExpr(
+        "*", f"CASE WHEN pcs < {C.SMALL_ORDER_BELOW} THEN 0 WHEN pcs > {C.LARGE_ORDER_ABOVE} THEN 2 ELSE 1 END"
+             " AS band",
+        f"target > {C.HIGH_SPEED_TARGET}D AS fast",
+        f"target * CAST({C.CAPABLE_ALLOWANCE} AS DOUBLE) AS thr")
+    levels = cands.select("key", "speed").distinct()
+    if levels_bounded is None:
+        levels_bounded = small_side(levels)
+    if levels_bounded:
+        arrays = levels.groupBy("key").agg(F.array_sort(F.collect_list("speed")).alias("_levels"))
+        reqs = (reqs.join(F.broadcast(arrays), "key", "left")
+                .selectExpr("*", "array_min(filter(_levels, x -> x >= thr)) AS _lps").drop("_levels"))
+    else:
+        buckets = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hits = fan_out_join(levels, reqs.select("request_id", "key", "thr"), "key", buckets, "speed")
+        lowest = hits.where("speed >= thr").groupBy("request_id").agg(F.min("speed").alias("_lps"))
+        reqs = reqs.join(lowest, "request_id", "left")
+    return reqs.selectExpr("request_id", "pcs", "cap", "days", "target", "mode", "key", "cat_lower", "band",
+                           "fast", "_lps IS NOT NULL AS has_lps", "CAST(coalesce(_lps, 0D) AS STRING) AS lps")
+
+
+class Ranking:
+    """The ranking of every request class and the requests mapped onto it.
+
+    ``classes_ranked`` has one row per (class, candidate) with its score and
+    rank; ``requests`` one row per request with its class columns. There are
+    at most as many classes as requests, and usually far fewer, so the work
+    of scoring and sorting candidates is done per class, not per request."""
+
+    def __init__(self, requests: DataFrame, classes_ranked: DataFrame):
+        self.requests = requests
+        self.classes_ranked = classes_ranked
+
+    def materialized(self) -> "Ranking":
+        """The same ranking computed once and checkpointed to the session's
+        checkpoint folder, for plans that read it several times (team
+        selection reads it in five branches). Cuts the lineage too, so a
+        lost executor recomputes from the checkpoint, not from the scans."""
+        checkpoint_root(self.requests.sparkSession)
+        return Ranking(self.requests.checkpoint(eager=True), self.classes_ranked.checkpoint(eager=True))
+
+    def join_requests(self, ranked: DataFrame) -> DataFrame:
+        """``ranked`` (class rows) expanded to the requests of each class;
+        the request side is broadcast when its size is checked to fit."""
+        reqs = self.requests
+        if small_side(reqs):
+            return ranked.join(F.broadcast(reqs), CLASS_COLS)
+        return ranked.join(reqs, CLASS_COLS)
+
+
+def build_ranking(requests: DataFrame, roster: DataFrame, tailors: DataFrame,
+                  as_of: dt.date | str) -> Ranking:
+    """Score and rank the candidates of every request class.
+
+    Classes meet their category's candidates in a product per category key.
+    When the candidates are bounded (at most seven per roster line, the
+    roster's row count checked) they are broadcast and the classes are
+    hash-partitioned by class, so the join output already sits where the
+    ranking window needs it; otherwise ``fan_out_join`` broadcasts the
+    checked class side or salts the candidates."""
     cands = scaled_candidates(roster, tailors)
-    reqs = request_keys(requests, as_of)
-    buckets = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = len(C.CATEGORIES) + 1
-    if small_side(roster, BROADCAST_ROW_LIMIT // keys):
-        pairs = reqs.repartition(buckets, "request_id").join(F.broadcast(cands), "key")
+    bounded = small_side(roster, BROADCAST_ROW_LIMIT // keys)
+    reqs = request_classes(requests, cands, as_of, levels_bounded=True if bounded else None)
+    classes = reqs.select(*CLASS_COLS).distinct()
+    buckets = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if bounded:
+        pairs = classes.repartition(buckets, *CLASS_COLS).join(F.broadcast(cands), "key")
     else:
-        pairs = fan_out_join(cands, reqs, "key", buckets, "row_no")
+        pairs = fan_out_join(cands, classes, "key", buckets, "row_no")
     capable, score = _score_sql()
-    return pairs.selectExpr("request_id", "pcs", "cap", "days", "target", "row_no", "name", "status",
-                            f"{capable} AS capable", "speed", "distance_km", f"{score} AS score")
+    cls = _CLASS_SQL
+    idle_w = f"PARTITION BY {cls}, status = '{STATUS_IDLE}' ORDER BY rank"
+    ranked = (pairs.selectExpr(*CLASS_COLS, "row_no", "name", "status", f"{capable} AS capable", "speed",
+                               "distance_km", f"{score} AS score")
+              .selectExpr("*", f"row_number() OVER (PARTITION BY {cls} ORDER BY {RANK_ORDER_SQL}) AS rank")
+              # Position among the class's idle candidates and their running
+              # speed, for team selection; NULL for working candidates.
+              .selectExpr("*", f"CASE WHEN status = '{STATUS_IDLE}' THEN "
+                               f"CAST(row_number() OVER ({idle_w}) AS INT) END AS idle_position",
+                          f"CASE WHEN status = '{STATUS_IDLE}' THEN sum(speed) OVER ({idle_w} "
+                          "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS idle_cum_speed"))
+    return Ranking(reqs, ranked)
 
 
 RANK_ORDER_SQL = f"round(score, {C.SCORE_DECIMALS}) DESC NULLS LAST, row_no ASC"
 
+RANKED_COLUMNS = ["request_id", "row_no", "name", "status", "capable", "speed", "distance_km", "score", "rank"]
+
 
 def rank_tailors(requests: DataFrame, roster: DataFrame, tailors: DataFrame,
                  as_of: dt.date | str, keep_request_fields: bool = False) -> DataFrame:
     """All candidates of every request, ranked by score (rounded to six
-    places) descending, then roster line; NULL scores last."""
-    cols = ["request_id", "row_no", "name", "status", "capable", "speed", "distance_km", "score"]
-    if keep_request_fields:
-        cols += ["pcs", "cap", "days", "target"]
-    return scored_pairs(requests, roster, tailors, as_of).selectExpr(
-        *cols, f"row_number() OVER (PARTITION BY request_id ORDER BY {RANK_ORDER_SQL}) AS rank")
-
-
-def top_candidates(ranked: DataFrame, n: int = C.TOP_N) -> DataFrame:
-    """The first ``n`` ranks of every request."""
-    return ranked.where(F.col("rank") <= n).select(
+    places) descending, then roster line; NULL scores last. The output is a
+    product of requests and candidates by definition; it is produced by
+    expanding each class's ranking to the requests of the class."""
+    r = build_ranking(requests, roster, tailors, as_of)
+    cols = RANKED_COLUMNS + (["pcs", "cap", "days", "target"] if keep_request_fields else [])
+    return r.join_requests(r.classes_ranked).select(*cols)
+
+
+def top_candidates(ranking: Ranking, n: int = C.TOP_N) -> DataFrame:
+    """The first ``n`` ranks of every request: the top of each class's
+    ranking, expanded to its requests (no request x roster product)."""
+    top = ranking.classes_ranked.where(F.col("rank") <= n)
+    return ranking.join_requests(top).select(
         "request_id", "rank", "row_no", "name", "status", "capable", "speed", "distance_km", "score")
 
 

@@ -24,7 +24,7 @@ class Plan:
     requests: DataFrame
     tailors: DataFrame
     targets: DataFrame
-    ranked: DataFrame
+    ranking: scoring.Ranking
     solo: DataFrame
     team: DataFrame
     shares: DataFrame
@@ -32,12 +32,12 @@ class Plan:
 
 def build_plan(spark: SparkSession, root: str, as_of: str = AS_OF) -> Plan:
     requests, roster, tailors = _tables(spark, root)
-    ranked = scoring.rank_tailors(requests, roster, tailors, as_of, keep_request_fields=True)
-    solo = planning.solo_pick(ranked)
-    team = planning.select_teams(ranked)
+    ranking = scoring.build_ranking(requests, roster, tailors, as_of).materialized()
+    solo = planning.solo_pick(ranking)
+    team = planning.select_teams(ranking)
     shares = planning.split_pieces(team)
     targets = scoring.order_targets(requests, as_of, keep=["pcs"])
-    return Plan(requests, tailors, targets, ranked, solo, team, shares)
+    return Plan(requests, tailors, targets, ranking, solo, team, shares)
 
 
 def category_speeds(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +62,7 @@ def rank_tailors(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFram
 
 def top_candidates(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """The ten best-ranked candidates of every request."""
-    return scoring.top_candidates(scoring.rank_tailors(*_tables(spark, root), as_of))
+    return scoring.top_candidates(scoring.build_ranking(*_tables(spark, root), as_of))
 
 
 def solo_pick(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:

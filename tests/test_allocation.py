@@ -70,8 +70,8 @@ def test_score_tiers_are_strict(spark):
 ])
 def test_worked_team_plans(spark, cap, team, shares, unallocated, capacity):
     reqs, ros, tai = _inputs(spark, [cap])
-    ranked = scoring.rank_tailors(reqs, ros, tai, AS_OF, keep_request_fields=True)
-    split = planning.split_pieces(planning.select_teams(ranked))
+    ranking = scoring.build_ranking(reqs, ros, tai, AS_OF)
+    split = planning.split_pieces(planning.select_teams(ranking))
     got = sorted(split.collect(), key=lambda r: r["position"])
     assert [r["name"] for r in got] == team
     assert [r["share"] for r in got] == shares
@@ -83,8 +83,7 @@ def test_worked_team_plans(spark, cap, team, shares, unallocated, capacity):
 
 def test_solo_and_default_cap(spark):
     reqs, ros, tai = _inputs(spark, [None])
-    ranked = scoring.rank_tailors(reqs, ros, tai, AS_OF, keep_request_fields=True)
-    solo = planning.solo_pick(ranked).collect()[0]
+    solo = planning.solo_pick(scoring.build_ranking(reqs, ros, tai, AS_OF)).collect()[0]
     assert solo["name"] == "A" and solo["solo"] is True and solo["cap"] == 50
 
 
@@ -154,8 +153,7 @@ def test_links_encode_the_message(spark):
     from urllib.parse import unquote
 
     reqs, ros, tai = _inputs(spark, [50])
-    ranked = scoring.rank_tailors(reqs, ros, tai, AS_OF, keep_request_fields=True)
-    split = planning.split_pieces(planning.select_teams(ranked))
+    split = planning.split_pieces(planning.select_teams(scoring.build_ranking(reqs, ros, tai, AS_OF)))
     links = {r["name"]: r for r in planning.notification_links(split, reqs, tai).collect()}
     assert links["A"]["phone"] == "0811111"
     assert links["C"]["phone"] is None and links["C"]["link"] is None
@@ -179,8 +177,20 @@ def test_plan_message_target_text(spark):
 
 def test_ranking_has_no_python_and_no_product(spark):
     reqs, ros, tai = _inputs(spark, [None])
-    plan = scoring.rank_tailors(reqs, ros, tai, AS_OF)._jdf.queryExecution().executedPlan().toString()
-    assert "EvalPython" not in plan and "Cartesian" not in plan and "NestedLoop" not in plan
+    for df in (scoring.rank_tailors(reqs, ros, tai, AS_OF),
+               planning.select_teams(scoring.build_ranking(reqs, ros, tai, AS_OF))):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_classes_share_one_ranking(spark):
+    """Requests that differ only in pieces within a size band, and in a
+    target that passes the same speeds, fall into one class."""
+    reqs = requests(spark, [dict(request_id=i, project_name="x", category="Rok Seragam", pcs=p,
+                                 deadline=AS_OF + dt.timedelta(days=20), cap=None)
+                            for i, p in [(1, 100), (2, 98), (3, 60), (4, 70)]])
+    r = scoring.build_ranking(reqs, roster(spark, ROSTER_ROWS), tailors(spark, TAILOR_ROWS), AS_OF)
+    assert r.requests.select(*scoring.CLASS_COLS).distinct().count() == 2
 
 
 def test_ranking_survives_repartition(spark):
@@ -202,8 +212,12 @@ def test_large_input_plans_rank_the_same(spark, monkeypatch, limit):
 
     root = data_root("odd")
     reqs, ros, tai = (read_table(spark, root, n) for n in ("requests", "roster", "tailors"))
-    want = sorted(tuple(r) for r in scoring.rank_tailors(reqs, ros, tai, AS_OF).collect())
+    def results():
+        ranked = sorted(tuple(r) for r in scoring.rank_tailors(reqs, ros, tai, AS_OF).collect())
+        team = sorted(tuple(r) for r in planning.select_teams(scoring.build_ranking(reqs, ros, tai, AS_OF)).collect())
+        return ranked, team
+
+    want = results()
     monkeypatch.setattr(common, "BROADCAST_ROW_LIMIT", limit)
     monkeypatch.setattr(scoring, "BROADCAST_ROW_LIMIT", limit)
-    got = sorted(tuple(r) for r in scoring.rank_tailors(reqs, ros, tai, AS_OF).collect())
-    assert got == want
+    assert results() == want
