@@ -125,7 +125,8 @@ def allocation_plan(spark: SparkSession, root: str, as_of: str = AS_OF,
     # The ranking and split run once: the member shares are written first and
     # the outlook, links and plan are derived from the written table.
     members = spark.read.parquet(write_table(p.shares, out, "members"))
-    outlook = spark.read.parquet(write_table(planning.team_outlook(p.targets, members), out, "outlook"))
+    outlook = spark.read.parquet(write_table(
+        planning.outlook_for_all(p.requests, planning.team_outlook(p.targets, members)), out, "outlook"))
     links = planning.notification_links(members, p.requests, p.tailors).select("request_id", "row_no", "link")
     plan = (members.select("request_id", "row_no", "name", "share")
             .join(outlook.select("request_id", "team_size", "capacity", "est_days", "on_time"), "request_id")

@@ -58,7 +58,7 @@ def append_tailors(tailors: DataFrame, new: DataFrame) -> DataFrame:
 
 
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-_ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$"
+_ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
 _DMY = r"^\d{1,2}/\d{1,2}/\d{4}$"
 _SERIAL = r"^\d+$"
 

@@ -221,3 +221,20 @@ def test_large_input_plans_rank_the_same(spark, monkeypatch, limit):
     monkeypatch.setattr(common, "BROADCAST_ROW_LIMIT", limit)
     monkeypatch.setattr(scoring, "BROADCAST_ROW_LIMIT", limit)
     assert results() == want
+
+
+def test_plan_writes_an_outlook_row_for_every_request(spark, data_dir, scratch):
+    import os
+
+    from seamline.plans import allocation
+    from tests.compare import data_root
+
+    root = data_root("odd")
+    out = os.path.join(scratch, "plan")
+    plan = allocation.allocation_plan(spark, root, out_dir=out)
+    outlook = spark.read.parquet(os.path.join(out, "outlook.parquet"))
+    n_requests = spark.read.parquet(os.path.join(root, "requests.parquet")).count()
+    assert outlook.count() == n_requests
+    members = plan.groupBy("request_id").count().collect()
+    sizes = {r["request_id"]: r["team_size"] for r in outlook.collect()}
+    assert all(sizes[r["request_id"]] == r["count"] for r in members)
