@@ -50,7 +50,7 @@ def small_side(df: DataFrame, limit: int | None = None) -> bool:
 
 
 def fan_out_join(big: DataFrame, small: DataFrame, key: str, salt_buckets: int,
-                 salt_from: str) -> DataFrame:
+                 salt_from: str, small_fits: bool | None = None) -> DataFrame:
     """Inner equi-join on a low-cardinality ``key`` whose output is a product
     per key (every request of a category meets every candidate of it).
 
@@ -58,8 +58,11 @@ def fan_out_join(big: DataFrame, small: DataFrame, key: str, salt_buckets: int,
     task. The small side is broadcast when its size is checked to fit;
     otherwise the big side is spread over ``salt_buckets`` salts by a hash of
     ``salt_from`` and the small side is replicated once per salt, so each
-    (key, salt) pair is its own task."""
-    if small_side(small):
+    (key, salt) pair is its own task. ``small_fits`` passes a size check
+    already made (for instance on the table the small side derives from)."""
+    if small_fits is None:
+        small_fits = small_side(small)
+    if small_fits:
         # Spread the big side first: the product is generated where it
         # lands, so it should land on every task, not on the few partitions
         # a small scan happens to have.

@@ -201,9 +201,10 @@ class Ranking:
     at most as many classes as requests, and usually far fewer, so the work
     of scoring and sorting candidates is done per class, not per request."""
 
-    def __init__(self, requests: DataFrame, classes_ranked: DataFrame):
+    def __init__(self, requests: DataFrame, classes_ranked: DataFrame, requests_fit: bool | None = None):
         self.requests = requests
         self.classes_ranked = classes_ranked
+        self.requests_fit = requests_fit
 
     def materialized(self) -> "Ranking":
         """The same ranking computed once and checkpointed to the session's
@@ -211,13 +212,15 @@ class Ranking:
         selection reads it in five branches). Cuts the lineage too, so a
         lost executor recomputes from the checkpoint, not from the scans."""
         checkpoint_root(self.requests.sparkSession)
-        return Ranking(self.requests.checkpoint(eager=True), self.classes_ranked.checkpoint(eager=True))
+        return Ranking(self.requests.checkpoint(eager=True), self.classes_ranked.checkpoint(eager=True),
+                       self.requests_fit)
 
     def join_requests(self, ranked: DataFrame) -> DataFrame:
         """``ranked`` (class rows) expanded to the requests of each class;
         the request side is broadcast when its size is checked to fit."""
         reqs = self.requests
-        if small_side(reqs):
+        fits = small_side(reqs) if self.requests_fit is None else self.requests_fit
+        if fits:
             return ranked.join(F.broadcast(reqs), CLASS_COLS)
         return ranked.join(reqs, CLASS_COLS)
 
@@ -234,14 +237,18 @@ def build_ranking(requests: DataFrame, roster: DataFrame, tailors: DataFrame,
     checked class side or salts the candidates."""
     cands = scaled_candidates(roster, tailors)
     keys = len(C.CATEGORIES) + 1
+    # Size checks on the input tables (answered from Parquet footers): there
+    # are at most seven candidates and speed levels per roster line, and at
+    # most one class per request.
     bounded = small_side(roster, BROADCAST_ROW_LIMIT // keys)
+    requests_fit = small_side(requests)
     reqs = request_classes(requests, cands, as_of, levels_bounded=True if bounded else None)
     classes = reqs.select(*CLASS_COLS).distinct()
     buckets = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if bounded:
         pairs = classes.repartition(buckets, *CLASS_COLS).join(F.broadcast(cands), "key")
     else:
-        pairs = fan_out_join(cands, classes, "key", buckets, "row_no")
+        pairs = fan_out_join(cands, classes, "key", buckets, "row_no", small_fits=requests_fit)
     capable, score = _score_sql()
     cls = _CLASS_SQL
     idle_w = f"PARTITION BY {cls}, status = '{STATUS_IDLE}' ORDER BY rank"
@@ -254,7 +261,7 @@ def build_ranking(requests: DataFrame, roster: DataFrame, tailors: DataFrame,
                                f"CAST(row_number() OVER ({idle_w}) AS INT) END AS idle_position",
                           f"CASE WHEN status = '{STATUS_IDLE}' THEN sum(speed) OVER ({idle_w} "
                           "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS idle_cum_speed"))
-    return Ranking(reqs, ranked)
+    return Ranking(reqs, ranked, requests_fit)
 
 
 RANK_ORDER_SQL = f"round(score, {C.SCORE_DECIMALS}) DESC NULLS LAST, row_no ASC"
@@ -306,7 +313,8 @@ def request_feasibility(requests: DataFrame, roster: DataFrame, tailors: DataFra
     per_key = levels.groupBy("key").agg(F.sum("n").alias("candidates"),
                                         F.sum("idle_speed").alias("idle_capacity"))
     thr = F.col("target") * C.CAPABLE_ALLOWANCE
-    if small_side(levels):
+    # Levels are at most seven per roster line: the roster's count bounds them.
+    if small_side(roster, BROADCAST_ROW_LIMIT // (len(C.CATEGORIES) + 1)):
         hits = reqs.join(F.broadcast(levels), "key")
     else:
         buckets = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -314,7 +322,8 @@ def request_feasibility(requests: DataFrame, roster: DataFrame, tailors: DataFra
     capable = (hits.where(F.col("speed") >= thr)
                .groupBy("request_id")
                .agg(F.sum("n").alias("capable"), F.sum("n_idle").alias("capable_idle")))
-    return (reqs.join(F.broadcast(per_key) if small_side(per_key, 1000) else per_key, "key", "left")
+    # per_key has one row per category key, a size fixed by configuration.
+    return (reqs.join(F.broadcast(per_key), "key", "left")
             .join(capable, "request_id", "left")
             .select("request_id", "target",
                     F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"),
