@@ -262,3 +262,54 @@ def lookup_projects(projects: DataFrame, updates: DataFrame) -> DataFrame:
     return projects.join(ids, "id", "left_semi")
 
 
+
+
+# Columns each table's edit form may change (id and creation fields never).
+EDITABLE = {
+    "projects": PROJECT_EDITABLE,
+    "tailors": ["name", "speed_clothes_per_day", "status", "specialty", "distance_km"],
+    "suppliers": ["name", "contact", "address"],
+    "assignments": ASSIGNMENT_EDITABLE,
+}
+
+
+def apply_updates(table: DataFrame, changes_batch: DataFrame, editable: list[str], key: str = "id") -> DataFrame:
+    """Overwrite ``editable`` columns by key with each key's last change (by
+    ``seq``); a change may set NULL. Keys not in the table change nothing.
+    ``changes_batch`` has ``seq``, the key and the editable columns."""
+    last = changes_batch.groupBy(key).agg(F.max_by(F.struct(*editable), "seq").alias("_new"))
+    j = table.join(last, key, "left")
+    return j.select(*[F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
+                      if c in editable else F.col(c) for c in table.columns])
+
+
+def apply_deletes(table: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
+    """Remove the rows whose key is in ``ids`` (one column named ``key``).
+    Nothing cascades: rows elsewhere that point at them stay."""
+    return table.join(ids.select(key).distinct(), key, "left_anti")
+
+
+def lookup_rows(table: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
+    """The rows of ``table`` whose key is in ``ids``, each once."""
+    return table.join(ids.select(key).distinct(), key, "left_semi")
+
+
+def append_rows(table_name: str, table: DataFrame, batch: DataFrame, as_of) -> DataFrame:
+    """``table`` plus the rows of ``batch`` with new ids (the table's largest
+    id plus the row's ``seq`` offset in the batch) and the form's defaults:
+    a new project is ordered on ``as_of`` and ongoing unless a status is
+    given; a new tailor is idle unless a status is given."""
+    d = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+    marks = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_hwm")).crossJoin(
+        batch.agg(F.min("seq").alias("_lo")))
+    new = batch.crossJoin(marks).withColumn("id", F.col("_hwm") + F.col("seq") - F.col("_lo") + 1)
+    if table_name == "projects":
+        new = new.withColumn("order_date", F.lit(d)).withColumn(
+            "status", F.coalesce(F.col("status"), F.lit("ongoing")) if "status" in batch.columns
+            else F.lit("ongoing"))
+    if table_name == "tailors":
+        new = new.withColumn("status", F.coalesce(F.col("status"), F.lit("idle")) if "status" in batch.columns
+                             else F.lit("idle"))
+    cols = [F.col(f.name).cast(f.dataType) if f.name in new.columns else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in table.schema.fields]
+    return table.unionByName(new.select(*cols))

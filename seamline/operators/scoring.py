@@ -91,6 +91,18 @@ def _scaled_sql(x: str, lo: str, hi: str) -> str:
     return f"CASE WHEN {x} IS NULL THEN NULL WHEN {hi} = {lo} THEN 0D ELSE ({x} - {lo}) / ({hi} - {lo}) END"
 
 
+def minmax_scale(df: DataFrame, cols: list[str], by: str) -> DataFrame:
+    """Add ``<col>_scaled`` = (x - min) / (max - min) within each ``by``
+    group for each of ``cols``: 0 when the group's max equals its min, NULL
+    for a NULL value. The group statistics are an aggregate joined back on
+    ``by`` (broadcast by the planner when small)."""
+    stats = df.groupBy(by).agg(*[F.min(c).alias(f"_{c}_lo") for c in cols],
+                               *[F.max(c).alias(f"_{c}_hi") for c in cols])
+    out = df.join(stats, by, "left")
+    return out.selectExpr(*df.columns, *[_scaled_sql(c, f"_{c}_lo", f"_{c}_hi") + f" AS {c}_scaled"
+                                         for c in cols])
+
+
 def scaled_candidates(roster: DataFrame, tailors: DataFrame) -> DataFrame:
     """Every (category key, roster line) candidate with its category speed,
     status and the min/max-scaled speed, age gap and distance.

@@ -94,3 +94,27 @@ def validate_requests(requests: DataFrame, as_of) -> DataFrame:
         ("deadline_past", col("deadline").isNull() | (col("deadline") < _day(as_of))),
     ]
     return _with_verdict(requests, ["request_id"], checks)
+
+
+def new_tailor_checks() -> list[tuple[str, Column]]:
+    """The tailor form's rules for a new tailor, plus the stored lists."""
+    col = F.col
+    return [
+        ("name_empty", is_blank(col("name"))),
+        ("age_range", (col("age") < 17) | (col("age") > 80)),
+        ("distance_range", (col("distance_km") < 0) | (col("distance_km") > 100)),
+        ("speed_range", (col("speed_clothes_per_day") < 1) | (col("speed_clothes_per_day") > 50)),
+        ("specialty_list", ~col("specialty").isin(*C.SPECIALTIES)),
+        ("status_list", ~col("status").isin(*C.TAILOR_STATUSES)),
+    ]
+
+
+def validate_tailors(tailors: DataFrame) -> DataFrame:
+    """Broken rules of every tailors row against the new-tailor form (a
+    NULL passes a range or list rule, as a stored check would let it)."""
+    return _with_verdict(tailors, ["id"], new_tailor_checks())
+
+
+def validate_suppliers(suppliers: DataFrame) -> DataFrame:
+    """Broken rules of every supplier: a name is required."""
+    return _with_verdict(suppliers, ["id"], [("name_empty", is_blank(F.col("name")))])

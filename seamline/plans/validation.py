@@ -93,3 +93,32 @@ SELECT request_id, broken, len(broken) = 0 AS ok FROM (
 ) + """ AS broken
   FROM requests) x
 """
+
+
+def validate_tailors(spark: SparkSession, root: str) -> DataFrame:
+    """Broken rules of every tailor against the new-tailor form's ranges."""
+    return v.validate_tailors(read_table(spark, root, "tailors"))
+
+
+def validate_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Broken rules of every supplier: a name is required."""
+    return v.validate_suppliers(read_table(spark, root, "suppliers"))
+
+
+VALIDATE_TAILORS_SQL = """
+SELECT id, broken, len(broken) = 0 AS ok FROM (
+  SELECT id, """ + _rules(
+    ("name_empty", _blank("name")),
+    ("age_range", "age < 17 OR age > 80"),
+    ("distance_range", "distance_km < 0 OR distance_km > 100"),
+    ("speed_range", "speed_clothes_per_day < 1 OR speed_clothes_per_day > 50"),
+    ("specialty_list", "specialty NOT IN ('seragam', 'semua', 'atasan/rok/celana')"),
+    ("status_list", "status NOT IN ('idle', 'working')"),
+) + """ AS broken
+  FROM tailors) x
+"""
+
+VALIDATE_SUPPLIERS_SQL = """
+SELECT id, broken, len(broken) = 0 AS ok FROM (
+  SELECT id, """ + _rules(("name_empty", _blank("name"))) + """ AS broken FROM suppliers) x
+"""

@@ -136,3 +136,39 @@ def test_postings(spark):
     ok, rej = changes.post_stock_movements(inv, projects, "2025-07-01")
     assert {r["entry_id"]: r["direction"] for r in ok.collect()} == {1: "IN", 2: "OUT"}
     assert [r["entry_id"] for r in rej.collect()] == [3]
+
+
+def test_generic_updates_deletes_lookups(spark):
+    tailors = frame(spark, schemas.TAILORS, [dict(id=i, name=f"T{i}", status="idle", speed_clothes_per_day=2.0)
+                                             for i in (1, 2, 3)])
+    edits = spark.createDataFrame(
+        [(1, 1, "Ana", None, "working", "semua", 1.0), (2, 1, "Ani", 4.0, "idle", None, None),
+         (3, 9, "Ghost", 1.0, "idle", "semua", 1.0)],
+        "seq long, id long, name string, speed_clothes_per_day double, status string, specialty string, "
+        "distance_km double")
+    got = {r["id"]: r for r in changes.apply_updates(tailors, edits, changes.EDITABLE["tailors"]).collect()}
+    assert sorted(got) == [1, 2, 3]
+    assert (got[1]["name"], got[1]["speed_clothes_per_day"], got[1]["specialty"]) == ("Ani", 4.0, None)
+    assert got[2]["name"] == "T2"
+    ids = spark.createDataFrame([(2,), (2,), (7,)], "id long")
+    assert sorted(r["id"] for r in changes.apply_deletes(tailors, ids).collect()) == [1, 3]
+    assert [r["id"] for r in changes.lookup_rows(tailors, ids).collect()] == [2]
+
+
+def test_append_rows_with_defaults(spark):
+    projects = _projects(spark, [dict(id=5), dict(id=9)])
+    batch = spark.createDataFrame([(10, "Rok SD", None), (12, "Kaos", "done")],
+                                  "seq long, project_name string, status string")
+    out = {r["project_name"]: r for r in changes.append_rows("projects", projects, batch, "2025-07-01").collect()}
+    assert (out["Rok SD"]["id"], out["Kaos"]["id"]) == (10, 12)
+    assert out["Rok SD"]["status"] == "ongoing" and out["Kaos"]["status"] == "done"
+    assert out["Rok SD"]["order_date"] == dt.date(2025, 7, 1)
+
+
+def test_minmax_scale(spark):
+    from seamline.operators.scoring import minmax_scale
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("a", None), ("b", 5.0), ("b", 5.0)], "g string, x double")
+    got = sorted(((r["g"], r["x"], r["x_scaled"]) for r in minmax_scale(df, ["x"], "g").collect()), key=repr)
+    want = [("a", 1.0, 0.0), ("a", 3.0, 1.0), ("a", None, None), ("b", 5.0, 0.0), ("b", 5.0, 0.0)]
+    assert got == sorted(want, key=repr)
