@@ -4,9 +4,25 @@ functions, so they run inside whole-stage code generation."""
 from seamline.functions.text import (
     chat_link,
     classify_garment,
+    day_month_year,
     digits_only,
+    id_label,
     normalize_specialty,
+    one_decimal,
     percent_encode,
     rupiah,
     strip_ws,
 )
+
+__all__ = [
+    "chat_link",
+    "classify_garment",
+    "day_month_year",
+    "digits_only",
+    "id_label",
+    "normalize_specialty",
+    "one_decimal",
+    "percent_encode",
+    "rupiah",
+    "strip_ws",
+]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seamline import config as C
-from seamline.functions.text import rupiah
+from seamline.functions.text import day_month_year, id_label, rupiah
 from seamline.operators.common import with_position
 from seamline.schemas import MONEY_TOTAL
 from seamline.sources.tables import distinct_rows
@@ -200,8 +200,8 @@ def cost_revenue_long(projects: DataFrame, purchases: DataFrame,
 def formatted_project_report(pnl: DataFrame) -> DataFrame:
     return pnl.select(
         "id",
-        F.concat(F.lit("ID "), F.col("id").cast("string"), F.lit(" - "), F.col("project_name")).alias("label"),
-        F.date_format("deadline", "dd-MM-yyyy").alias("deadline_text"),
+        id_label(F.col("id"), F.col("project_name")).alias("label"),
+        day_month_year(F.col("deadline")).alias("deadline_text"),
         F.upper("status").alias("status_text"),
         rupiah(F.col("revenue")).alias("revenue_text"),
         rupiah(F.col("profit")).alias("profit_text"))

@@ -50,7 +50,11 @@ BOARD_COLUMNS = ["id", "project_id", "project_name", "tailor_id", "tailor_name",
                  "status", "wage"]
 
 
-def tailor_history(board: DataFrame) -> DataFrame:
+def tailor_history(board: DataFrame, tailor_ids: DataFrame | None = None) -> DataFrame:
+    """Assignment history per tailor; ``tailor_ids`` (column tailor_id)
+    narrows it to some tailors with a semi join."""
+    if tailor_ids is not None:
+        board = board.join(tailor_ids.select("tailor_id").distinct(), "tailor_id", "left_semi")
     return board.select("tailor_id", F.col("id").alias("assignment_id"), "project_name", "order_date",
                         "deadline", "amount_assigned", "status", "pay")
 
