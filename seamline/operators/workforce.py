@@ -76,7 +76,9 @@ def project_progress(projects: DataFrame, assignments: DataFrame, tailors: DataF
     assigned = F.coalesce(F.col("assigned"), F.lit(0)).cast("long")
     return (_ongoing(projects).select("id", "project_name", "amount").join(agg, "id", "left")
             .select("id", "project_name", "amount", assigned.alias("assigned"),
-                    F.greatest(F.lit(0).cast("long"), F.col("amount") - assigned).alias("remaining")))
+                    # greatest() skips NULLs, so an unknown amount is kept NULL explicitly.
+                    F.when(F.col("amount").isNotNull(),
+                           F.greatest(F.lit(0).cast("long"), F.col("amount") - assigned)).alias("remaining")))
 
 
 def remaining_quota(projects: DataFrame, assignments: DataFrame) -> DataFrame:

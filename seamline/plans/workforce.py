@@ -120,7 +120,7 @@ FROM (""" + BOARD_SQL + """) b
 
 PROJECT_PROGRESS_SQL = """
 SELECT p.id, p.project_name, p.amount, coalesce(a.s, 0)::BIGINT AS assigned,
-       greatest(0, p.amount - coalesce(a.s, 0))::BIGINT AS remaining
+       CASE WHEN p.amount IS NOT NULL THEN greatest(0, p.amount - coalesce(a.s, 0)) END::BIGINT AS remaining
 FROM projects p LEFT JOIN (SELECT project_id, sum(amount_assigned) AS s FROM (""" + BOARD_SQL + """) b
                           GROUP BY project_id) a ON a.project_id = p.id
 WHERE p.status = 'ongoing'
