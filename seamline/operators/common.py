@@ -82,3 +82,15 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the shared
+    checkpoint root and return it read back: computed once for plans that
+    read it several times, and a lineage cut, so a lost executor re-reads
+    the table instead of recomputing from the scans."""
+    from seamline.session import new_work_dir
+
+    path = new_work_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seamline import config as C
-from seamline.operators.common import BROADCAST_ROW_LIMIT, fan_out_join, small_side
-from seamline.session import checkpoint_root
+from seamline.operators.common import BROADCAST_ROW_LIMIT, fan_out_join, materialize, small_side
 
 STATUS_WORKING, STATUS_IDLE = "working", "idle"
 
@@ -219,13 +218,12 @@ class Ranking:
         self.requests_fit = requests_fit
 
     def materialized(self) -> "Ranking":
-        """The same ranking computed once and checkpointed to the session's
-        checkpoint folder, for plans that read it several times (team
-        selection reads it in five branches). Cuts the lineage too, so a
-        lost executor recomputes from the checkpoint, not from the scans."""
-        checkpoint_root(self.requests.sparkSession)
-        return Ranking(self.requests.checkpoint(eager=True), self.classes_ranked.checkpoint(eager=True),
-                       self.requests_fit)
+        """The same ranking computed once and written as tables under the
+        session's checkpoint folder, for plans that read it several times
+        (team selection reads it in five branches). Cuts the lineage too, so
+        a lost executor re-reads the tables, not the scans."""
+        return Ranking(materialize(self.requests, "ranking-requests"),
+                       materialize(self.classes_ranked, "ranking-classes"), self.requests_fit)
 
     def join_requests(self, ranked: DataFrame) -> DataFrame:
         """``ranked`` (class rows) expanded to the requests of each class;
