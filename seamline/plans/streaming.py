@@ -4,6 +4,8 @@ same checkpoint), then returns the table it maintains."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,49 +28,57 @@ def inventory_ledger_ingest(spark: SparkSession, root: str, out_dir: str | None
     return spark.read.schema(INVENTORY).parquet(table)
 
 
-def _balances(spark, root, job, out_dir, max_files_per_trigger) -> DataFrame:
+# Batches after which the maintained table is compacted into a snapshot.
+COMPACT_EVERY = 50
+
+
+def _balances(spark, root, job, out_dir, max_files_per_trigger, compact_every=COMPACT_EVERY) -> DataFrame:
     out, ckpt, table = _paths(spark, job, out_dir)
     stream = L.table_stream(spark, root, INVENTORY, "inventory*.parquet", max_files_per_trigger)
     L.run_aggregate(L.stock_balances(stream), table, ckpt)
+    L.compact(spark, table, ["fabric_type"], L.BALANCE_SCHEMA, compact_every)
     return L.current_table(spark, table, ["fabric_type"], L.BALANCE_SCHEMA)
 
 
 def stock_balance_stream(spark: SparkSession, root: str, out_dir: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Balance per named fabric kept current from the movement stream;
     fabrics at zero keep their row."""
-    b = _balances(spark, root, "stock_balance_stream", out_dir, max_files_per_trigger)
+    b = _balances(spark, root, "stock_balance_stream", out_dir, max_files_per_trigger, compact_every)
     return b.where(F.col("fabric_type").isNotNull()).select("fabric_type", "balance")
 
 
 def low_stock_stream(spark: SparkSession, root: str, out_dir: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Named fabrics currently below ten units, with their latest movement.
     The alert table is written beside the stream's state."""
     out = out_dir or new_work_dir(spark, "low_stock_stream")
-    alerts = L.low_stock(_balances(spark, root, "low_stock_stream", out, max_files_per_trigger))
-    path = L._join(out, "alerts")
-    alerts.write.mode("overwrite").parquet(path)
+    alerts = L.low_stock(_balances(spark, root, "low_stock_stream", out, max_files_per_trigger, compact_every))
+    path = L._join(out, "alerts", f"run={uuid.uuid4().hex[:12]}")
+    alerts.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def daily_spend_stream(spark: SparkSession, root: str, out_dir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Spend per day kept current from the purchase stream, with 60 days of
     allowed lateness and repeated deliveries counted once."""
     out, ckpt, table = _paths(spark, "daily_spend_stream", out_dir)
     stream = L.table_stream(spark, root, PURCHASES, "purchases*.parquet", max_files_per_trigger)
     L.run_aggregate(L.daily_spend(stream), table, ckpt)
+    L.compact(spark, table, ["day"], L.DAILY_SCHEMA, compact_every)
     return L.current_table(spark, table, ["day"], L.DAILY_SCHEMA)
 
 
 def assignment_load_stream(spark: SparkSession, root: str, out_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Open pieces and assignments per tailor kept current from the
     assignment stream."""
     out, ckpt, table = _paths(spark, "assignment_load_stream", out_dir)
     stream = L.table_stream(spark, root, ASSIGNMENTS, "assignments*.parquet", max_files_per_trigger)
     L.run_aggregate(L.assignment_load(stream), table, ckpt)
+    L.compact(spark, table, ["tailor_id"], L.LOAD_SCHEMA, compact_every)
     return L.current_table(spark, table, ["tailor_id"], L.LOAD_SCHEMA)
 
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from seamline import config as C
 from seamline.operators.stock import signed_amount
@@ -72,18 +72,63 @@ def run_aggregate(agg: DataFrame, out: str, checkpoint: str) -> None:
          .foreachBatch(_upserts(out)))
 
 
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist).
+    A listing of folder names only, done by the driver."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+def _batch_ids(spark: SparkSession, out: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in _list_dirs(spark, out) if n.startswith("batch_id="))
+
+
+def _latest_snapshot(spark: SparkSession, out: str) -> int | None:
+    ids = [int(n.split("=", 1)[1]) for n in _list_dirs(spark, out + "_snapshots") if n.startswith("upto=")]
+    return max(ids) if ids else None
+
+
 def current_table(spark: SparkSession, out: str, keys: list[str], schema: StructType) -> DataFrame:
-    """The latest row per key across the written batches (empty with the
-    result's schema when no batch has written yet)."""
-    try:
-        df = spark.read.parquet(out)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    """The latest row per key: the newest compacted snapshot (if any) plus
+    the batches written after it. Reading stays proportional to the keys
+    and the batches since the last compaction, not to the stream's age."""
     values = [c for c in schema.fieldNames() if c not in keys]
+    upto = _latest_snapshot(spark, out)
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.schema(schema).parquet(_join(out + "_snapshots", f"upto={upto}"))
+                     .withColumn("batch_id", F.lit(upto).cast("long")))
+    newer = [b for b in _batch_ids(spark, out) if upto is None or b > upto]
+    if newer:
+        with_batch = StructType(schema.fields + [StructField("batch_id", LongType())])
+        parts.append(spark.read.schema(with_batch).option("basePath", out)
+                     .parquet(*[_join(out, f"batch_id={b}") for b in newer]))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    df = parts[0]
+    for p in parts[1:]:
+        df = df.unionByName(p)
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, out: str, keys: list[str], schema: StructType, every: int = 50) -> None:
+    """Write the current table as a snapshot once ``every`` batches have
+    accumulated since the last one. Batch folders stay (the stream's own
+    output is never removed); reads simply start at the snapshot."""
+    upto = _latest_snapshot(spark, out)
+    ids = _batch_ids(spark, out)
+    newer = [b for b in ids if upto is None or b > upto]
+    if len(newer) < every:
+        return
+    snap = _join(out + "_snapshots", f"upto={max(newer)}")
+    current_table(spark, out, keys, schema).write.mode("errorifexists").parquet(snap)
+
+
 def stock_balances(stream: DataFrame) -> DataFrame:
     """Balance and latest movement time per fabric, each id once."""
     return (stream.dropDuplicates(["id"]).groupBy("fabric_type")

@@ -30,7 +30,7 @@ def _split(table, dest, parts):
     return files
 
 
-def _restart_run(spark, scratch, table, job):
+def _restart_run(spark, scratch, table, job, **extra):
     staging, live = os.path.join(scratch, "staging"), os.path.join(scratch, "live")
     os.makedirs(staging)
     os.makedirs(live)
@@ -38,10 +38,10 @@ def _restart_run(spark, scratch, table, job):
     out = os.path.join(scratch, "out")
     for f in files[:2]:
         shutil.copy(f, live)
-    job(spark, live, out, max_files_per_trigger=1).collect()
+    job(spark, live, out, max_files_per_trigger=1, **extra).collect()
     for f in files[2:]:
         shutil.copy(f, live)
-    return job(spark, live, out, max_files_per_trigger=1)
+    return job(spark, live, out, max_files_per_trigger=1, **extra)
 
 
 def test_ledger_ingest_restart_keeps_each_id_once(spark, scratch):
@@ -51,8 +51,9 @@ def test_ledger_ingest_restart_keeps_each_id_once(spark, scratch):
 
 
 def test_balance_stream_restart_matches_batch(spark, scratch):
+    # Compacting after every batch run makes the second run read a snapshot.
     got = {r["fabric_type"]: r["balance"] for r in
-           _restart_run(spark, scratch, "inventory", jobs.stock_balance_stream).collect()}
+           _restart_run(spark, scratch, "inventory", jobs.stock_balance_stream, compact_every=1).collect()}
     inv = read_table(spark, data_root("odd"), "inventory")
     want = {r["fabric_type"]: r["balance"] for r in stock.balances(inv).where("fabric_type IS NOT NULL").collect()}
     assert got == want
