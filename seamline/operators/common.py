@@ -16,17 +16,13 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     The rows are range-partitioned and sorted by ``order``; each row's index
     inside its partition comes from ``monotonically_increasing_id`` (the
     partition number sits in its upper bits); a per-partition count, one row
-    per partition, gives each partition's offset. The sorted rows are
-    checkpointed to the shared checkpoint folder first, so the counts and the
-    rows come from the same partitioning."""
-    spark = df.sparkSession
-    from seamline.session import checkpoint_root
-
-    checkpoint_root(spark)
-    staged = (df.orderBy(*order)
-              .withColumn("_pos_pid", F.spark_partition_id())
-              .withColumn("_pos_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    per partition, gives each partition's offset. The sorted rows, with
+    their partition number and index, are written once under the shared
+    checkpoint folder first, so the counts and the rows come from the same
+    partitioning even if a task is recomputed."""
+    staged = materialize(df.orderBy(*order)
+                         .withColumn("_pos_pid", F.spark_partition_id())
+                         .withColumn("_pos_mid", F.monotonically_increasing_id()), "positions")
     counts = staged.groupBy("_pos_pid").agg(F.count(F.lit(1)).alias("_pos_n"))
     # One row per partition: a global window here is bounded by the number
     # of partitions, not by the data.
