@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows a side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Rows a side may have to be broadcast to every task: the rows broadcast here
+# are narrow (ids, a few numbers and short strings), so this stays under
+# about 100 MB.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
