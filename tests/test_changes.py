@@ -172,3 +172,57 @@ def test_minmax_scale(spark):
     got = sorted(((r["g"], r["x"], r["x_scaled"]) for r in minmax_scale(df, ["x"], "g").collect()), key=repr)
     want = [("a", 1.0, 0.0), ("a", 3.0, 1.0), ("a", None, None), ("b", 5.0, 0.0), ("b", 5.0, 0.0)]
     assert got == sorted(want, key=repr)
+
+
+def test_admission_random_batches_match_replay(spark):
+    """Random small shops and batches (made up for the test), many at once:
+    ids carry a shop number so that shops never interact."""
+    import random
+
+    rnd = random.Random(5)
+    projects, tailors, assignments, batch = [], [], [], []
+    for shop in range(200):
+        base = shop * 100
+        for p in range(1, 4):
+            projects.append(dict(id=base + p, amount=rnd.choice([None, 0, 5, 10, 20]),
+                                 status=rnd.choice(["ongoing", "ongoing", "done", None])))
+            for _ in range(rnd.randint(0, 2)):
+                assignments.append(dict(id=len(assignments) + 1, project_id=base + p,
+                                        amount_assigned=rnd.choice([None, 1, 3, 6])))
+        for t in range(1, 6):
+            tailors.append(dict(id=base + t, name=f"T{t}", status=rnd.choice(["idle", "idle", "working", None])))
+        for k in range(rnd.randint(1, 8)):
+            batch.append(dict(seq=base + k, project_id=rnd.choice([base + 1, base + 2, base + 3, base + 9, None]),
+                              tailor_id=rnd.choice([base + 1, base + 2, base + 3, base + 4, base + 5, None]),
+                              amount=rnd.choice([None, -1, 0, 1, 2, 4, 7, 12])))
+    pf = _projects(spark, projects)
+    tf = frame(spark, schemas.TAILORS, tailors)
+    af = frame(spark, schemas.ASSIGNMENTS, assignments)
+    bf = frame(spark, schemas.ASSIGNMENT_REQUESTS, batch)
+    got = {r["seq"]: (r["decision"], r["reason"], r["quota_left"])
+           for r in changes.admit_assignments(bf, pf, tf, af).collect()}
+
+    ongoing = {p["id"] for p in projects if p["status"] == "ongoing"}
+    idle = {t["id"] for t in tailors if t["status"] == "idle"}
+    used = {}
+    for a in assignments:
+        used[a["project_id"]] = used.get(a["project_id"], 0) + (a["amount_assigned"] or 0)
+    quota = {p["id"]: (p["amount"] or 0) - used.get(p["id"], 0) for p in projects}
+    seen, want = set(), {}
+    for r in sorted(batch, key=lambda r: r["seq"]):
+        if r["project_id"] not in ongoing:
+            want[r["seq"]] = ("rejected", "project_not_ongoing", None)
+        elif r["tailor_id"] not in idle:
+            want[r["seq"]] = ("rejected", "tailor_not_idle", None)
+        elif r["amount"] is None or r["amount"] < 1:
+            want[r["seq"]] = ("rejected", "amount_min", None)
+        elif r["tailor_id"] in seen:
+            want[r["seq"]] = ("deferred", None, None)
+        else:
+            seen.add(r["tailor_id"])
+            if r["amount"] <= quota[r["project_id"]]:
+                quota[r["project_id"]] -= r["amount"]
+                want[r["seq"]] = ("accepted", None, quota[r["project_id"]])
+            else:
+                want[r["seq"]] = ("rejected", "quota", quota[r["project_id"]])
+    assert got == want
