@@ -71,7 +71,7 @@ def predict_tailor_segment(roster: DataFrame) -> DataFrame:
     labels = StringIndexer(inputCol="cluster_label", outputCol="label").fit(train)
     assemble = VectorAssembler(inputCols=[f"{c}_f" for c in NUMERIC_FEATURES] + [f"{c}_v" for c in TEXT_FEATURES],
                                outputCol="features")
-    forest = RandomForestClassifier(numTrees=60, maxDepth=12, seed=SEED, featuresCol="features",
+    forest = RandomForestClassifier(numTrees=30, maxDepth=10, seed=SEED, featuresCol="features",
                                     labelCol="label")
     model = Pipeline(stages=[_imputer(), *indexers, encoder, assemble, forest]).fit(labels.transform(train))
     back = IndexToString(inputCol="prediction", outputCol="segment", labels=labels.labels)

@@ -58,3 +58,21 @@ def test_segments_cover_every_line(spark):
     seg = insights.tailor_segments(spark, root).toPandas()
     assert len(seg) == len(pd.read_parquet(os.path.join(root, "roster.parquet")))
     assert set(seg["segment"]) <= {0, 1, 2}
+
+
+def test_segment_model_held_out_accuracy(spark):
+    """Hide the label of every fourth labelled line, train on the rest and
+    score the hidden ones."""
+    from pyspark.sql import functions as F
+
+    from seamline.operators import segments
+    from seamline.sources.tables import read_table
+
+    roster = read_table(spark, data_root("sf0.01"), "roster")
+    hidden = roster.where("cluster_label IS NOT NULL AND row_no % 4 = 0").select("row_no", "cluster_label")
+    masked = roster.withColumn("cluster_label", F.when(F.col("row_no") % 4 == 0, F.lit(None).cast("string"))
+                               .otherwise(F.col("cluster_label")))
+    pred = segments.predict_tailor_segment(masked).join(hidden, "row_no")
+    n = pred.count()
+    right = pred.where("segment = cluster_label").count()
+    assert n > 20 and right / n >= 0.8
