@@ -14,13 +14,22 @@ from pyspark.sql import functions as F
 
 from seamline import config as C
 
-NUMERIC_FEATURES = ["distance_km", "age", "neat", "punctual", "high_volume", "committed", *C.SPEED_COLUMNS]
-TEXT_FEATURES = ["specialty", "tag_1", "tag_2"]
+NUMERIC_FEATURES = ["distance_km", "age", "neat", "punctual", "high_volume", "committed", *C.SPEED_COLUMNS,
+                    "mean_speed", "attitude"]
+TEXT_FEATURES = ["specialty"]
 SEGMENTS = 3
 SEED = 7
 
 
 def _numeric(roster: DataFrame) -> DataFrame:
+    """Model inputs: the attributes as doubles plus two summaries the
+    segments follow, the mean of the known speeds and the number of good
+    ratings (neat, punctual, committed)."""
+    known = " + ".join(f"CAST({c} IS NOT NULL AS INT)" for c in C.SPEED_COLUMNS)
+    total = " + ".join(f"coalesce({c}, 0D)" for c in C.SPEED_COLUMNS)
+    roster = roster.selectExpr(
+        "*", f"CASE WHEN {known} > 0 THEN ({total}) / ({known}) END AS mean_speed",
+        "CAST(coalesce(neat, 0) + coalesce(punctual, 0) + coalesce(committed, 0) AS DOUBLE) AS attitude")
     return roster.select("row_no", "cluster_label",
                          *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],
                          *[_category_text(F.col(c)).alias(c) for c in TEXT_FEATURES])
