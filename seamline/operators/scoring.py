@@ -19,10 +19,6 @@ from seamline.operators.common import BROADCAST_ROW_LIMIT, fan_out_join, materia
 STATUS_WORKING, STATUS_IDLE = "working", "idle"
 
 
-def _as_of(as_of: dt.date | str) -> Column:
-    return F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of))
-
-
 def category_speeds(roster: DataFrame) -> DataFrame:
     """One row per roster line and category: the mean of the category's
     non-NULL speed columns, 0 when all are NULL (zeros count in the mean).

@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from seamline import config as C
 from seamline.operators.stock import signed_amount
-from seamline.schemas import INVENTORY, MONEY_TOTAL, QUANTITY_TOTAL
+from seamline.schemas import MONEY_TOTAL, QUANTITY_TOTAL
 
 
 def _join(*parts: str) -> str:
@@ -178,6 +178,3 @@ LOAD_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
     {"name": "open_assignments", "type": "long", "nullable": True, "metadata": {}},
     {"name": "open_pieces", "type": "long", "nullable": True, "metadata": {}}]})
 
-
-def ledger_columns() -> list[str]:
-    return INVENTORY.fieldNames()
