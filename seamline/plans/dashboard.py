@@ -13,6 +13,7 @@ from seamline.sources.tables import read_table, write_table
 
 def dashboard_tiles(projects: DataFrame, purchases: DataFrame, tailors: DataFrame,
                     inventory: DataFrame) -> DataFrame:
+    """The dashboard's one-row tiles: net, spend, ongoing projects, idle tailors and low-stock fabrics."""
     kpis = fin.business_kpis(projects, purchases, tailors)
     low = st.low_stock_alert(inventory).select("low_stock_count")
     return kpis.crossJoin(low).select("net", "spend", "ongoing_projects", "idle_tailors",

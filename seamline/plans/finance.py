@@ -43,66 +43,82 @@ def portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def projects_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Number of projects per status, NULL status included, for the production chart."""
     return fin.projects_by_status(read_table(spark, root, "projects"))
 
 
 def projects_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Number of projects per garment type (NULL left out), for the order-mix chart."""
     return fin.projects_by_type(read_table(spark, root, "projects"))
 
 
 def purchase_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase lines, total and mean price, and the item bought most often."""
     return fin.purchase_summary(read_table(spark, root, "purchases"))
 
 
 def daily_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Material spend per calendar day, each purchase once."""
     return fin.daily_spend(read_table(spark, root, "purchases"))
 
 
 def top_project_spend(spark: SparkSession, root: str) -> DataFrame:
+    """The ten project names with the most material spend; equal names merge."""
     return fin.top_project_spend(*_t(spark, root, "purchases", "projects"))
 
 
 def recent_project_finance(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and fee cost of the ten newest projects (purchases not included)."""
     return fin.recent_project_finance(read_table(spark, root, "projects"))
 
 
 def recent_projects(spark: SparkSession, root: str) -> DataFrame:
+    """The five newest projects with customer, status and deadline."""
     return fin.recent_projects(read_table(spark, root, "projects"))
 
 
 def recent_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """The five latest purchase lines."""
     return fin.recent_purchases(read_table(spark, root, "purchases"))
 
 
 def supplier_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Suppliers in name order with their position, for the supplier list and pick-list."""
     return fin.supplier_directory(read_table(spark, root, "suppliers"))
 
 
 def ongoing_projects(spark: SparkSession, root: str) -> DataFrame:
+    """Projects still in production with their size."""
     return fin.ongoing_projects(read_table(spark, root, "projects"))
 
 
 def project_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """One interval per project, order date to deadline, with its profit."""
     return fin.project_timeline(_pnl(spark, root))
 
 
 def cost_revenue_long(spark: SparkSession, root: str) -> DataFrame:
+    """Cost and revenue of the ten newest projects, one row per measure."""
     return fin.cost_revenue_long(*_t(spark, root, "projects", "purchases"))
 
 
 def formatted_project_report(spark: SparkSession, root: str) -> DataFrame:
+    """Printable project list: rupiah amounts, dd-mm-yyyy dates, id labels, upper-case status."""
     return fin.formatted_project_report(_pnl(spark, root))
 
 
 def customer_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, pieces, revenue, profit and first and last order per customer."""
     return fin.customer_portfolio(_pnl(spark, root))
 
 
 def garment_type_profit(spark: SparkSession, root: str) -> DataFrame:
+    """Projects, pieces, revenue, cost, profit and margin per garment type."""
     return fin.garment_type_profit(_pnl(spark, root))
 
 
 def monthly_spend_by_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase lines and spend per supplier and calendar month."""
     return fin.monthly_spend_by_supplier(*_t(spark, root, "purchases", "suppliers"))
 
 

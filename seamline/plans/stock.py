@@ -14,22 +14,27 @@ def stock_balance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Fabrics in stock, total stock and how many fabrics are low."""
     return st.stock_summary(read_table(spark, root, "inventory"))
 
 
 def low_stock_alert(spark: SparkSession, root: str) -> DataFrame:
+    """Named fabrics below ten units, zero balances included, and the dashboard flag."""
     return st.low_stock_alert(read_table(spark, root, "inventory"))
 
 
 def restock_list(spark: SparkSession, root: str) -> DataFrame:
+    """Fabrics below ten units (negatives in, exact zeros out) to reorder."""
     return st.restock_list(read_table(spark, root, "inventory"))
 
 
 def stock_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every movement once, latest first, with its position."""
     return st.stock_history(read_table(spark, root, "inventory"))
 
 
 def fabric_usage_by_project(spark: SparkSession, root: str) -> DataFrame:
+    """Fabric received and used, movements and distinct fabrics per project in the ledger."""
     return st.fabric_usage_by_project(read_table(spark, root, "inventory"), read_table(spark, root, "projects"))
 
 

@@ -19,71 +19,88 @@ def _board(spark, root) -> DataFrame:
 
 
 def idle_tailors(spark: SparkSession, root: str) -> DataFrame:
+    """Tailors free to take new work."""
     return wf.idle_tailors(read_table(spark, root, "tailors"))
 
 
 def tailor_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Every tailor with all details, speed as pieces per day."""
     return wf.tailor_directory(read_table(spark, root, "tailors"))
 
 
 def search_tailors(spark: SparkSession, root: str, pattern: str = SEARCH_PATTERN) -> DataFrame:
+    """Tailors whose name matches a regular expression, ignoring case."""
     return wf.search_tailors(read_table(spark, root, "tailors"), pattern)
 
 
 def assignment_board(spark: SparkSession, root: str) -> DataFrame:
+    """Assignments with project and tailor names and the wage owed; orphans dropped."""
     return _board(spark, root).select(*wf.BOARD_COLUMNS)
 
 
 def tailor_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each tailor's assignments with project dates, pieces, status and pay."""
     return wf.tailor_history(_board(spark, root))
 
 
 def project_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Pieces handed out and still to hand out per ongoing project."""
     return wf.project_progress(read_table(spark, root, "projects"), read_table(spark, root, "assignments"),
                                read_table(spark, root, "tailors"))
 
 
 def remaining_quota(spark: SparkSession, root: str) -> DataFrame:
+    """Per ongoing project, pieces not yet assigned in the raw assignments (overruns negative)."""
     return wf.remaining_quota(read_table(spark, root, "projects"), read_table(spark, root, "assignments"))
 
 
 def workforce_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Headcount, mean speed and working and idle counts."""
     return wf.workforce_summary(read_table(spark, root, "tailors"))
 
 
 def tailors_by_specialty(spark: SparkSession, root: str) -> DataFrame:
+    """Number of tailors per specialty."""
     return wf.tailors_by_specialty(read_table(spark, root, "tailors"))
 
 
 def tailor_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Assignments, total and paid pay and mean daily rate per tailor."""
     return wf.tailor_performance(_board(spark, root))
 
 
 def workload_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Pieces in open work, tailors holding it and ongoing projects."""
     return wf.workload_summary(_board(spark, root), read_table(spark, root, "projects"))
 
 
 def fastest_tailors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten fastest tailors."""
     return wf.fastest_tailors(read_table(spark, root, "tailors"))
 
 
 def busiest_tailors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten tailor names holding the most pieces in open assignments."""
     return wf.busiest_tailors(_board(spark, root))
 
 
 def tailor_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Directory details joined with assignment counts, earnings, open pieces and rate."""
     return wf.tailor_scorecard(read_table(spark, root, "tailors"), _board(spark, root))
 
 
 def wages_due(spark: SparkSession, root: str) -> DataFrame:
+    """Pieces handed in but unpaid, and the wage owed, per tailor."""
     return wf.wages_due(_board(spark, root))
 
 
 def duplicate_names(spark: SparkSession, root: str) -> DataFrame:
+    """Names that occur more than once in the roster or the tailors table."""
     return wf.duplicate_names(read_table(spark, root, "roster"), read_table(spark, root, "tailors"))
 
 
 def project_health(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Days to deadline, pieces out and left, quota and expected profit per ongoing project."""
     projects = read_table(spark, root, "projects")
     pnl = fin.project_pnl(projects, read_table(spark, root, "purchases"))
     return wf.project_health(projects, read_table(spark, root, "assignments"),
