@@ -1 +1 @@
-"""DataFrame -> DataFrame operators. None collects data to the driver."""
+"""DataFrame -> DataFrame operators. None collects data to the Spark driver."""

@@ -19,7 +19,7 @@ def broken_rules(checks: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in checks]))
 
 
-def _with_verdict(df: DataFrame, key: list[str], checks: list[tuple[str, Column]]) -> DataFrame:
+def _with_broken_rules(df: DataFrame, key: list[str], checks: list[tuple[str, Column]]) -> DataFrame:
     return (df.select(*key, broken_rules(checks).alias("broken"))
             .withColumn("ok", F.size("broken") == 0))
 
@@ -51,7 +51,7 @@ def project_edit_checks(as_of) -> list[tuple[str, Column]]:
 
 def validate_project_edits(project_updates: DataFrame, as_of) -> DataFrame:
     edits = project_updates.where(F.col("action") == "edit")
-    return _with_verdict(edits, ["seq", "project_id"], project_edit_checks(as_of))
+    return _with_broken_rules(edits, ["seq", "project_id"], project_edit_checks(as_of))
 
 
 def purchase_checks() -> list[tuple[str, Column]]:
@@ -70,7 +70,7 @@ def validate_purchases(purchases: DataFrame, projects: DataFrame, suppliers: Dat
         ("project_unknown", F.col("project_id").isNotNull() & F.col("_p").isNull()),
         ("supplier_unknown", F.col("supplier_id").isNotNull() & F.col("_s").isNull()),
     ]
-    return _with_verdict(rows, ["id"], checks)
+    return _with_broken_rules(rows, ["id"], checks)
 
 
 def validate_stock_movements(inventory: DataFrame, projects: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def validate_stock_movements(inventory: DataFrame, projects: DataFrame) -> DataF
         ("reason_list", col("reason").isNotNull() & ~col("reason").isin(*C.STOCK_REASONS)),
         ("project_unknown", col("project_id").isNotNull() & col("_p").isNull()),
     ]
-    return _with_verdict(rows, ["id"], checks)
+    return _with_broken_rules(rows, ["id"], checks)
 
 
 def validate_requests(requests: DataFrame, as_of) -> DataFrame:
@@ -93,7 +93,7 @@ def validate_requests(requests: DataFrame, as_of) -> DataFrame:
         ("cap_range", col("cap").isNotNull() & ((col("cap") < 1) | (col("cap") > C.MAX_PIECES))),
         ("deadline_past", col("deadline").isNull() | (col("deadline") < _day(as_of))),
     ]
-    return _with_verdict(requests, ["request_id"], checks)
+    return _with_broken_rules(requests, ["request_id"], checks)
 
 
 def new_tailor_checks() -> list[tuple[str, Column]]:
@@ -112,9 +112,9 @@ def new_tailor_checks() -> list[tuple[str, Column]]:
 def validate_tailors(tailors: DataFrame) -> DataFrame:
     """Broken rules of every tailors row against the new-tailor form (a
     NULL passes a range or list rule, as a stored check would let it)."""
-    return _with_verdict(tailors, ["id"], new_tailor_checks())
+    return _with_broken_rules(tailors, ["id"], new_tailor_checks())
 
 
 def validate_suppliers(suppliers: DataFrame) -> DataFrame:
     """Broken rules of every supplier: a name is required."""
-    return _with_verdict(suppliers, ["id"], [("name_empty", is_blank(F.col("name")))])
+    return _with_broken_rules(suppliers, ["id"], [("name_empty", is_blank(F.col("name")))])

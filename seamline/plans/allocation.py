@@ -67,7 +67,7 @@ def top_candidates(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFr
 
 
 def solo_pick(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """The top candidate per request, the solo verdict and the team cap."""
+    """The top candidate per request, whether they could work alone, and the team cap."""
     return planning.solo_pick(scoring.build_ranking(*_tables(spark, root), as_of))
 
 

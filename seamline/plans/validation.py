@@ -15,7 +15,7 @@ def validate_project_edits(spark: SparkSession, root: str, as_of: str = AS_OF) -
 
 
 def validate_purchases(spark: SparkSession, root: str) -> DataFrame:
-    """Broken rules of every purchase line, including unknown references."""
+    """Broken rules of every purchase line, including an unknown project or supplier."""
     return v.validate_purchases(read_table(spark, root, "purchases"), read_table(spark, root, "projects"),
                                 read_table(spark, root, "suppliers"))
 

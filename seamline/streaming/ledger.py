@@ -74,7 +74,7 @@ def run_aggregate(agg: DataFrame, out: str, checkpoint: str) -> None:
 
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist).
-    A listing of folder names only, done by the driver."""
+    A listing of folder names only, done by the Spark driver."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
