@@ -226,3 +226,42 @@ def test_admission_random_batches_match_replay(spark):
             else:
                 want[r["seq"]] = ("rejected", "quota", quota[r["project_id"]])
     assert got == want
+
+
+def test_release_random_sequences_match_replay(spark):
+    """Random edit sequences (made up for the test) replayed one change at a
+    time: a tailor is freed when an edit moves an assignment to paid from
+    any other status, before any delete of that assignment."""
+    import random
+
+    rnd = random.Random(9)
+    statuses = ["assigned", "submitted", "paid", None]
+    assignments, updates, seq = [], [], 0
+    for a in range(1, 301):
+        assignments.append(dict(id=a, tailor_id=rnd.choice([None] + list(range(1, 121))),
+                                status=rnd.choice(statuses)))
+        for _ in range(rnd.randint(0, 5)):
+            seq += 1
+            action = rnd.choice(["edit", "edit", "edit", "delete"])
+            updates.append(dict(seq=seq, assignment_id=rnd.choice([a, a, a, 999]), action=action,
+                                status=rnd.choice(statuses) if action == "edit" else None))
+    rnd.shuffle(updates)
+    tailors = frame(spark, schemas.TAILORS, [dict(id=i, name=f"T{i}", status="working") for i in range(1, 121)])
+    got = {r["id"] for r in changes.release_tailors(
+        tailors, frame(spark, schemas.ASSIGNMENTS, assignments),
+        frame(spark, schemas.ASSIGNMENT_UPDATES, updates)).collect() if r["status"] == "idle"}
+
+    stored = {a["id"]: a for a in assignments}
+    current = {i: a["status"] for i, a in stored.items()}
+    deleted, freed = set(), set()
+    for u in sorted(updates, key=lambda u: u["seq"]):
+        i = u["assignment_id"]
+        if i not in stored or i in deleted:
+            continue
+        if u["action"] == "delete":
+            deleted.add(i)
+            continue
+        if u["status"] == "paid" and current[i] != "paid" and stored[i]["tailor_id"] is not None:
+            freed.add(stored[i]["tailor_id"])
+        current[i] = u["status"]
+    assert got == freed
