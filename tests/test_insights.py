@@ -76,3 +76,17 @@ def test_segment_model_held_out_accuracy(spark):
     n = pred.count()
     right = pred.where("segment = cluster_label").count()
     assert n > 20 and right / n >= 0.8
+
+
+def test_segments_follow_the_roster_segments(spark):
+    """The three k-means groups should largely reproduce the roster's own
+    segment ids (under the best matching of labels)."""
+    import itertools
+
+    root = data_root("sf0.01")
+    seg = insights.tailor_segments(spark, root).toPandas()
+    given = pd.read_parquet(os.path.join(root, "roster.parquet"))[["row_no", "cluster_id"]].dropna()
+    both = seg.merge(given, on="row_no")
+    best = max(int((both["segment"].map(dict(zip(range(3), perm))) == both["cluster_id"]).sum())
+               for perm in itertools.permutations(range(3)))
+    assert best / len(both) >= 0.6
