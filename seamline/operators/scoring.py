@@ -266,7 +266,13 @@ def build_ranking(requests: DataFrame, roster: DataFrame, tailors: DataFrame,
               .selectExpr("*", f"CASE WHEN status = '{STATUS_IDLE}' THEN "
                                f"CAST(row_number() OVER ({idle_w}) AS INT) END AS idle_position",
                           f"CASE WHEN status = '{STATUS_IDLE}' THEN sum(speed) OVER ({idle_w} "
-                          "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS idle_cum_speed"))
+                          "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS idle_cum_speed",
+                          # Per-class facts for team selection, on every row of the class.
+                          f"count(CASE WHEN status = '{STATUS_IDLE}' THEN 1 END) OVER (PARTITION BY {cls})"
+                          " AS class_idle",
+                          f"min(CASE WHEN status = '{STATUS_IDLE}' THEN speed END) OVER (PARTITION BY {cls})"
+                          " AS class_min_idle_speed",
+                          f"max(CASE WHEN rank = 1 THEN capable END) OVER (PARTITION BY {cls}) AS class_solo"))
     return Ranking(reqs, ranked, requests_fit)
 
 
