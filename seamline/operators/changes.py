@@ -30,7 +30,8 @@ ASSIGNMENT_EDITABLE = ["amount_assigned", "status"]
 
 def _midnight(as_of) -> Column:
     d = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
-    return F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")
+    # From text, so the wall time does not depend on any time zone.
+    return F.lit(f"{d.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def _last_changes(updates: DataFrame, key: str, editable: list[str]) -> DataFrame:

@@ -151,13 +151,17 @@ def daily_spend(stream: DataFrame, lateness: str = "60 days") -> DataFrame:
     """Spend per calendar day by event time, each id once. Lines up to
     ``lateness`` behind the newest date seen still count; day windows older
     than that are final and leave the state."""
+    # The event time is midnight UTC of the line's own calendar date, built
+    # from epoch days, so days do not shift with the session's time zone
+    # (the ledger's times carry no zone).
     t = (stream.where(F.col("date").isNotNull())
-         .withColumn("event_time", F.col("date").cast("timestamp"))
+         .withColumn("event_time", F.expr("timestamp_seconds(CAST(unix_date(to_date(date)) AS BIGINT) * 86400)"))
          .withWatermark("event_time", lateness)
          .dropDuplicatesWithinWatermark(["id"]))
-    return (t.groupBy(F.window("event_time", "1 day"))
+    return (t.groupBy("event_time")
             .agg(F.sum("price").cast(MONEY_TOTAL).alias("spend"))
-            .select(F.to_date(F.col("window.start")).alias("day"), "spend"))
+            .select(F.expr("date_from_unix_date(CAST(unix_seconds(event_time) DIV 86400 AS INT))").alias("day"),
+                    "spend"))
 
 
 DAILY_SCHEMA = StructType.fromJson({"type": "struct", "fields": [

@@ -75,3 +75,19 @@ def test_assignment_load_stream(spark, scratch):
     open_ = a[(a.status == "assigned") & a.tailor_id.notna()]
     want = {int(k): (len(g), int(g.amount_assigned.fillna(0).sum())) for k, g in open_.groupby("tailor_id")}
     assert got == want
+
+
+def test_daily_spend_stream_ignores_session_time_zone(spark, scratch):
+    """The ledger's times carry no zone, so the days must not move when the
+    session's zone does."""
+    from seamline.operators import finance
+
+    root = data_root("sf0.001")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = {r["day"]: r["spend"] for r in jobs.daily_spend_stream(spark, root, os.path.join(scratch, "tz")).collect()}
+        want = {r["day"]: r["spend"] for r in finance.daily_spend(read_table(spark, root, "purchases")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == want
