@@ -151,6 +151,12 @@ def severity(docs: DataFrame, model: tuple, text: str = "text") -> DataFrame:
     return docs.select(*kept).mapInArrow(score, schema)
 
 
+def without_toxic(docs: DataFrame, model: tuple, text: str = "text") -> DataFrame:
+    """``docs`` without the rows found toxic, all columns as they were."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("_text"))
+    return severity(rows, model, "_text").where("NOT toxic").select("row.*")
+
+
 def document_severity(spark: SparkSession, root: str) -> DataFrame:
     """Expected severity of every document, by a model of the labelled ones."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
