@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamline.llm.words import IS_SPACE, hash_spans, mix, slices, text_buffers
+from seamline.llm.workers import importable
 from seamline.operators.common import with_position
 
 BUCKETS = 10_000
@@ -59,7 +60,7 @@ def ngram_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
     out = np.zeros(BUCKETS)
-    for r in (docs.select(F.col(text).alias("_text")).mapInArrow(count, "bucket long, n long")
+    for r in (importable(docs.select(F.col(text).alias("_text"))).mapInArrow(count, "bucket long, n long")
               .groupBy("bucket").agg(F.sum("n").alias("n")).collect()):
         out[r.bucket] = r.n
     return out
@@ -80,7 +81,7 @@ def log_importance(docs: DataFrame, ratio: np.ndarray, text: str = "text") -> Da
                                                  [*kept, "log_importance"])
 
     source = docs.select(*kept, F.col(text).alias("_text"))
-    return source.mapInArrow(score, docs.select(*kept).withColumn("log_importance", F.lit(0.0)).schema)
+    return importable(source).mapInArrow(score, docs.select(*kept).withColumn("log_importance", F.lit(0.0)).schema)
 
 
 def resample(docs: DataFrame, target: DataFrame, share: float = 0.85, key: str = "doc_id", text: str = "text",

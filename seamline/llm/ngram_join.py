@@ -7,9 +7,9 @@ similarity, each must hold at least T = ceil(similarity x size) shingles of the
    sets share several. Only sets with enough shared ones among their first go on. They
    are marked in a bitmap of fixed size, so the second reading of the texts sends the
    full sets of these few through a shuffle and nothing else.
-2. The rest is split into groups which no similar pair crosses: sets that share a shingle
-   among their first are connected; very common shingles come last in the order.
-   A large group is dealt to blocks, and every pair of blocks is a task's work.
+2. The rest is split into groups which no similar pair crosses: with shingles ordered from
+   rare to common, similar sets share one among their first, so sets that do are
+   connected. A large group is dealt to blocks, and every pair of blocks is a unit of work.
 3. In a block the search looks up each set's shingles in inverted lists (DivideSkip): the
    short lists are merged and counted, sets that occur often enough are candidates, and
    only for these the few longest lists are probed by binary search.
@@ -24,17 +24,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seamline.llm.graph import components
 from seamline.llm.words import hash_spans, mix, shingles, slices, text_buffers, word_spans
+from seamline.llm.workers import importable
 from seamline.operators.common import materialize
 
 MARK_BITS = 27
-COMMON = 50
-MOST_COMMON = 200_000
 BLOCK = 128
+BROADCAST_ROWS = 1_000_000
 
 
 def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
@@ -81,64 +81,52 @@ def first_shingles(docs: DataFrame, key: str, text: str, n: int, percent: int) -
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("_text"))
     schema = source.select("id", *[F.lit(0).cast("long").alias(c) for c in ("n_shingles", "set", "need")],
                            F.array(F.lit(0).cast("long")).alias("first")).schema
-    return source.mapInArrow(run, schema)
+    return importable(source).mapInArrow(run, schema)
 
 
-def marks(sets: DataFrame) -> np.ndarray:
-    """Bitmap of 16 MB with a bit for each ``set``."""
-    place = F.pmod("set", F.lit(1 << MARK_BITS)) + 1
+def marks(places: DataFrame) -> np.ndarray:
+    """Bitmap of 16 MB with a bit for each ``place``."""
     out = np.zeros(1 << MARK_BITS >> 3, np.uint8)
-    for r in (sets.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("k"))
+    at = F.pmod("place", F.lit(1 << MARK_BITS)) + 1
+    for r in (places.select(at.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("k"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).toLocalIterator()):
         out[(r.k - 1) * 4096:r.k * 4096] = np.frombuffer(r.bits, np.uint8)
     return out
 
 
-def marked_sets(docs: DataFrame, text: str, n: int, bitmap: np.ndarray) -> DataFrame:
-    """(set, size, hashes) of the marked documents, each set once per batch."""
+def marked_sets(docs: DataFrame, key: str, text: str, n: int, bitmap: np.ndarray) -> DataFrame:
+    """(set, size, hashes) of the marked documents. A few sets may come along that
+    aren't marked or come twice, which does no harm."""
     shipped = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "_text"):
-                found = {}
-                for s in shingle_sets(part.column("_text"), n):
+                names, kept = [], []
+                for row, s in zip(part.column(0).to_pylist(), shingle_sets(part.column("_text"), n)):
                     name = signature(s)
-                    place = name % (1 << MARK_BITS)
+                    place = (row ^ name) % (1 << MARK_BITS)
                     if len(s) and shipped.value[place >> 3] >> (place & 7) & 1:
-                        found[name] = s
+                        names.append(name)
+                        kept.append(s)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found, pa.int64()), pa.array([len(s) for s in found.values()], pa.int64()),
-                     _arrow_lists(list(found.values()))], ["set", "size", "hashes"])
+                    [pa.array(names, pa.int64()), pa.array(map(len, kept), pa.int64()), _arrow_lists(kept)],
+                    ["set", "size", "hashes"])
 
-    return docs.select(F.col(text).alias("_text")).mapInArrow(run, "set long, size long, hashes array<long>")
+    source = docs.select(F.xxhash64(key).alias("row"), F.col(text).alias("_text"))
+    return importable(source).mapInArrow(run, "set long, size long, hashes array<long>")
 
 
 def rare_first(sets: DataFrame, percent: int) -> DataFrame:
-    """(set, hash) for the shingles among which similar sets share one at least."""
-    counts = (sets.select(F.explode("hashes").alias("hash")).groupBy("hash").count().where(F.col("count") >= COMMON)
-              .orderBy(F.col("count").desc(), "hash").limit(MOST_COMMON).toArrow())
-    hashes = counts.column("hash").to_numpy()
-    order = np.argsort(hashes)
-    shipped = sets.sparkSession.sparkContext.broadcast((hashes[order], counts.column("count").to_numpy()[order]))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, count = shipped.value
-        for batch in batches:
-            names, chosen = [], []
-            for name, s in zip(batch.column(0).to_pylist(), batch.column(1)):
-                s = s.values.to_numpy()
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, s), len(known) - 1)
-                    s = s[np.lexsort((s, np.where(known[at] == s, count[at], 0)))]
-                s = s[:len(s) - needed(len(s), percent) + 1]
-                names.append(np.full(len(s), name))
-                chosen.append(s)
-            if names:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(names), pa.int64()),
-                                                  pa.array(np.concatenate(chosen), pa.int64())], ["set", "hash"])
-
-    return sets.select("set", "hashes").mapInArrow(run, "set long, hash long")
+    """(set, hash) for the shingles among which similar sets share one at least: the
+    rarest ``size - needed + 1`` of each set. Shingles of a single set are the rarest of all,
+    so they are only counted, and a set with enough of them is similar to none."""
+    rows = sets.select("set", "size", F.explode("hashes").alias("hash"))
+    shared = rows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("hash"))).where("n > 1")
+    places = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - (F.col("size") - F.size("all"))
+    return (shared.groupBy("set", "size").agg(F.array_sort(F.collect_set(F.struct("n", "hash"))).alias("all"))
+            .withColumn("places", places.cast("int")).where("places > 0")
+            .select("set", F.explode(F.slice("all", F.lit(1), F.col("places"))).alias("e")).select("set", "e.hash"))
 
 
 class Lists:
@@ -223,7 +211,7 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
         links = links_in_block(names, [s.values.to_numpy() for s in hashes], table.column("side").to_pylist(), percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    return dealt.join(sets, "set").groupBy("component", "i", "j").applyInArrow(search, "a long, b long")
+    return importable(dealt.join(sets, "set")).groupBy("component", "i", "j").applyInArrow(search, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5,
@@ -236,14 +224,15 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     links with nothing. Rows without a key take part; their component's smallest key is
     null only if no row in it has one. Other columns of ``docs`` are ignored."""
     first = materialize(first_shingles(docs, key, text, n, percent), "first-shingles")
-    by_hash = (first.where("n_shingles > 0").select("set", "need", F.explode("first").alias("hash")))
-    ends = by_hash.groupBy("hash").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low != high")
-    shared = (by_hash.join(ends.select("hash"), "hash", "left_semi").groupBy("set", "need").agg(F.count(F.lit(1)).alias("n"))
-              .where("n >= need").select("set"))
-    bitmap = marks(shared)
+    others = Window.partitionBy("hash")
+    shared = (first.where("n_shingles > 0").select("set", "need", F.explode("first").alias("hash"))
+              .withColumn("low", F.min("set").over(others)).withColumn("high", F.max("set").over(others))
+              .where("low != high").groupBy("set", "need").agg(F.count(F.lit(1)).alias("n")).where("n >= need").select("set"))
+    bitmap = marks(first.join(shared, "set").groupBy("set").agg(F.min("id").alias("id"))
+                   .select(F.xxhash64("id").bitwiseXOR(F.col("set")).alias("place")))
     rows = first.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set")).alias("set"))
     if bitmap.any():
-        sets = materialize(marked_sets(docs, text, n, bitmap).dropDuplicates(["set"]), "marked-sets")
+        sets = materialize(marked_sets(docs, key, text, n, bitmap), "marked-sets")
         found = components(similar_sets(sets, percent))
         rows = rows.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn(
             "set", F.coalesce("component", "set"))
@@ -259,7 +248,9 @@ def without_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", **
     stay or go together. All columns are as they were."""
     name = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("print"))
     groups = similar_documents(docs.select(name.alias("name"), F.col(text).alias("text")), "name", "text", **options)
-    gone = groups.where("name != component_id").select("name").distinct()
+    gone = materialize(groups.where("name != component_id").select("name").distinct(), "similar-documents")
+    if gone.count() <= BROADCAST_ROWS:  # ids and hashes, 32 MB at most
+        gone = F.broadcast(gone)
     return docs.withColumn("_name", name).join(gone.withColumnRenamed("name", "_name"), "_name", "left_anti").select(docs.columns)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from seamline.llm.tokens import ship_tokenizer, tokenizer_path, word_table
 from seamline.llm.words import slices
+from seamline.llm.workers import importable
 
 TIERS = (1_024, 512, 256, 128)
 PACKED = ("start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -201,7 +202,7 @@ def pack(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str =
 
     key_field = source.select(key).schema.simpleString()[len("struct<"):-1].replace(":", " ", 1)
     name, kind = key_field.split(" ", 1)
-    return source.mapInArrow(run, f"`{name}` {kind}, {PACKED}")
+    return importable(source).mapInArrow(run, f"`{name}` {kind}, {PACKED}")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

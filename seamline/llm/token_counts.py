@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from seamline.llm.tokens import ship_tokenizer, tokenizer_path, word_table
 from seamline.llm.words import slices
+from seamline.llm.workers import importable
 
 
 def boundaries(text: str, begin: int, end: int) -> Iterator[int]:
@@ -85,7 +86,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, text: str = "text",
                     [part.column(c) for c in range(len(kept))] + [pa.array(n, pa.int64())], kept + ["n_tokens"])
 
     schema = source.select(*kept).withColumn("n_tokens", F.lit(0).cast("long")).schema
-    return source.mapInArrow(count, schema)
+    return importable(source).mapInArrow(count, schema)
 
 
 def document_token_counts(spark: SparkSession, root: str, limit: int = 2_048) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamline.llm.words import hash_spans, mix, slices, text_buffers
+from seamline.llm.workers import importable
 
 BITS = 18
 STEMS = (4, 5)
@@ -148,7 +149,7 @@ def severity(docs: DataFrame, model: tuple, text: str = "text") -> DataFrame:
                     [*kept, "expected_severity", "toxic"])
 
     schema = (docs.select(*kept).withColumn("expected_severity", F.lit(0.0)).withColumn("toxic", F.lit(True)).schema)
-    return docs.select(*kept).mapInArrow(score, schema)
+    return importable(docs.select(*kept)).mapInArrow(score, schema)
 
 
 def without_toxic(docs: DataFrame, model: tuple, text: str = "text") -> DataFrame:
