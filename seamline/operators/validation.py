@@ -100,7 +100,6 @@ def new_tailor_checks() -> list[tuple[str, Column]]:
     """The tailor form's rules for a new tailor, plus the stored lists."""
     col = F.col
     return [
-        ("name_empty", is_blank(col("name"))),
         ("age_range", (col("age") < 17) | (col("age") > 80)),
         ("distance_range", (col("distance_km") < 0) | (col("distance_km") > 100)),
         ("speed_range", (col("speed_clothes_per_day") < 1) | (col("speed_clothes_per_day") > 50)),

@@ -1,4 +1,4 @@
-"""Streaming jobs over a folder of table files. Each runs its stream until
+"""Streaming jobs over tables that grow by new files. Each runs its stream until
 the available input is consumed (and may be rerun later on new files with the
 same checkpoint), then returns the table it maintains."""
 
@@ -23,7 +23,7 @@ def inventory_ledger_ingest(spark: SparkSession, root: str, out_dir: str | None
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the movements under ``root`` into a ledger table, each id once."""
     out, ckpt, table = _paths(spark, "inventory_ledger", out_dir)
-    stream = L.table_stream(spark, root, INVENTORY, "inventory*.parquet", max_files_per_trigger)
+    stream = L.table_stream(spark, root, "inventory", INVENTORY, max_files_per_trigger)
     L.ingest_ledger(stream, table, ckpt)
     return spark.read.schema(INVENTORY).parquet(table)
 
@@ -34,7 +34,7 @@ COMPACT_EVERY = 50
 
 def _balances(spark, root, job, out_dir, max_files_per_trigger, compact_every=COMPACT_EVERY) -> DataFrame:
     out, ckpt, table = _paths(spark, job, out_dir)
-    stream = L.table_stream(spark, root, INVENTORY, "inventory*.parquet", max_files_per_trigger)
+    stream = L.table_stream(spark, root, "inventory", INVENTORY, max_files_per_trigger)
     L.run_aggregate(L.stock_balances(stream), table, ckpt)
     L.compact(spark, table, ["fabric_type"], L.BALANCE_SCHEMA, compact_every)
     return L.current_table(spark, table, ["fabric_type"], L.BALANCE_SCHEMA)
@@ -64,7 +64,7 @@ def daily_spend_stream(spark: SparkSession, root: str, out_dir: str | None = Non
     """Spend per day kept current from the purchase stream, with 60 days of
     allowed lateness and repeated deliveries counted once."""
     out, ckpt, table = _paths(spark, "daily_spend_stream", out_dir)
-    stream = L.table_stream(spark, root, PURCHASES, "purchases*.parquet", max_files_per_trigger)
+    stream = L.table_stream(spark, root, "purchases", PURCHASES, max_files_per_trigger)
     L.run_aggregate(L.daily_spend(stream), table, ckpt)
     L.compact(spark, table, ["day"], L.DAILY_SCHEMA, compact_every)
     return L.current_table(spark, table, ["day"], L.DAILY_SCHEMA)
@@ -76,7 +76,7 @@ def assignment_load_stream(spark: SparkSession, root: str, out_dir: str | None =
     """Open pieces and assignments per tailor kept current from the
     assignment stream."""
     out, ckpt, table = _paths(spark, "assignment_load_stream", out_dir)
-    stream = L.table_stream(spark, root, ASSIGNMENTS, "assignments*.parquet", max_files_per_trigger)
+    stream = L.table_stream(spark, root, "assignments", ASSIGNMENTS, max_files_per_trigger)
     L.run_aggregate(L.assignment_load(stream), table, ckpt)
     L.compact(spark, table, ["tailor_id"], L.LOAD_SCHEMA, compact_every)
     return L.current_table(spark, table, ["tailor_id"], L.LOAD_SCHEMA)

@@ -108,7 +108,6 @@ def validate_suppliers(spark: SparkSession, root: str) -> DataFrame:
 VALIDATE_TAILORS_SQL = """
 SELECT id, broken, len(broken) = 0 AS ok FROM (
   SELECT id, """ + _rules(
-    ("name_empty", _blank("name")),
     ("age_range", "age < 17 OR age > 80"),
     ("distance_range", "distance_km < 0 OR distance_km > 100"),
     ("speed_range", "speed_clothes_per_day < 1 OR speed_clothes_per_day > 50"),

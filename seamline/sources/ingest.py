@@ -63,6 +63,10 @@ _DMY = r"^\d{1,2}/\d{1,2}/\d{4}$"
 _SERIAL = r"^\d+$"
 
 
+# Serial day number of 9999-12-31, the last date there is.
+LAST_SERIAL = 2_958_465
+
+
 def parse_sheet_date(text: Column) -> Column:
     """ISO date, ISO date-time (its date), dd/mm/yyyy, or a spreadsheet serial
     day number (days after 1899-12-30); NULL otherwise."""
@@ -71,13 +75,13 @@ def parse_sheet_date(text: Column) -> Column:
             .when(t.rlike(_ISO_DATETIME), F.try_to_timestamp(F.substring(t, 1, 10), F.lit("yyyy-MM-dd"))
                   .cast("date"))
             .when(t.rlike(_DMY), F.try_to_timestamp(t, F.lit("d/M/yyyy")).cast("date"))
-            .when(t.rlike(_SERIAL) & (F.length(t) <= 7),
-                  F.date_add(F.lit(C.SPREADSHEET_EPOCH).cast("date"), t.cast("int"))))
+            .when(t.rlike(_SERIAL) & (t.try_cast("long") <= LAST_SERIAL),
+                  F.date_add(F.lit(C.SPREADSHEET_EPOCH).cast("date"), t.try_cast("int"))))
 
 
 def parse_quantity(text: Column) -> Column:
     """A number truncated toward zero; NULL when not a number."""
-    d = strip_ws(text).try_cast("decimal(38,6)")
+    d = strip_ws(text).try_cast("decimal(38,18)")
     return d.try_cast("long")
 
 
@@ -131,7 +135,7 @@ def import_order_sheets(sheets: DataFrame, projects: DataFrame) -> tuple[DataFra
         "customer_name", classify_garment(F.col("project_name")).alias("clothes_type"), "amount",
         "order_date", F.date_add("order_date", C.IMPORT_DEADLINE_DAYS).alias("deadline"),
         F.lit("done").alias("status"),
-        F.concat(F.lit("Imported from the order sheets. Realized: "),
+        F.concat(F.lit("Order sheet entry, paid "),
                  F.format_number(F.col("base_fee"), 0)).alias("notes"),
         "price_per_item", "base_fee", F.lit(None).cast(MONEY).alias("tailor_fee_per_item"))
     return new, rejects

@@ -33,16 +33,16 @@ def _join(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts)
 
 
-def table_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
+def table_stream(spark: SparkSession, root: str, table: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of the Parquet files under ``folder`` (optionally
-    only those matching ``file_glob``) with a fixed schema."""
+    """A streaming read of ``table`` under ``root``, be it a folder of part
+    files or a single file, with a fixed schema. Files beside the table with
+    similar names are not part of it."""
     r = spark.readStream.schema(schema)
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(folder)
+    # A pattern that only the exact name fits: a plain path may not be a file.
+    return r.parquet(f"{root.rstrip('/')}/{table}.parque[t]")
 
 
 def _run(writer) -> None:
@@ -147,9 +147,10 @@ def low_stock(balances: DataFrame) -> DataFrame:
     return balances.where(F.col("fabric_type").isNotNull() & (F.col("balance") < C.LOW_STOCK_BELOW))
 
 
-def daily_spend(stream: DataFrame, lateness: str = "60 days") -> DataFrame:
-    """Spend per calendar day by event time, each id once. Lines up to
-    ``lateness`` behind the newest date seen still count; day windows older
+def daily_spend(stream: DataFrame, lateness: str = "60 days 1 second") -> DataFrame:
+    """Spend per calendar day by event time, each id once. Lines less than
+    ``lateness`` behind the newest date seen still count (by default, those
+    exactly 60 days late too); day windows older
     than that are final and leave the state."""
     # The event time is midnight UTC of the line's own calendar date, built
     # from epoch days, so days do not shift with the session's time zone

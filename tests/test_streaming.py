@@ -32,15 +32,17 @@ def _split(table, dest, parts):
 
 def _restart_run(spark, scratch, table, job, **extra):
     staging, live = os.path.join(scratch, "staging"), os.path.join(scratch, "live")
+    parts = os.path.join(live, f"{table}.parquet")
     os.makedirs(staging)
-    os.makedirs(live)
+    os.makedirs(parts)
     files = _split(table, staging, 4)
     out = os.path.join(scratch, "out")
+    shutil.copy(files[0], os.path.join(live, f"{table}_archive.parquet"))  # beside the table, not part of it
     for f in files[:2]:
-        shutil.copy(f, live)
+        shutil.copy(f, parts)
     job(spark, live, out, max_files_per_trigger=1, **extra).collect()
     for f in files[2:]:
-        shutil.copy(f, live)
+        shutil.copy(f, parts)
     return job(spark, live, out, max_files_per_trigger=1, **extra)
 
 
@@ -91,3 +93,23 @@ def test_daily_spend_stream_ignores_session_time_zone(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == want
+
+
+def test_daily_spend_counts_lines_up_to_60_days_late(spark, scratch):
+    """Lines that arrive in a later batch, made up for the test: 59 and 60 days
+    late, one of them delivered twice."""
+    from decimal import Decimal
+
+    from seamline.schemas import PURCHASES
+
+    def deliver(*lines):
+        rows = [tuple({"id": i, "price": Decimal(1), "date": pd.Timestamp(day).to_pydatetime()}.get(f.name) for f in PURCHASES.fields)
+                for i, day in lines]
+        spark.createDataFrame(rows, PURCHASES).coalesce(1).write.mode("append").parquet(f"{scratch}/purchases.parquet")
+        return jobs.daily_spend_stream(spark, scratch, os.path.join(scratch, "out"))
+
+    deliver((1, "2025-06-30"))
+    deliver((2, "2025-06-30"))
+    got = {str(r["day"]): int(r["spend"]) for r in
+           deliver((3, "2025-05-02"), (4, "2025-05-01"), (4, "2025-05-01")).collect()}
+    assert got == {"2025-06-30": 2, "2025-05-02": 1, "2025-05-01": 1}
