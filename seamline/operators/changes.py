@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seamline import config as C
-from seamline.operators.common import ship_by_value
+from seamline.operators.common import ship_by_value, with_position
 from seamline.sources.tables import distinct_rows
 
 ship_by_value(__name__)
@@ -314,3 +314,14 @@ def append_rows(table_name: str, table: DataFrame, batch: DataFrame, as_of) -> D
     cols = [F.col(f.name).cast(f.dataType) if f.name in new.columns else F.lit(None).cast(f.dataType).alias(f.name)
             for f in table.schema.fields]
     return table.unionByName(new.select(*cols))
+
+
+def append_entries(table: DataFrame, entries: DataFrame) -> DataFrame:
+    """A ledger ``table`` plus ``entries``, which get ids above its highest in the
+    order of their ``entry_id``. Columns that the entries lack are NULL."""
+    highest = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_highest"))
+    new = (with_position(entries, [F.col("entry_id")], "_position").crossJoin(F.broadcast(highest))
+           .withColumn("id", F.col("_highest") + F.col("_position")))
+    return table.unionByName(new.select(*[
+        (F.col(f.name) if f.name in new.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in table.schema.fields]))

@@ -79,22 +79,28 @@ def post_assignments(spark: SparkSession, root: str, out_dir: str | None = None)
 
 def post_purchase_entries(spark: SparkSession, root: str, as_of: str = AS_OF,
                           out_dir: str | None = None) -> DataFrame:
-    """Post purchase entries: the accepted ones become purchases dated
-    ``as_of`` and incoming movements; refused ones go to ``rejects``.
+    """Post purchase entries: the accepted ones are appended to the purchases,
+    dated ``as_of``, and as incoming movements to the inventory. Writes the next
+    state of both tables, the ``movements`` and the refused entries (``rejects``).
     Returns the movements."""
-    purchases, projects = _t(spark, root, "purchases", "projects")
+    purchases, inventory, projects = _t(spark, root, "purchases", "inventory", "projects")
     new_purchases, movements, rejects = ch.post_purchase_entries(purchases, projects, as_of)
     return _write_all(spark, "post_purchase_entries", {
-        "purchases": new_purchases, "inventory": movements, "rejects": rejects}, out_dir, "inventory")
+        "purchases": ch.append_entries(purchases, new_purchases),
+        "inventory": ch.append_entries(inventory, movements),
+        "movements": movements, "rejects": rejects}, out_dir, "movements")
 
 
 def post_stock_movements(spark: SparkSession, root: str, as_of: str = AS_OF,
                          out_dir: str | None = None) -> DataFrame:
-    """Post manual stock movements; refused ones go to ``rejects``."""
+    """Post manual stock movements: the accepted ones are appended to the
+    inventory. Writes its next state, the ``movements`` and the refused entries
+    (``rejects``). Returns the movements."""
     inventory, projects = _t(spark, root, "inventory", "projects")
     movements, rejects = ch.post_stock_movements(inventory, projects, as_of)
-    return _write_all(spark, "post_stock_movements", {"inventory": movements, "rejects": rejects},
-                      out_dir, "inventory")
+    return _write_all(spark, "post_stock_movements", {
+        "inventory": ch.append_entries(inventory, movements), "movements": movements, "rejects": rejects},
+        out_dir, "movements")
 
 
 def lookup_projects(spark: SparkSession, root: str) -> DataFrame:

@@ -2,11 +2,13 @@
 over the given tables."""
 
 import datetime as dt
+import os
 
 import pandas as pd
 from seamline import schemas
 from seamline.operators import changes
 from seamline.plans import changes as jobs
+from seamline.sources.tables import read_table
 from tests.compare import data_root
 from tests.rows import frame, money, qty
 
@@ -138,6 +140,25 @@ def test_postings(spark):
     assert [r["entry_id"] for r in rej.collect()] == [3]
 
 
+def test_postings_extend_the_ledgers(spark, scratch):
+    root = data_root("odd")
+    old = {name: read_table(spark, root, name) for name in ("purchases", "inventory")}
+    for job in (jobs.post_purchase_entries, jobs.post_stock_movements):
+        out = os.path.join(scratch, job.__name__)
+        moves = job(spark, root, out_dir=out)
+        accepted = moves.count()
+        assert accepted > 0
+        for name in ("purchases", "inventory") if job is jobs.post_purchase_entries else ("inventory",):
+            after = read_table(spark, out, name)
+            highest = max(r["id"] for r in old[name].where("id IS NOT NULL").collect())
+            new = after.where(f"id > {highest}")
+            assert after.count() == old[name].count() + accepted
+            assert sorted(r["id"] for r in new.collect()) == list(range(highest + 1, highest + 1 + accepted))
+            assert old[name].exceptAll(after).isEmpty()
+        posted = read_table(spark, out, "inventory").where(f"id > {highest}").drop("id")
+        assert posted.exceptAll(moves.select(posted.columns)).isEmpty()
+
+
 def test_generic_updates_deletes_lookups(spark):
     tailors = frame(spark, schemas.TAILORS, [dict(id=i, name=f"T{i}", status="idle", speed_clothes_per_day=2.0)
                                              for i in (1, 2, 3)])

@@ -8,11 +8,12 @@ from decimal import Decimal, InvalidOperation
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from seamline import schemas
 from seamline.plans import sources as jobs
 from seamline.sources import ingest
-from seamline.sources.roster_csv import read_roster_csv, write_roster_csv
+from seamline.sources.roster_csv import load_roster_csv, read_roster_csv, write_roster_csv
 from seamline.sources.tables import read_table
 from seamline.sources.workbooks import read_order_workbooks, workbook_bytes
 from tests.compare import data_root
@@ -45,6 +46,20 @@ def test_roster_csv_rejects_untyped_lines(spark, scratch):
     assert len(rej) == 1 and rej[0]["line"] == 3 and "distance_km" in rej[0]["reason"]
 
 
+def test_roster_columns_are_found_by_name(spark, scratch):
+    src = roster(spark, [dict(row_no=1, name="Ani", age=30), dict(row_no=2, name="Budi", age=51)])
+    path = os.path.join(scratch, "shuffled")
+    order = schemas.ROSTER.fieldNames()[::-1]
+    src.select(*order, F.lit("x").alias("extra")).write.option("header", "true").csv(path)
+    out = os.path.join(scratch, "out")
+    assert sorted(map(tuple, load_roster_csv(spark, path, out).collect())) == sorted(map(tuple, src.collect()))
+    assert spark.read.parquet(os.path.join(out, "rejects.parquet")).isEmpty()
+    short = os.path.join(scratch, "short")
+    src.drop("age").write.option("header", "true").csv(short)
+    with pytest.raises(ValueError, match="age"):
+        read_roster_csv(spark, short)
+
+
 def test_missing_roster_path_raises(spark, scratch):
     with pytest.raises(Exception):
         read_roster_csv(spark, os.path.join(scratch, "nothing-here"))[0].collect()
