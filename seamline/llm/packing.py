@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamline.llm.tokens import ship_tokenizer, tokenizer_path, word_table
+from seamline.llm.tokens import SLICE_BYTES, ship_tokenizer, tokenizer_path, word_table
 from seamline.llm.words import slices
 from seamline.llm.workers import importable
 
@@ -184,7 +184,7 @@ def pack(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str =
 
         for batch in batches:
             key_type = batch.schema.field(0).type
-            for part in slices(batch, "_text"):
+            for part in slices(batch, "_text", SLICE_BYTES):
                 found, offsets = table.encode(part.column("_text"))
                 for k, a, b in zip(part.column(0).to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
                     keys.append(k)

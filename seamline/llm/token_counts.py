@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamline.llm.tokens import ship_tokenizer, tokenizer_path, word_table
+from seamline.llm.tokens import SLICE_BYTES, ship_tokenizer, tokenizer_path, word_table
 from seamline.llm.words import slices
 from seamline.llm.workers import importable
 
@@ -75,7 +75,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, text: str = "text",
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(shipped.value)
         for batch in batches:
-            for part in slices(batch, "_text"):
+            for part in slices(batch, "_text", SLICE_BYTES):
                 texts = part.column("_text")
                 chars = pa.compute.fill_null(pa.compute.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
                 huge = chars > chunk_chars + overlap_chars

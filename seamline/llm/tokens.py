@@ -16,6 +16,11 @@ from pyspark.sql import SparkSession
 
 from seamline.llm.words import IS_SPACE, hash_spans, text_buffers
 
+# Words handed to the library at once: what it returns takes about a kilobyte for each.
+ENCODE_WORDS = 4_096
+# Text looked up at once: the arrays of its words take some twenty times as much.
+SLICE_BYTES = 2 << 20
+
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 # ASCII marks that never belong to the word before them. The apostrophe does
@@ -118,7 +123,11 @@ class WordTable:
         spans = missing[first]
         text = data.tobytes()
         words = [text[a:b].decode("utf-8", "replace") for a, b in zip(starts[spans].tolist(), ends[spans].tolist())]
-        self.add(new, [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)])
+        encoded = []
+        for at in range(0, len(words), ENCODE_WORDS):
+            part = self.tokenizer.encode_batch_fast(words[at:at + ENCODE_WORDS], add_special_tokens=False)
+            encoded += [e.ids for e in part]
+        self.add(new, encoded)
         found[missing] = self.find(hashes[missing])
         return found
 
