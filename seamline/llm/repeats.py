@@ -167,14 +167,15 @@ def repeated_starts(table: pa.Table) -> pa.Table:
 def repeated_runs(texts: DataFrame) -> DataFrame:
     """(row, begin, n): string starts begin .. begin + n - 1 of a text occur elsewhere."""
     found = materialize(all_stretches(texts), "stretches")
-    by_anchor = found.repartition("anchor")
-    kinds = by_anchor.groupBy("anchor", "whole").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "begin")).alias("one"))
-    copied = by_anchor.join(kinds.where("times > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi")
-    copied = materialize(copied.select("row", "begin", "n"), "copied-stretches")
-    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    one = F.col("one.row").bitwiseXOR(F.col("one.begin").cast("long")).bitwiseXOR(F.col("anchor"))
-    places = materialize(kinds.join(mixed, "anchor").select(one.alias("place")), "mixed-stretches")
+    # Copies are combined before the shuffle, so a common passage reaches a task as few rows.
+    kinds = found.groupBy("anchor", "whole").agg(
+        F.count(F.lit(1)).alias("times"), F.min(F.col("row").bitwiseXOR(F.col("begin").cast("long"))).alias("one"))
+    repeated = materialize(kinds.where("times > 1").select("anchor", "whole"), "repeated-stretches")
+    copied = materialize(found.join(repeated, ["anchor", "whole"], "left_semi").select("row", "begin", "n"), "copied-stretches")
+    by_anchor = kinds.select("anchor", "one").repartition("anchor")
+    mixed = by_anchor.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
+    places = materialize(by_anchor.join(mixed, "anchor").select(F.col("one").bitwiseXOR(F.col("anchor")).alias("place")),
+                         "mixed-stretches")
     bins = F.lit(max(1, places.count() // BIN_ROWS))
     sorted_out = (marked_texts(texts, marks(places)).withColumn("bin", F.pmod(F.xxhash64("anchor"), bins)).groupBy("bin")
                   .applyInArrow(repeated_starts, "row long, begin int, n int"))
