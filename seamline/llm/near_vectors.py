@@ -1,18 +1,21 @@
 """Near-duplicate vectors by NN-descent.
 
-A neighbour graph starts from a few random-hyperplane trees: vectors of a leaf are
-compared and keep their nearest. It is then refined in rounds: the neighbours of a vector,
-in both directions, are compared with each other, and every vector keeps the nearest it
-has met, until few lists change. Edges at the wanted similarity are the links.
-
-A list full of links is saturated: there may be more. So the lists of all vectors that
-links connect are enlarged to their whole group, dealt to blocks that are compared pair by
-pair; only counts leave a block. At last the links of some vectors are searched among all
+Rows with the same vector count as one vector. A neighbour graph starts from a few
+random-hyperplane trees: vectors of a leaf are compared and keep their nearest. It is then
+refined in rounds: the neighbours of a vector, in both directions, are compared with each
+other, and every vector keeps the nearest it has met, until few lists change. Edges at the
+wanted similarity are the links, and vectors that links connect form a group.
+
+A list full of links is saturated: there may be more. While there are such lists, all are
+made anew from vectors outside the own group, so that they reach past it however large it
+is, and groups that turn out to be linked are joined. Links within a group are then counted
+by comparing all its pairs in blocks; only counts leave a block. At last the links of some vectors are searched among all
 rows, and while too many are missed, new trees are added and the graph is refined again."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +47,7 @@ def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     rows, x = np.array(rows), np.array(vectors, float)
     with np.errstate(all="ignore"):
         top = np.abs(x).max(1, keepdims=True)
-        x = x / top
+        x = x / top + 0.0  # no negative zeros, so that equal vectors have equal bytes
         x /= np.sqrt((x * x).sum(1, keepdims=True))
     good = np.isfinite(x).all(1) & np.isfinite(top[:, 0])
     return rows[good], x[good]
@@ -71,6 +74,12 @@ def prepared(rows: DataFrame, vector: str, label: str) -> DataFrame:
     return importable(source).mapInArrow(run, "node long, label long, vector binary")
 
 
+def distinct_vectors(vectors: DataFrame) -> DataFrame:
+    """(label, vector, node, copies): the rows of a label with the same vector as one, under
+    their smallest node."""
+    return vectors.groupBy("label", "vector").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("copies"))
+
+
 def nearest(a: np.ndarray, b: np.ndarray, sim: np.ndarray, k: int) -> pa.Table:
     """The ``k`` most similar ``b`` of each ``a``."""
     order = np.lexsort((b, -sim, a))
@@ -91,7 +100,7 @@ def best_lists(edges: DataFrame, k: int) -> DataFrame:
 
 
 def tree_edges(vectors: DataFrame, largest_label: int, seed: int, k: int) -> DataFrame:
-    """Each vector's nearest within its leaf of every tree. A leaf that stays large, since
+    """Each vector's nearest of other groups within its leaf of every tree. A leaf that stays large, since
     its vectors are all alike, is dealt to parts, differently in every tree."""
     depth = max(0, int(np.ceil(np.log2(max(1, largest_label / LEAF)))))
 
@@ -106,51 +115,57 @@ def tree_edges(vectors: DataFrame, largest_label: int, seed: int, k: int) -> Dat
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(sides[:, tree].astype(np.int64) * TREES + tree)], [*batch.schema.names, "leaf"])
 
-    in_leaf = importable(vectors).mapInArrow(leaves, "node long, label long, vector binary, leaf long")
+    in_leaf = importable(vectors.select("node", "label", "vector", "component")).mapInArrow(
+        leaves, "node long, label long, vector binary, component long, leaf long")
     sizes = (in_leaf.groupBy("label", "leaf").agg(F.ceil(F.count(F.lit(1)) / (4 * LEAF)).alias("parts")))
     dealt = in_leaf.join(sizes, ["label", "leaf"]).withColumn("part", F.pmod(F.xxhash64("node", "leaf"), F.col("parts")))
 
     def compare(table: pa.Table) -> pa.Table:
         node, x = table.column("node").to_numpy(), vectors_of(table.column("vector").combine_chunks())
-        sim = x @ x.T
-        np.fill_diagonal(sim, -2)
+        group = table.column("component").to_numpy()
+        sim = np.where(group[:, None] == group[None, :], -2, x @ x.T)
         most = min(k, len(node) - 1)
         top = np.argpartition(-sim, most - 1, axis=1)[:, :most] if most else np.zeros((len(node), 0), int)
-        return pa.table({"a": np.repeat(node, most), "b": node[top].ravel(),
-                         "sim": np.take_along_axis(sim, top, 1).ravel()})
+        sims = np.take_along_axis(sim, top, 1).ravel()
+        other = sims > -2
+        return pa.table({"a": np.repeat(node, most)[other], "b": node[top].ravel()[other], "sim": sims[other]})
 
-    return dealt.select("label", "leaf", "part", "node", "vector").groupBy("label", "leaf", "part").applyInArrow(compare, EDGE)
+    return dealt.select("label", "leaf", "part", "node", "vector", "component").groupBy("label", "leaf", "part").applyInArrow(compare, EDGE)
 
 
 def neighbours_of_neighbours(graph: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """Edges found by comparing the neighbours of every vector with each other. Of the
-    vectors that name it as a neighbour, a vector brings its ``k`` nearest."""
+    """Edges between groups found by comparing the neighbours of every vector with each other.
+    Of the vectors that name it as a neighbour, a vector brings its ``k`` nearest."""
     back = best_lists(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "sim"), k)
     around = graph.unionByName(back).select("a", "b").distinct()
-    groups = (around.join(vectors.select(F.col("node").alias("b"), "vector"), "b").groupBy("a")
-              .agg(F.collect_list("b").alias("nodes"), F.array_join(F.collect_list(F.hex("vector")), "").alias("vectors")))
+    groups = (around.join(vectors.select(F.col("node").alias("b"), "component", "vector"), "b").groupBy("a")
+              .agg(F.collect_list(F.struct("b", "component", F.hex("vector").alias("vector"))).alias("near"))
+              .select(F.col("near.b").alias("nodes"), F.col("near.component").alias("groups"),
+                      F.array_join("near.vector", "").alias("vectors")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b, sims = [], [], []
-            for nodes, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for nodes, group, text in zip(*(c.to_pylist() for c in batch.columns)):
                 x = np.frombuffer(bytes.fromhex(text), np.float64).reshape(len(nodes), -1)
-                i, j = np.nonzero(~np.eye(len(nodes), dtype=bool))
-                nodes = np.array(nodes)
+                nodes, group = np.array(nodes), np.array(group)
+                i, j = np.nonzero(group[:, None] != group[None, :])
                 a.append(nodes[i])
                 b.append(nodes[j])
                 sims.append((x @ x.T)[i, j])
             if a:
                 yield from nearest(np.concatenate(a), np.concatenate(b), np.concatenate(sims), k).to_batches()
 
-    return importable(groups.select("nodes", "vectors")).mapInArrow(compare, EDGE)
+    return importable(groups).mapInArrow(compare, EDGE)
 
 
-def descend(start: DataFrame, vectors: DataFrame, k: int, rounds: int = ROUNDS) -> DataFrame:
-    """Refine a neighbour graph until under one edge in a thousand is new."""
+def descend(start: DataFrame, vectors: DataFrame, k: int, known: DataFrame | None = None, rounds: int = ROUNDS) -> DataFrame:
+    """Refine a neighbour graph until under one edge in a thousand is new. The edges of
+    ``known`` lead to more neighbours, but are not part of the graph."""
     graph = materialize(best_lists(start, k), "neighbours")
     for _ in range(rounds):
-        better = materialize(best_lists(graph.unionByName(neighbours_of_neighbours(graph, vectors, k)), k), "neighbours")
+        paths = graph if known is None else graph.unionByName(known)
+        better = materialize(best_lists(graph.unionByName(neighbours_of_neighbours(paths, vectors, k)), k), "neighbours")
         new = better.join(graph, ["a", "b"], "left_anti").count()
         graph = better
         if new * 1000 <= graph.count():
@@ -158,8 +173,31 @@ def descend(start: DataFrame, vectors: DataFrame, k: int, rounds: int = ROUNDS)
     return graph
 
 
+def linked_groups(vectors: DataFrame, groups: DataFrame | None, graph: DataFrame | None, largest_label: int,
+                  seeds: Iterator[int], least: float, k: int) -> tuple[DataFrame, DataFrame]:
+    """``groups`` (node, component) joined by all links found between them, and the last
+    neighbour graph. Ends when no vector's list of other groups' vectors is full of links."""
+    while True:
+        if groups is None:
+            placed = vectors.withColumn("component", F.col("node"))
+        else:
+            placed = materialize(vectors.join(groups, "node", "left")
+                                 .withColumn("component", F.coalesce("component", "node")), "grouped-vectors")
+        graph = descend(tree_edges(placed, largest_label, next(seeds), k), placed, k, graph)
+        links = graph.where(F.col("sim") >= least - 1e-9).select("a", "b")
+        if groups is not None:
+            if links.isEmpty():
+                return groups, graph
+            links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        groups = materialize(components(links), "linked-vectors")
+        lists = graph.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.min("sim").alias("low"))
+        if lists.where((F.col("n") >= k) & (F.col("low") >= least - 1e-9)).isEmpty():
+            return groups, graph
+
+
 def link_counts(groups: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
-    """(node, n_links) within groups (node, component), compared block by block."""
+    """(node, n_links) within groups (node, component), compared block by block: the rows that
+    hold the other vectors linked to a vector."""
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     dealt = (groups.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -172,9 +210,9 @@ def link_counts(groups: DataFrame, vectors: DataFrame, least: float) -> DataFram
         if key[1].as_py() != key[2].as_py():  # pairs within a block are another unit's
             own = table.column("own").to_numpy()
             near &= own[:, None] != own[None, :]
-        return pa.table({"node": node, "n": near.sum(1)})
+        return pa.table({"node": node, "n": near @ table.column("copies").to_numpy()})
 
-    return (importable(dealt.join(vectors.select("node", "vector"), "node")).groupBy("component", "i", "j")
+    return (importable(dealt.join(vectors.select("node", "vector", "copies"), "node")).groupBy("component", "i", "j")
             .applyInArrow(compare, "node long, n long").groupBy("node").agg(F.sum("n").alias("n_links")))
 
 
@@ -196,10 +234,10 @@ def audit(vectors: DataFrame, counts: DataFrame, least: float) -> float:
                 near = vectors_of(batch.column(2)) @ x.T >= least
                 near &= batch.column(1).to_numpy()[:, None] == label[None, :]
                 near &= batch.column(0).to_numpy()[:, None] != node[None, :]
-                total += int(near.sum())
+                total += int(batch.column(3).to_numpy() @ near.sum(1))
         yield pa.RecordBatch.from_arrays([pa.array([total], pa.int64())], ["n"])
 
-    true = importable(vectors).mapInArrow(run, "n long").agg(F.sum("n")).first()[0] or 0
+    true = importable(vectors.select("node", "label", "vector", "copies")).mapInArrow(run, "n long").agg(F.sum("n")).first()[0] or 0
     return sum(sample.column("n_links").to_pylist()) / true if true else 1.0
 
 
@@ -215,20 +253,23 @@ def near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
     spark = rows.sparkSession
     named = materialize(rows.select(F.col(key).alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
                         .withColumn("node", F.monotonically_increasing_id()), "vectors")
-    vectors = materialize(prepared(named, "vector", "label"), "unit-vectors")
+    usable = materialize(prepared(named, "vector", "label"), "unit-vectors")
+    vectors = materialize(distinct_vectors(usable), "distinct-vectors")
     largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0]
     if not largest:
         found = spark.createDataFrame([], "node long, component long, n_links long")
     else:
-        graph = None
-        for turn in range(passes):
-            edges = tree_edges(vectors, largest, turn, k)
-            graph = descend(edges if graph is None else graph.unionByName(edges), vectors, k)
-            groups = materialize(components(graph.where(F.col("sim") >= least - 1e-9).select("a", "b")), "linked-vectors")
+        groups, graph, seeds = None, None, count()
+        for _ in range(passes):
+            groups, graph = linked_groups(vectors, groups, graph, largest, seeds, least, k)
             counts = materialize(link_counts(groups, vectors, least), "link-counts")
             if audit(vectors, counts, least) >= recall:
                 break
-        found = groups.join(counts.where("n_links > 0"), "node")
+        linked = groups.join(counts.where("n_links > 0"), "node")
+        each = vectors.join(linked, "node", "left").select(
+            "label", "vector", F.coalesce("component", "node").alias("component"),
+            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        found = materialize(usable.join(each, ["label", "vector"]).select("node", "component", "n_links"), "row-links")
     joined = named.select("id", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = joined.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "node")).alias("first"))
     return joined.join(first, "component").select(

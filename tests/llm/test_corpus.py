@@ -150,6 +150,24 @@ def test_near_vectors(spark):
     assert {r.vec_id: r.n_links for r in got} == {**{i: int(near[i].sum()) - 1 for i in range(60)}, 60: 0, 61: 0, 62: 0, 63: 0}
 
 
+def at_cosine(x, cosine, rng):
+    """A vector at ``cosine`` from the unit vector ``x``."""
+    y = rng.standard_normal(len(x))
+    y -= (y @ x) * x
+    return cosine * x + np.sqrt(1 - cosine**2) * y / np.linalg.norm(y)
+
+
+def test_links_between_groups_larger_than_the_lists(spark):
+    rng = np.random.default_rng(2)
+    x = np.eye(32)[0]
+    y = at_cosine(x, 0.95, rng)
+    exact = [x] * 20 + [y] * 20
+    close = [at_cosine(v, 0.9999, rng) for v in exact]
+    rows = [(i, v.tolist(), i // 40) for i, v in enumerate(exact + close)]
+    got = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in got} == {(i, 39, i // 40 * 40, i % 40 == 0) for i in range(80)}
+
+
 def test_empty_tables(nothing):
     assert ngram_join.similar_documents(nothing).count() == 0
     assert repeats.without_repeats(nothing).count() == 0
