@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import count
+from math import acos, ceil, log, log1p, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from seamline.operators.common import materialize
 NEIGHBOURS = 8
 TREES = 8
 LEAF = 128
+APART = 0.001
 BLOCK = 256
 ROUNDS = 4
 AUDITED = 256
@@ -99,23 +101,33 @@ def best_lists(edges: DataFrame, k: int) -> DataFrame:
     return unique.withColumn("place", place).where(F.col("place") <= k).drop("place")
 
 
-def tree_edges(vectors: DataFrame, largest_label: int, seed: int, k: int) -> DataFrame:
+def forest(rows: int, least: float) -> tuple[int, int]:
+    """Depth and number of the trees for a label of so many ``rows``. Leaves hold about ``LEAF``
+    of them. There are ``TREES`` trees, or as many more as it takes for two vectors at cosine
+    ``least`` to be apart in all of them with a chance of ``APART`` at most."""
+    depth = max(0, ceil(log2(rows / LEAF)))
+    if not depth:
+        return 0, 1
+    together = (1 - acos(max(-1.0, min(1.0, least))) / pi) ** depth
+    return depth, TREES if together == 1 else max(TREES, ceil(log(APART) / log1p(-together)))
+
+
+def tree_edges(vectors: DataFrame, labels: DataFrame, seed: int, least: float, k: int) -> DataFrame:
     """Each vector's nearest of other groups within its leaf of every tree. A leaf that stays large, since
     its vectors are all alike, is dealt to parts, differently in every tree."""
-    depth = max(0, int(np.ceil(np.log2(max(1, largest_label / LEAF)))))
-
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            x = vectors_of(batch.column(2))
-            planes = np.random.default_rng(seed).standard_normal((x.shape[1], TREES * depth))
-            sides = (x @ planes > 0).reshape(len(x), TREES, depth) @ (1 << np.arange(depth))
-            for tree in range(TREES):
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(sides[:, tree].astype(np.int64) * TREES + tree)], [*batch.schema.names, "leaf"])
-
-    in_leaf = importable(vectors.select("node", "label", "vector", "component")).mapInArrow(
+            forests = np.array([forest(n, least) for n in batch.column(4).to_pylist()]).reshape(-1, 2)
+            for depth, trees in np.unique(forests, axis=0).tolist():
+                part = batch.filter(pa.array((forests == (depth, trees)).all(1)))
+                x = vectors_of(part.column(2))
+                planes = np.random.default_rng((seed, depth)).standard_normal((trees, x.shape[1], depth))
+                for tree in range(trees):
+                    side = (x @ planes[tree] > 0) @ (1 << np.arange(depth))
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.columns[:4], pa.array(side.astype(np.int64) * trees + tree)], [*part.schema.names[:4], "leaf"])
+
+    in_leaf = importable(vectors.join(labels, "label").select("node", "label", "vector", "component", "rows")).mapInArrow(
         leaves, "node long, label long, vector binary, component long, leaf long")
     sizes = (in_leaf.groupBy("label", "leaf").agg(F.ceil(F.count(F.lit(1)) / (4 * LEAF)).alias("parts")))
     dealt = in_leaf.join(sizes, ["label", "leaf"]).withColumn("part", F.pmod(F.xxhash64("node", "leaf"), F.col("parts")))
@@ -173,7 +185,7 @@ def descend(start: DataFrame, vectors: DataFrame, k: int, known: DataFrame | Non
     return graph
 
 
-def linked_groups(vectors: DataFrame, groups: DataFrame | None, graph: DataFrame | None, largest_label: int,
+def linked_groups(vectors: DataFrame, groups: DataFrame | None, graph: DataFrame | None, labels: DataFrame,
                   seeds: Iterator[int], least: float, k: int) -> tuple[DataFrame, DataFrame]:
     """``groups`` (node, component) joined by all links found between them, and the last
     neighbour graph. Ends when no vector's list of other groups' vectors is full of links."""
@@ -183,7 +195,7 @@ def linked_groups(vectors: DataFrame, groups: DataFrame | None, graph: DataFrame
         else:
             placed = materialize(vectors.join(groups, "node", "left")
                                  .withColumn("component", F.coalesce("component", "node")), "grouped-vectors")
-        graph = descend(tree_edges(placed, largest_label, next(seeds), k), placed, k, graph)
+        graph = descend(tree_edges(placed, labels, next(seeds), least, k), placed, k, graph)
         links = graph.where(F.col("sim") >= least - 1e-9).select("a", "b")
         if groups is not None:
             if links.isEmpty():
@@ -255,13 +267,13 @@ def near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
                         .withColumn("node", F.monotonically_increasing_id()), "vectors")
     usable = materialize(prepared(named, "vector", "label"), "unit-vectors")
     vectors = materialize(distinct_vectors(usable), "distinct-vectors")
-    largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0]
-    if not largest:
+    labels = materialize(vectors.groupBy("label").agg(F.count(F.lit(1)).alias("rows")), "label-sizes")
+    if labels.isEmpty():
         found = spark.createDataFrame([], "node long, component long, n_links long")
     else:
         groups, graph, seeds = None, None, count()
         for _ in range(passes):
-            groups, graph = linked_groups(vectors, groups, graph, largest, seeds, least, k)
+            groups, graph = linked_groups(vectors, groups, graph, labels, seeds, least, k)
             counts = materialize(link_counts(groups, vectors, least), "link-counts")
             if audit(vectors, counts, least) >= recall:
                 break

@@ -168,6 +168,26 @@ def test_links_between_groups_larger_than_the_lists(spark):
     assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in got} == {(i, 39, i // 40 * 40, i % 40 == 0) for i in range(80)}
 
 
+def test_vectors_meet_in_a_tree_whatever_the_size_of_their_label():
+    assert near_vectors.forest(100, 0.93) == (0, 1)
+    for rows in (200, 2_000, 1_000_000, 10_000_000):
+        depth, trees = near_vectors.forest(rows, 0.93)
+        assert rows / 2**depth <= near_vectors.LEAF
+        together = (1 - np.arccos(0.93) / np.pi) ** depth
+        assert 1 - (1 - together) ** trees >= 0.999
+
+
+def test_small_label_beside_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "LEAF", 2)  # deep trees for few rows
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.standard_normal((300, 16)), np.eye(16)[:2]])
+    data = spark.createDataFrame([(i, 1 if i < 300 else 2, v.tobytes(), i) for i, v in enumerate(x)],
+                                 "node long, label long, vector binary, component long")
+    sizes = spark.createDataFrame([(1, 300), (2, 2)], "label long, rows long")
+    edges = near_vectors.tree_edges(data, sizes, 0, 0.93, 8).where("a >= 300").collect()
+    assert {(r.a, r.b) for r in edges} == {(300, 301), (301, 300)}
+
+
 def test_empty_tables(nothing):
     assert ngram_join.similar_documents(nothing).count() == 0
     assert repeats.without_repeats(nothing).count() == 0
