@@ -10,7 +10,7 @@ A list full of links is saturated: there may be more. While there are such lists
 made anew from vectors outside the own group, so that they reach past it however large it
 is, and groups that turn out to be linked are joined. Links within a group are then counted
 by comparing all its pairs in blocks; only counts leave a block. At last the links of some vectors are searched among all
-rows, and while too many are missed, new trees are added and the graph is refined again."""
+rows, and while too many are missed, new trees are added and the search goes on with longer lists."""
 
 from __future__ import annotations
 
@@ -34,6 +34,7 @@ APART = 0.001
 BLOCK = 256
 ROUNDS = 4
 AUDITED = 256
+SMALL = 8
 EDGE = "a long, b long, sim double"
 
 
@@ -228,40 +229,54 @@ def link_counts(groups: DataFrame, vectors: DataFrame, least: float) -> DataFram
             .applyInArrow(compare, "node long, n long").groupBy("node").agg(F.sum("n").alias("n_links")))
 
 
-def audit(vectors: DataFrame, counts: DataFrame, least: float) -> float:
-    """Share of the true links of some vectors that were found: up to ``AUDITED`` of those with
-    links are compared with all rows, and as many of the others."""
-    marked = vectors.join(counts, "node", "left").withColumn("n_links", F.coalesce("n_links", F.lit(0)))
-    by_hash = [F.xxhash64("node"), F.col("node")]
-    sample = pa.concat_tables(marked.where(c).orderBy(*by_hash).limit(AUDITED).toArrow() for c in ("n_links > 0", "n_links = 0"))
-    if not sample.num_rows:
+def audit(vectors: DataFrame, groups: DataFrame, counts: DataFrame, least: float) -> float:
+    """Share of its true links that was found, averaged over vectors with links. Up to ``AUDITED``
+    vectors each of large groups, of groups of up to ``SMALL`` vectors, and without a group are
+    compared with all rows. Large groups have a share of their own; the lower one is returned.
+    Missed pairs have no group, so the last two kinds are one, each weighted by its size."""
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    kind = F.when(F.col("size") > SMALL, 0).when(F.col("size") > 1, 1).otherwise(2)
+    marked = (vectors.join(groups.join(sizes, "component").join(counts, "node"), "node", "left")
+              .select("node", "label", "vector", F.coalesce("n_links", F.lit(0)).alias("n_links"), kind.alias("kind")))
+    totals = {r.kind: r["count"] for r in marked.groupBy("kind").count().collect()}
+    if not totals:
         return 1.0
+    sample = pa.concat_tables(marked.where(F.col("kind") == k).orderBy(F.xxhash64("node"), "node").limit(AUDITED).toArrow()
+                              for k in totals)
     x, label, node = (vectors_of(sample.column("vector").combine_chunks()), sample.column("label").to_numpy(),
                       sample.column("node").to_numpy())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
+        total = np.zeros(len(node), np.int64)
         for batch in batches:
             if batch.num_rows:
                 near = vectors_of(batch.column(2)) @ x.T >= least
                 near &= batch.column(1).to_numpy()[:, None] == label[None, :]
                 near &= batch.column(0).to_numpy()[:, None] != node[None, :]
-                total += int(batch.column(3).to_numpy() @ near.sum(1))
-        yield pa.RecordBatch.from_arrays([pa.array([total], pa.int64())], ["n"])
+                total += batch.column(3).to_numpy() @ near
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["place", "n"])
 
-    true = importable(vectors.select("node", "label", "vector", "copies")).mapInArrow(run, "n long").agg(F.sum("n")).first()[0] or 0
-    return sum(sample.column("n_links").to_pylist()) / true if true else 1.0
+    true = np.zeros(len(node))
+    for r in (importable(vectors.select("node", "label", "vector", "copies")).mapInArrow(run, "place long, n long")
+              .groupBy("place").agg(F.sum("n").alias("n")).collect()):
+        true[r.place] = r.n
+    kinds, found = sample.column("kind").to_numpy(), sample.column("n_links").to_numpy()
+    weight = np.array([totals[k] / (kinds == k).sum() for k in kinds.tolist()]) * (true > 0)
+    share = np.minimum(1, found / np.maximum(true, 1))
+    return min((float(np.average(share[part], weights=weight[part])) for part in (kinds == 0, kinds > 0)
+                if weight[part].any()), default=1.0)
 
 
 def near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",
-                 least: float = 0.93, k: int = NEIGHBOURS, recall: float = 0.98, passes: int = 3) -> DataFrame:
+                 least: float = 0.93, k: int = NEIGHBOURS, recall: float = 0.98, passes: int = 6) -> DataFrame:
     """One row per row of ``rows``: ``key``, ``n_links`` (other rows of the same label with
     cosine of ``least`` or more), ``component_id`` (smallest key reachable over links) and ``kept``
     (the row with that key; one row where several share it).
 
     Null labels and vectors that are null, empty, zero or hold null or non-finite numbers have no
-    links. Similarities are computed in double precision. Trees are added, up to ``passes`` times,
-    until the audit finds ``recall`` of the links. Other columns are ignored."""
+    links. Similarities are computed in double precision. Trees are added and lists doubled until the
+    audit finds ``recall`` of the links; if ``passes`` passes don't suffice, an error is raised. Other columns are ignored."""
     spark = rows.sparkSession
     named = materialize(rows.select(F.col(key).alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
                         .withColumn("node", F.monotonically_increasing_id()), "vectors")
@@ -272,11 +287,14 @@ def near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
         found = spark.createDataFrame([], "node long, component long, n_links long")
     else:
         groups, graph, seeds = None, None, count()
-        for _ in range(passes):
-            groups, graph = linked_groups(vectors, groups, graph, labels, seeds, least, k)
+        for turn in range(passes):
+            groups, graph = linked_groups(vectors, groups, graph, labels, seeds, least, k << turn)
             counts = materialize(link_counts(groups, vectors, least), "link-counts")
-            if audit(vectors, counts, least) >= recall:
+            share = audit(vectors, groups, counts, least)
+            if share >= recall:
                 break
+        else:
+            raise RuntimeError(f"After {passes} passes only {share:.1%} of the links are found, not {recall:.1%}")
         linked = groups.join(counts.where("n_links > 0"), "node")
         each = vectors.join(linked, "node", "left").select(
             "label", "vector", F.coalesce("component", "node").alias("component"),

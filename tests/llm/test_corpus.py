@@ -188,6 +188,18 @@ def test_small_label_beside_a_large_one(spark, monkeypatch):
     assert {(r.a, r.b) for r in edges} == {(300, 301), (301, 300)}
 
 
+def test_missed_pairs_are_noticed_beside_a_large_group(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    near = [at_cosine(np.eye(64)[0], 0.999, rng) for _ in range(300)]
+    pairs = [v for x in np.eye(64)[1:21] for v in (x, at_cosine(x, 0.95, rng))]
+    data = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(near + pairs)],
+                                 "vec_id long, embedding array<double>, label int")
+    search = near_vectors.tree_edges
+    monkeypatch.setattr(near_vectors, "tree_edges", lambda *given: search(*given).where("sim > 0.99"))  # no pair is found
+    with pytest.raises(RuntimeError, match="of the links"):
+        near_vectors.near_vectors(data, passes=1)
+
+
 def test_empty_tables(nothing):
     assert ngram_join.similar_documents(nothing).count() == 0
     assert repeats.without_repeats(nothing).count() == 0
