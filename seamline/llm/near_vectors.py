@@ -20,6 +20,7 @@ from math import acos, ceil, log, log1p, log2, pi
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,19 +62,28 @@ def vectors_of(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
 
 
+def by_dimension(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that all vectors (third column) of one have the same dimension."""
+    for batch in batches:
+        column = batch.column(2)
+        sizes = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
+        for size in pc.unique(sizes):
+            yield batch.filter(pc.equal(sizes, size))
+
+
 def prepared(rows: DataFrame, vector: str, label: str) -> DataFrame:
-    """(node, label, vector) of the rows that can have links: those whose vectors have the
-    table's most frequent dimension."""
+    """(node, label, vector) of the rows that can have links. Labels are told apart by the
+    dimension of their vectors too, as only vectors of the same dimension can be compared."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_dimension(batches):
             kept, x = unit_vectors(batch.column(2))
             at = pa.array(kept, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(at), batch.column(1).take(at), pa.array([v.tobytes() for v in x], pa.binary())],
                 ["node", "label", "vector"])
 
-    width = rows.where(F.size(vector) > 0).groupBy(F.size(vector).alias("n")).count().agg(F.max_by("n", F.struct("count", "n"))).first()[0]
-    source = rows.where(F.col(label).isNotNull() & (F.size(vector) == (width or 0))).select("node", F.xxhash64(label).alias("label"), vector)
+    source = rows.where(F.col(label).isNotNull() & (F.size(vector) > 0)).select(
+        "node", F.xxhash64(label, F.size(vector)).alias("label"), vector)
     return importable(source).mapInArrow(run, "node long, label long, vector binary")
 
 
@@ -117,7 +127,7 @@ def tree_edges(vectors: DataFrame, labels: DataFrame, seed: int, least: float, k
     """Each vector's nearest of other groups within its leaf of every tree. A leaf that stays large, since
     its vectors are all alike, is dealt to parts, differently in every tree."""
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_dimension(batches):
             forests = np.array([forest(n, least) for n in batch.column(4).to_pylist()]).reshape(-1, 2)
             for depth, trees in np.unique(forests, axis=0).tolist():
                 part = batch.filter(pa.array((forests == (depth, trees)).all(1)))
@@ -243,17 +253,21 @@ def audit(vectors: DataFrame, groups: DataFrame, counts: DataFrame, least: float
         return 1.0
     sample = pa.concat_tables(marked.where(F.col("kind") == k).orderBy(F.xxhash64("node"), "node").limit(AUDITED).toArrow()
                               for k in totals)
-    x, label, node = (vectors_of(sample.column("vector").combine_chunks()), sample.column("label").to_numpy(),
-                      sample.column("node").to_numpy())
+    label, node = sample.column("label").to_numpy(), sample.column("node").to_numpy()
+    sizes = pc.binary_length(sample.column("vector")).to_numpy()
+    sought = {n: (np.flatnonzero(sizes == n), vectors_of(sample.column("vector").filter(pa.array(sizes == n)).combine_chunks()))
+              for n in set(sizes.tolist())}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(node), np.int64)
-        for batch in batches:
-            if batch.num_rows:
+        for batch in by_dimension(batches):
+            size = len(batch.column(2)[0].as_py())
+            if size in sought:
+                at, x = sought[size]
                 near = vectors_of(batch.column(2)) @ x.T >= least
-                near &= batch.column(1).to_numpy()[:, None] == label[None, :]
-                near &= batch.column(0).to_numpy()[:, None] != node[None, :]
-                total += batch.column(3).to_numpy() @ near
+                near &= batch.column(1).to_numpy()[:, None] == label[None, at]
+                near &= batch.column(0).to_numpy()[:, None] != node[None, at]
+                total[at] += batch.column(3).to_numpy() @ near
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["place", "n"])
 
@@ -275,7 +289,7 @@ def near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
     (the row with that key; one row where several share it).
 
     Null labels and vectors that are null, empty, zero or hold null or non-finite numbers have no
-    links. Similarities are computed in double precision. Trees are added and lists doubled until the
+    links, nor have vectors of different dimensions with each other. Similarities are computed in double precision. Trees are added and lists doubled until the
     audit finds ``recall`` of the links; if ``passes`` passes don't suffice, an error is raised. Other columns are ignored."""
     spark = rows.sparkSession
     named = materialize(rows.select(F.col(key).alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"))

@@ -200,6 +200,13 @@ def test_missed_pairs_are_noticed_beside_a_large_group(spark, monkeypatch):
         near_vectors.near_vectors(data, passes=1)
 
 
+def test_vectors_of_two_dimensions(spark):
+    x = [[1.0, 0.0, 0.0]] * 3 + [[0.0, 1.0, 0.0, 0.0], [0.0, 1.0, 0.1, 0.0]]
+    data = spark.createDataFrame([(i, v, 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = near_vectors.near_vectors(data.coalesce(1)).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(0, 2, 0), (1, 2, 0), (2, 2, 0), (3, 1, 3), (4, 1, 3)}
+
+
 def test_empty_tables(nothing):
     assert ngram_join.similar_documents(nothing).count() == 0
     assert repeats.without_repeats(nothing).count() == 0
