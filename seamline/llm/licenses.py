@@ -4,7 +4,9 @@ Notices and texts are compared as sets of five-word shingles. A text is cut into
 windows, twice as long as the notices sought in them, so that a notice lies whole in one of them.
 Windows retrieve notices by MinHash: of a window and a notice in it at least a sixth of the
 joint shingles is shared, so one of 40 one-row bands agrees with a chance over 99.9%.
-Retrieved notices are then verified by the exact share of their shingles in the window.
+Retrieved notices are then verified by the exact share of their shingles in the window. Some
+notices differ in a word only, as those of GPL and LGPL: of these, a window keeps the one whose
+own wording it holds.
 
 Only windows that hold a shingle of some notice are hashed; no other can match. All of it is
 built-in functions, and only windows with such a shingle leave the scan, so a hot source or a
@@ -28,10 +30,27 @@ NOTICES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation"),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+             "Lesser General Public License as published by the Free Software Foundation"),
+    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+             "Library General Public License as published by the Free Software Foundation"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
+    ("AGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Affero General Public License as published by the Free Software Foundation"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("EPL", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("CC0-1.0", "Licensed under CC0 1.0"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
 ]
@@ -55,6 +74,14 @@ def with_bands(df: DataFrame, grams: str) -> DataFrame:
     return df.withColumn("_b", F.explode(lowest)).select("*", "_b.band", "_b.low").drop("_b")
 
 
+def rivals(license: str, sought: list[int], notices: list) -> list[tuple[list[int], list[int]]]:
+    """For each notice of another licence that shares half of the shingles ``sought``: those only in
+    ``sought``, and those only in the other."""
+    own = set(sought)
+    return [(sorted(own - set(r.sought)), sorted(set(r.sought) - own)) for r in notices
+            if r.license != license and 2 * len(own & set(r.sought)) >= len(own)]
+
+
 def license_matches(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, key: str = "doc_id", text: str = "text",
                     least: float = 0.75) -> DataFrame:
     """One row per document and licence found in it: ``key``, ``license``, ``containment`` (the best
@@ -71,7 +98,9 @@ def license_matches(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, k
     rows = known.collect()  # as many as there are notices
     sought = sorted({g for r in rows for g in r.sought})
     widths = sorted({r.width for r in rows})
-    bands = with_bands(known, "sought").drop("notice")
+    known = spark.createDataFrame([(r.license, r.sought, r.width, rivals(r.license, r.sought, rows)) for r in rows],
+                                  "license string, sought array<long>, width int, rivals array<struct<own: array<long>, other: array<long>>>")
+    bands = with_bands(known, "sought")
 
     found = (with_shingles(docs.select(F.col(key).alias("id"), F.col(text).alias("_text")), "_text").drop("_text")
              .withColumn("hits", F.expr(f"""filter(transform(grams, (g, i) ->
@@ -86,7 +115,10 @@ def license_matches(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, k
                .withColumn("grams", F.array_distinct(F.slice("grams", F.col("begin") + 1, F.col("width")))))
     retrieved = with_bands(windows, "grams").join(F.broadcast(bands), ["width", "band", "low"])
     share = F.size(F.array_intersect("grams", "sought")) / F.size("sought")
-    return (retrieved.withColumn("containment", share).where(F.col("containment") >= least)
+    another = F.expr("""exists(transform(rivals, r -> named_struct(
+        'own', size(array_intersect(grams, r.own)) / greatest(size(r.own), 1),
+        'other', size(array_intersect(grams, r.other)) / greatest(size(r.other), 1))), r -> r.own < 0.5 AND r.own < r.other)""")
+    return (retrieved.withColumn("containment", share).where(F.col("containment") >= least).where(~another)
             .groupBy(F.col("id").alias(key), "license")
             .agg(F.max("containment").alias("containment"), F.min("begin").alias("first_word")))
 

@@ -138,6 +138,24 @@ def test_licenses(spark):
     assert {(r.doc_id, r.license) for r in licenses.license_matches(data).collect()} == {(1, "MIT"), (5, "GPL-3.0")}
 
 
+def test_notices_that_differ_in_a_word(spark):
+    terms = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General "
+             "Public License as published by the Free Software Foundation, either version 3")
+    texts = {
+        terms.format("program", ""): {"GPL"}, terms.format("program", "Affero "): {"AGPL"},
+        terms.format("program", "Lesser "): {"LGPL"}, terms.format("library", "Lesser "): {"LGPL"},
+        terms.format("library", "Library "): {"LGPL"},
+        terms.format("program", "") + ". " + terms.format("library", "Lesser "): {"GPL", "LGPL"},
+        "Licensed under CC BY 4.0": {"CC-BY-4.0"}, "Licensed under CC BY-NC 4.0": {"CC-BY-NC-4.0"},
+        "This is free and unencumbered software released into the public domain.": {"Unlicense"},
+        "The author has waived all copyright and related or neighboring rights to this work.": {"CC0-1.0"},
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0": {"EPL"},
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": {"ISC"}}
+    found = licenses.license_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [{r.license for r in found if r.doc_id == i} for i in range(len(texts))] == list(texts.values())
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(1)
     x = rng.standard_normal((60, 8))
