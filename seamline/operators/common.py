@@ -38,6 +38,40 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
             .drop("_pos_pid", "_pos_mid", "_pos_off"))
 
 
+def with_running(df: DataFrame, by: list[str], order: list[Column], position: str = "position",
+                 sums: dict[str, Column] | None = None) -> DataFrame:
+    """Add each row's 1-based ``position`` in its group ``by`` and the running
+    totals ``sums`` up to and including it, in ``order`` (which must be total).
+
+    A window by group would put a group that holds half of all rows in one
+    task. Here the rows are range-partitioned by group and order, so a large
+    group is spread over slices; every slice is totalled on its own, and what
+    a group summed up in earlier slices is added. Only the first group of a
+    slice can have begun before it, so there is at most one such opening
+    total per slice and the broadcast is bounded by the number of partitions.
+    The slices are written once under the checkpoint folder first, so totals
+    and rows come from the same slicing even if a task is recomputed. NULL is
+    a group of its own."""
+    sums = sums or {}
+    held = {f"_sum_{i}": c for i, c in enumerate(sums.values())}
+    slices = materialize(df.withColumns(held).orderBy(*by, *order).withColumn("_slice", F.spark_partition_id()),
+                         "slices")
+    totals = slices.groupBy("_slice", *by).agg(F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(c) for c in held])
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    opening = (totals.select(F.col("_slice").alias("_at"), F.struct(*by).alias("_group"),
+                             *[F.sum(c).over(earlier).alias(f"_before{c}") for c in ["_rows", *held]])
+               .where("_before_rows IS NOT NULL"))
+    so_far = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = slices.select("*", F.row_number().over(so_far).alias("_row"),
+                          *[F.sum(c).over(so_far).alias(f"_to{c}") for c in held])
+    joined = local.join(F.broadcast(opening), (F.col("_slice") == F.col("_at"))
+                        & F.struct(*by).eqNullSafe(F.col("_group")), "left")
+    return joined.select(*df.columns, (F.coalesce("_before_rows", F.lit(0)) + F.col("_row")).alias(position), *[
+        F.when(F.col(f"_before{c}").isNull(), F.col(f"_to{c}"))
+        .otherwise(F.col(f"_before{c}") + F.coalesce(f"_to{c}", F.lit(0))).alias(name)
+        for name, c in zip(sums, held)])
+
+
 def small_side(df: DataFrame, limit: int | None = None) -> bool:
     """Whether ``df`` has at most ``limit`` rows (default
     ``BROADCAST_ROW_LIMIT``), so that it may be broadcast. Counting stops

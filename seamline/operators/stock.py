@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seamline import config as C
-from seamline.operators.common import with_position
-from seamline.schemas import QUANTITY_TOTAL
+from seamline.operators.common import with_position, with_running
+from seamline.schemas import QUANTITY, QUANTITY_TOTAL
 from seamline.sources.tables import distinct_rows
 
 
@@ -57,6 +57,19 @@ def stock_history(inventory: DataFrame) -> DataFrame:
         "position", "id", "fabric_type", "amount", "direction", "reason", "created_at")
 
 
+def stock_card(inventory: DataFrame) -> DataFrame:
+    """Every movement once, with its signed amount (0 if NULL), its position
+    among its fabric's movements by time (NULL first, then id) and the
+    fabric's balance after it. One fabric may hold most of the ledger, so the
+    running balance is taken slice by slice (``with_running``)."""
+    moves = inventory.select("id", "fabric_type", "created_at",
+                             F.coalesce(signed_amount(), F.lit(0)).cast(QUANTITY).alias("change")).distinct()
+    card = with_running(moves, ["fabric_type"], [F.col("created_at").asc_nulls_first(), F.col("id")],
+                        sums={"balance": F.col("change")})
+    return card.select("id", "fabric_type", "position", "created_at", "change",
+                       F.col("balance").cast(QUANTITY_TOTAL).alias("balance"))
+
+
 def fabric_usage_by_project(inventory: DataFrame, projects: DataFrame) -> DataFrame:
     """Per project named in the ledger: fabric in and out, net, movements and
     distinct fabrics."""

@@ -33,6 +33,11 @@ def stock_history(spark: SparkSession, root: str) -> DataFrame:
     return st.stock_history(read_table(spark, root, "inventory"))
 
 
+def stock_card(spark: SparkSession, root: str) -> DataFrame:
+    """Every fabric's movements in time order with the balance after each."""
+    return st.stock_card(read_table(spark, root, "inventory"))
+
+
 def fabric_usage_by_project(spark: SparkSession, root: str) -> DataFrame:
     """Fabric received and used, movements and distinct fabrics per project in the ledger."""
     return st.fabric_usage_by_project(read_table(spark, root, "inventory"), read_table(spark, root, "projects"))
@@ -67,6 +72,14 @@ SELECT row_number() OVER (ORDER BY created_at DESC NULLS LAST, id DESC)::BIGINT
 FROM """ + INVENTORY_ONCE_SQL + """ i
 """
 
+STOCK_CARD_SQL = """
+SELECT id, fabric_type, row_number() OVER w AS position, created_at, change,
+       (sum(change) OVER w)::DECIMAL(38,3) AS balance
+FROM (SELECT *, coalesce(CASE WHEN direction = 'IN' THEN amount ELSE -amount END, 0)::DECIMAL(18,3) AS change
+      FROM """ + INVENTORY_ONCE_SQL + """ i) m
+WINDOW w AS (PARTITION BY fabric_type ORDER BY created_at NULLS FIRST, id ROWS UNBOUNDED PRECEDING)
+"""
+
 FABRIC_USAGE_BY_PROJECT_SQL = """
 SELECT a.project_id, p.project_name, a.in_amount, a.out_amount,
        (a.in_amount - a.out_amount)::DECIMAL(38,3) AS net, a.movements, a.fabrics
