@@ -143,6 +143,16 @@ def request_keys(requests: DataFrame, as_of: dt.date | str) -> DataFrame:
         "lower(coalesce(category, '')) AS cat_lower")
 
 
+def request_terms(requests: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """``request_keys`` with what else the score takes from the request: its size band, whether
+    speed matters most, and the speed that makes a tailor capable."""
+    return request_keys(requests, as_of).selectExpr(
+        "*", f"CASE WHEN pcs < {C.SMALL_ORDER_BELOW} THEN 0 WHEN pcs > {C.LARGE_ORDER_ABOVE} THEN 2 ELSE 1 END"
+             " AS band",
+        f"target > {C.HIGH_SPEED_TARGET}D AS fast",
+        f"target * CAST({C.CAPABLE_ALLOWANCE} AS DOUBLE) AS thr")
+
+
 # A request's ranking depends on the request only through these columns: the
 # category key, its own lower-cased category text (specialty match), the size
 # band (location score), the mode (weights) and the lowest candidate speed
@@ -156,7 +166,12 @@ _CLASS_SQL = ", ".join(CLASS_COLS)
 
 def _score_sql() -> tuple[str, str]:
     capable = "(has_lps AND speed >= CAST(lps AS DOUBLE))"
-    score = (
+    return capable, score_sql(capable)
+
+
+def score_sql(capable: str) -> str:
+    """Score of a candidate for a request, given the condition that makes it capable."""
+    return (
         f"s_speed * (CASE WHEN fast THEN {C.SPEED_WEIGHT_FAST} ELSE {C.SPEED_WEIGHT_QUALITY} END)"
         f" + attitude * (CASE WHEN fast THEN {C.ATTITUDE_WEIGHT_FAST} ELSE {C.ATTITUDE_WEIGHT_QUALITY} END)"
         " + (CASE WHEN band = 0 THEN 1D - s_dist WHEN band = 2 THEN s_dist * 0.5D + 0.5D ELSE 0.5D END)"
@@ -168,7 +183,6 @@ def _score_sql() -> tuple[str, str]:
         f" ELSE 0.3D END) * {C.SPECIALTY_WEIGHT}"
         f" - CASE WHEN status = '{STATUS_WORKING}' THEN {C.WORKING_PENALTY} ELSE 0 END"
         f" - CASE WHEN {capable} THEN 0 ELSE {C.NOT_CAPABLE_PENALTY} END")
-    return capable, score
 
 
 def request_classes(requests: DataFrame, cands: DataFrame, as_of: dt.date | str,
@@ -179,11 +193,7 @@ def request_classes(requests: DataFrame, cands: DataFrame, as_of: dt.date | str,
     of the request's category key, held as one sorted array per key and
     broadcast when their number is bounded (``levels_bounded``, else
     counted); past that size, by a join with the speed levels."""
-    reqs = request_keys(requests, as_of).selectExpr(
-        "*", f"CASE WHEN pcs < {C.SMALL_ORDER_BELOW} THEN 0 WHEN pcs > {C.LARGE_ORDER_ABOVE} THEN 2 ELSE 1 END"
-             " AS band",
-        f"target > {C.HIGH_SPEED_TARGET}D AS fast",
-        f"target * CAST({C.CAPABLE_ALLOWANCE} AS DOUBLE) AS thr")
+    reqs = request_terms(requests, as_of)
     levels = cands.select("key", "speed").distinct()
     if levels_bounded is None:
         levels_bounded = small_side(levels)

@@ -6,8 +6,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seamline.operators import planning, scoring
+from seamline.operators import planning, scoring, staffing
+from seamline.operators.changes import append_rows, set_status
+from seamline.operators.common import materialize, with_position
+from seamline.operators.workforce import remaining_quota
 from seamline.plans import AS_OF
 from seamline.session import new_work_dir
 from seamline.sources.tables import read_table, write_table
@@ -137,6 +141,25 @@ def allocation_plan(spark: SparkSession, root: str, as_of: str = AS_OF,
     return spark.read.parquet(write_table(plan, out, "plan"))
 
 
+def staff_open_projects(spark: SparkSession, root: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Staff all open orders in one run, by deadline, giving no tailor two of them. Writes the
+    teams (``staffing``), the next ``assignments`` and ``tailors``, and the open orders left
+    without a team (``unstaffed``). Returns the teams."""
+    projects, assignments, roster, tailors = (read_table(spark, root, t)
+                                              for t in ("projects", "assignments", "roster", "tailors"))
+    orders = materialize(staffing.open_orders(projects, remaining_quota(projects, assignments), as_of), "open-orders")
+    out = out_dir or new_work_dir(spark, "staff_open_projects")
+    team = staffing.staff_orders(orders, roster, tailors, as_of).withColumnRenamed("request_id", "project_id")
+    team = spark.read.parquet(write_table(team, out, "staffing"))
+    work = with_position(team, [F.col("project_id"), F.col("row_no")], "seq").select(
+        "seq", "project_id", "tailor_id", F.col("share").alias("amount_assigned"), F.lit("assigned").alias("status"))
+    write_table(append_rows("assignments", assignments, work, as_of), out, "assignments")
+    write_table(set_status(tailors, team, "working"), out, "tailors")
+    write_table(orders.join(team, F.col("request_id") == F.col("project_id"), "left_anti")
+                .withColumnRenamed("request_id", "project_id").drop("cap"), out, "unstaffed")
+    return team
+
+
 CATEGORY_SPEEDS_SQL = """
 SELECT row_no, category, name,
        CASE WHEN n = 0 THEN 0.0 ELSE total / n END AS speed
