@@ -72,7 +72,8 @@ class Block:
 
 
 def by_block(nodes: DataFrame, height: int):
-    return importable(nodes).groupBy("tree", F.expr(f"place div {FANOUT ** height}"))
+    """Grouped by tree and block in one value: rows that lie together by tree alone are dealt anew."""
+    return importable(nodes).groupBy(F.struct("tree", F.expr(f"place div {FANOUT ** height} AS place")))
 
 
 def tops(nodes: DataFrame, height: int) -> DataFrame:
@@ -107,7 +108,7 @@ def with_paths(nodes: DataFrame, above: DataFrame, height: int) -> DataFrame:
                          "path": pa.array(steps, pa.list_(pa.struct([("left", pa.string()), ("right", pa.string())])))})
 
     return materialize(by_block(nodes.select("tree", "place", "size", "digest"), height)
-                       .cogroup(above.groupBy("tree", "place")).applyInArrow(paths, PATHS), "tree-paths")
+                       .cogroup(above.groupBy(F.struct("tree", "place"))).applyInArrow(paths, PATHS), "tree-paths")
 
 
 def paths_above(levels: list[DataFrame], last: DataFrame, height: int) -> DataFrame:
@@ -143,7 +144,7 @@ def folded(leaves: DataFrame, above: DataFrame, height: int) -> DataFrame:
                          "folded_root": roots})
 
     key = leaves.schema["key"].dataType.simpleString()
-    return by_block(leaves, height).cogroup(above.groupBy("tree", "place")).applyInArrow(
+    return by_block(leaves, height).cogroup(above.groupBy(F.struct("tree", "place"))).applyInArrow(
         fold, f"key {key}, leaf string, subroot string, proof_sha256 string, folded_root string")
 
 
