@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows a side may have to be broadcast to every task: the rows broadcast here
-# are narrow (ids, a few numbers and short strings), so this stays under
-# about 100 MB.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position in the total order ``order`` without pulling all
@@ -39,68 +34,54 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
 
 
 def with_running(df: DataFrame, by: list[str], order: list[Column], position: str = "position",
-                 sums: dict[str, Column] | None = None) -> DataFrame:
+                 sums: dict[str, Column] | None = None, maxima: dict[str, Column] | None = None) -> DataFrame:
     """Add each row's 1-based ``position`` in its group ``by`` and the running
-    totals ``sums`` up to and including it, in ``order`` (which must be total).
+    ``sums`` and ``maxima`` up to and including it, in ``order`` (which must be total).
 
     A window by group would put a group that holds half of all rows in one
     task. Here the rows are range-partitioned by group and order, so a large
     group is spread over slices; every slice is totalled on its own, and what
-    a group summed up in earlier slices is added. Only the first group of a
+    a group came to in earlier slices is added. Only the first group of a
     slice can have begun before it, so there is at most one such opening
     total per slice and the broadcast is bounded by the number of partitions.
     The slices are written once under the checkpoint folder first, so totals
     and rows come from the same slicing even if a task is recomputed. NULL is
     a group of its own."""
-    sums = sums or {}
-    held = {f"_sum_{i}": c for i, c in enumerate(sums.values())}
-    slices = materialize(df.withColumns(held).orderBy(*by, *order).withColumn("_slice", F.spark_partition_id()),
-                         "slices")
-    totals = slices.groupBy("_slice", *by).agg(F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(c) for c in held])
+    wanted = [(name, c, F.sum) for name, c in (sums or {}).items()]
+    wanted += [(name, c, F.max) for name, c in (maxima or {}).items()]
+    held = [(f"_held_{i}", *w) for i, w in enumerate(wanted)]
+    slices = materialize(df.withColumns({h: c for h, _, c, _ in held}).orderBy(*by, *order)
+                         .withColumn("_slice", F.spark_partition_id()), "slices")
+    totals = slices.groupBy("_slice", *by).agg(F.count(F.lit(1)).alias("_rows"), *[f(h).alias(h) for h, _, _, f in held])
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     opening = (totals.select(F.col("_slice").alias("_at"), F.struct(*by).alias("_group"),
-                             *[F.sum(c).over(earlier).alias(f"_before{c}") for c in ["_rows", *held]])
-               .where("_before_rows IS NOT NULL"))
+                             F.sum("_rows").over(earlier).alias("_before"),
+                             *[f(h).over(earlier).alias(f"_before{h}") for h, _, _, f in held])
+               .where("_before IS NOT NULL"))
     so_far = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = slices.select("*", F.row_number().over(so_far).alias("_row"),
-                          *[F.sum(c).over(so_far).alias(f"_to{c}") for c in held])
+                          *[f(h).over(so_far).alias(f"_to{h}") for h, _, _, f in held])
     joined = local.join(F.broadcast(opening), (F.col("_slice") == F.col("_at"))
                         & F.struct(*by).eqNullSafe(F.col("_group")), "left")
-    return joined.select(*df.columns, (F.coalesce("_before_rows", F.lit(0)) + F.col("_row")).alias(position), *[
-        F.when(F.col(f"_before{c}").isNull(), F.col(f"_to{c}"))
-        .otherwise(F.col(f"_before{c}") + F.coalesce(f"_to{c}", F.lit(0))).alias(name)
-        for name, c in zip(sums, held)])
 
+    def carried(h: str, function) -> Column:
+        before, here = F.col(f"_before{h}"), F.col(f"_to{h}")
+        return F.greatest(before, here) if function is F.max else F.coalesce(before + here, before, here)
 
-def small_side(df: DataFrame, limit: int | None = None) -> bool:
-    """Whether ``df`` has at most ``limit`` rows (default
-    ``BROADCAST_ROW_LIMIT``), so that it may be broadcast. Counting stops
-    after limit + 1 rows; on a Parquet scan without filters the count comes
-    from file footers."""
-    limit = BROADCAST_ROW_LIMIT if limit is None else limit
-    return df.limit(limit + 1).count() <= limit
+    return joined.select(*df.columns, (F.coalesce("_before", F.lit(0)) + F.col("_row")).alias(position),
+                         *[carried(h, f).alias(name) for h, name, _, f in held])
 
 
-def fan_out_join(big: DataFrame, small: DataFrame, key: str, salt_buckets: int,
-                 salt_from: str, small_fits: bool | None = None) -> DataFrame:
+def fan_out_join(big: DataFrame, small: DataFrame, key: str, salt_from: str) -> DataFrame:
     """Inner equi-join on a low-cardinality ``key`` whose output is a product
     per key (every request of a category meets every candidate of it).
 
-    A plain shuffle join would put each key, with all its rows, in a single
-    task. The small side is broadcast when its size is checked to fit;
-    otherwise the big side is spread over ``salt_buckets`` salts by a hash of
-    ``salt_from`` and the small side is replicated once per salt, so each
-    (key, salt) pair is its own task. ``small_fits`` passes a size check
-    already made (for instance on the table the small side derives from)."""
-    if small_fits is None:
-        small_fits = small_side(small)
-    if small_fits:
-        # Spread the big side first: the product is generated where it
-        # lands, so it should land on every task, not on the few partitions
-        # a small scan happens to have.
-        return big.repartition(salt_buckets, salt_from).join(F.broadcast(small), key)
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_from)), F.lit(salt_buckets)))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    A plain join would put each key, with all its rows, in a single task. So
+    the big side is spread over as many salts as there are shuffle partitions,
+    by a hash of ``salt_from``, and the small side is repeated for each."""
+    salts = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_from)), F.lit(salts)))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_big.join(salted_small, [key, "_salt"]).drop("_salt")
 
 

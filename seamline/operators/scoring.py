@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seamline import config as C
-from seamline.operators.common import BROADCAST_ROW_LIMIT, fan_out_join, materialize, small_side
+from seamline.operators.common import fan_out_join, materialize, with_running
 
 STATUS_WORKING, STATUS_IDLE = "working", "idle"
 
@@ -155,18 +155,10 @@ def request_terms(requests: DataFrame, as_of: dt.date | str) -> DataFrame:
 
 # A request's ranking depends on the request only through these columns: the
 # category key, its own lower-cased category text (specialty match), the size
-# band (location score), the mode (weights) and the lowest candidate speed
-# that passes the capability threshold (which candidates are capable).
-CLASS_COLS = ["key", "cat_lower", "band", "fast", "has_lps", "lps"]
-# The lowest passing speed is kept as its exact text form (a double's
-# shortest round-trip digits): doubles are normalized before hashing, so a
-# double key would not reuse the partitioning of the class repartition.
-_CLASS_SQL = ", ".join(CLASS_COLS)
-
-
-def _score_sql() -> tuple[str, str]:
-    capable = "(has_lps AND speed >= CAST(lps AS DOUBLE))"
-    return capable, score_sql(capable)
+# band (location score), the mode (weights) and the highest candidate speed
+# that is too slow for it (-Infinity if none is; decides who is capable).
+CLASS_COLS = ["key", "cat_lower", "band", "fast", "too_slow"]
+CAPABLE_SQL = "speed > too_slow"
 
 
 def score_sql(capable: str) -> str:
@@ -185,109 +177,78 @@ def score_sql(capable: str) -> str:
         f" - CASE WHEN {capable} THEN 0 ELSE {C.NOT_CAPABLE_PENALTY} END")
 
 
-def request_classes(requests: DataFrame, cands: DataFrame, as_of: dt.date | str,
-                    levels_bounded: bool | None = None) -> DataFrame:
-    """Requests with pieces and a deadline, their own fields and their class.
-
-    The lowest passing speed is found against the distinct candidate speeds
-    of the request's category key, held as one sorted array per key and
-    broadcast when their number is bounded (``levels_bounded``, else
-    counted); past that size, by a join with the speed levels."""
-    reqs = request_terms(requests, as_of)
-    levels = cands.select("key", "speed").distinct()
-    if levels_bounded is None:
-        levels_bounded = small_side(levels)
-    if levels_bounded:
-        arrays = levels.groupBy("key").agg(F.array_sort(F.collect_list("speed")).alias("_levels"))
-        reqs = (reqs.join(F.broadcast(arrays), "key", "left")
-                .selectExpr("*", "array_min(filter(_levels, x -> x >= thr)) AS _lps").drop("_levels"))
-    else:
-        buckets = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hits = fan_out_join(levels, reqs.select("request_id", "key", "thr"), "key", buckets, "speed")
-        lowest = hits.where("speed >= thr").groupBy("request_id").agg(F.min("speed").alias("_lps"))
-        reqs = reqs.join(lowest, "request_id", "left")
-    return reqs.selectExpr("request_id", "pcs", "cap", "days", "target", "mode", "key", "cat_lower", "band",
-                           "fast", "_lps IS NOT NULL AS has_lps", "CAST(coalesce(_lps, 0D) AS STRING) AS lps")
+def below_threshold(reqs: DataFrame, levels: DataFrame, sums: dict[str, Column] | None = None,
+                    maxima: dict[str, Column] | None = None) -> DataFrame:
+    """``reqs`` with running totals over the speed levels of their category key that are below
+    their threshold ``thr``. ``levels`` has a row per key and distinct speed.
+
+    Levels and requests are put in one order by speed, a request before the level it equals, so
+    that what has run up to a request is what lies below it: no request meets each level."""
+    marks = levels.select("key", F.col("speed").alias("value"), F.struct(*levels.columns).alias("level"),
+                          F.lit(None).cast(reqs.select(F.struct(*reqs.columns)).schema[0].dataType).alias("request"))
+    asks = reqs.select("key", F.col("thr").alias("value"), F.lit(None).cast(marks.schema["level"].dataType).alias("level"),
+                       F.struct(*reqs.columns).alias("request"))
+    run = with_running(asks.unionByName(marks), ["key"],
+                       [F.col("value"), F.col("request").isNull(), F.col("request.request_id")], sums=sums, maxima=maxima)
+    return run.where("request IS NOT NULL").select("request.*", *(sums or {}), *(maxima or {}))
+
+
+def request_classes(requests: DataFrame, cands: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Requests with pieces and a deadline, their own fields and their class."""
+    found = below_threshold(request_terms(requests, as_of), cands.select("key", "speed").distinct(),
+                            maxima={"slower": F.col("level.speed")})
+    return found.selectExpr("request_id", "pcs", "cap", "days", "target", "mode", "key", "cat_lower", "band", "fast",
+                            "coalesce(slower, CAST('-Infinity' AS DOUBLE)) AS too_slow")
 
 
 class Ranking:
-    """The ranking of every request class and the requests mapped onto it.
+    """The candidates of every request class and the requests mapped onto them.
 
-    ``classes_ranked`` has one row per (class, candidate) with its score and
-    rank; ``requests`` one row per request with its class columns. There are
-    at most as many classes as requests, and usually far fewer, so the work
-    of scoring and sorting candidates is done per class, not per request."""
+    ``pairs`` has one row per (class, candidate) with its score, ``requests`` one row per request
+    with its class columns. There are at most as many classes as requests, and usually far fewer,
+    so the work of scoring and sorting candidates is done per class, not per request."""
 
-    def __init__(self, requests: DataFrame, classes_ranked: DataFrame, requests_fit: bool | None = None):
+    def __init__(self, requests: DataFrame, pairs: DataFrame):
         self.requests = requests
-        self.classes_ranked = classes_ranked
-        self.requests_fit = requests_fit
-
-    def materialized(self) -> "Ranking":
-        """The same ranking computed once and written as tables under the
-        session's checkpoint folder, for plans that read it several times
-        (team selection reads it in five branches). Cuts the lineage too, so
-        a lost executor re-reads the tables, not the scans."""
-        return Ranking(materialize(self.requests, "ranking-requests"),
-                       materialize(self.classes_ranked, "ranking-classes"), self.requests_fit)
+        self.pairs = pairs
+
+    def top(self, n: int) -> DataFrame:
+        """The first ``n`` candidates of each class. Each task keeps its own ``n`` before the
+        shuffle, so no class is gathered whole."""
+        place = F.row_number().over(Window.partitionBy(*CLASS_COLS).orderBy(*rank_order()))
+        return self.pairs.withColumn("rank", place).where(F.col("rank") <= n)
+
+    def whole(self) -> DataFrame:
+        """Every candidate's ``rank`` in its class, and up to it the number of idle candidates
+        (``idle_position``) and their speeds (``idle_cum_speed``). Written once."""
+        idle = F.col("status") == STATUS_IDLE
+        ranked = with_running(self.pairs, CLASS_COLS, rank_order(), position="rank", sums={
+            "idle_position": idle.cast("int"), "idle_cum_speed": F.when(idle, F.col("speed"))})
+        return materialize(ranked.withColumn("rank", F.col("rank").cast("int"))
+                           .withColumn("idle_position", F.col("idle_position").cast("int")), "ranking")
 
     def join_requests(self, ranked: DataFrame) -> DataFrame:
-        """``ranked`` (class rows) expanded to the requests of each class;
-        the request side is broadcast when its size is checked to fit."""
-        reqs = self.requests
-        fits = small_side(reqs) if self.requests_fit is None else self.requests_fit
-        if fits:
-            return ranked.join(F.broadcast(reqs), CLASS_COLS)
-        return ranked.join(reqs, CLASS_COLS)
+        """``ranked`` (class rows) expanded to the requests of each class."""
+        return ranked.join(self.requests, CLASS_COLS)
 
 
 def build_ranking(requests: DataFrame, roster: DataFrame, tailors: DataFrame,
                   as_of: dt.date | str) -> Ranking:
-    """Score and rank the candidates of every request class.
-
-    Classes meet their category's candidates in a product per category key.
-    When the candidates are bounded (at most seven per roster line, the
-    roster's row count checked) they are broadcast and the classes are
-    hash-partitioned by class, so the join output already sits where the
-    ranking window needs it; otherwise ``fan_out_join`` broadcasts the
-    checked class side or salts the candidates."""
+    """Score the candidates of every request class."""
     cands = scaled_candidates(roster, tailors)
-    keys = len(C.CATEGORIES) + 1
-    # Size checks on the input tables (answered from Parquet footers): there
-    # are at most seven candidates and speed levels per roster line, and at
-    # most one class per request.
-    bounded = small_side(roster, BROADCAST_ROW_LIMIT // keys)
-    requests_fit = small_side(requests)
-    reqs = request_classes(requests, cands, as_of, levels_bounded=True if bounded else None)
-    classes = reqs.select(*CLASS_COLS).distinct()
-    buckets = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if bounded:
-        pairs = classes.repartition(buckets, *CLASS_COLS).join(F.broadcast(cands), "key")
-    else:
-        pairs = fan_out_join(cands, classes, "key", buckets, "row_no", small_fits=requests_fit)
-    capable, score = _score_sql()
-    cls = _CLASS_SQL
-    idle_w = f"PARTITION BY {cls}, status = '{STATUS_IDLE}' ORDER BY rank"
-    ranked = (pairs.selectExpr(*CLASS_COLS, "row_no", "name", "status", f"{capable} AS capable", "speed",
-                               "distance_km", f"{score} AS score")
-              .selectExpr("*", f"row_number() OVER (PARTITION BY {cls} ORDER BY {RANK_ORDER_SQL}) AS rank")
-              # Position among the class's idle candidates and their running
-              # speed, for team selection; NULL for working candidates.
-              .selectExpr("*", f"CASE WHEN status = '{STATUS_IDLE}' THEN "
-                               f"CAST(row_number() OVER ({idle_w}) AS INT) END AS idle_position",
-                          f"CASE WHEN status = '{STATUS_IDLE}' THEN sum(speed) OVER ({idle_w} "
-                          "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS idle_cum_speed",
-                          # Per-class facts for team selection, on every row of the class.
-                          f"count(CASE WHEN status = '{STATUS_IDLE}' THEN 1 END) OVER (PARTITION BY {cls})"
-                          " AS class_idle",
-                          f"min(CASE WHEN status = '{STATUS_IDLE}' THEN speed END) OVER (PARTITION BY {cls})"
-                          " AS class_min_idle_speed",
-                          f"max(CASE WHEN rank = 1 THEN capable END) OVER (PARTITION BY {cls}) AS class_solo"))
-    return Ranking(reqs, ranked, requests_fit)
+    reqs = materialize(request_classes(requests, cands, as_of), "request-classes")
+    pairs = fan_out_join(cands, reqs.select(*CLASS_COLS).distinct(), "key", "row_no")
+    return Ranking(reqs, pairs.selectExpr(*CLASS_COLS, "row_no", "name", "status", f"{CAPABLE_SQL} AS capable", "speed",
+                                          "distance_km", f"{score_sql(CAPABLE_SQL)} AS score"))
 
 
 RANK_ORDER_SQL = f"round(score, {C.SCORE_DECIMALS}) DESC NULLS LAST, row_no ASC"
 
+
+def rank_order() -> list[Column]:
+    return [F.round("score", C.SCORE_DECIMALS).desc_nulls_last(), F.col("row_no").asc()]
+
+
 RANKED_COLUMNS = ["request_id", "row_no", "name", "status", "capable", "speed", "distance_km", "score", "rank"]
 
 
@@ -299,14 +260,13 @@ def rank_tailors(requests: DataFrame, roster: DataFrame, tailors: DataFrame,
     expanding each class's ranking to the requests of the class."""
     r = build_ranking(requests, roster, tailors, as_of)
     cols = RANKED_COLUMNS + (["pcs", "cap", "days", "target"] if keep_request_fields else [])
-    return r.join_requests(r.classes_ranked).select(*cols)
+    return r.join_requests(r.whole()).select(*cols)
 
 
 def top_candidates(ranking: Ranking, n: int = C.TOP_N) -> DataFrame:
     """The first ``n`` ranks of every request: the top of each class's
     ranking, expanded to its requests (no request x roster product)."""
-    top = ranking.classes_ranked.where(F.col("rank") <= n)
-    return ranking.join_requests(top).select(
+    return ranking.join_requests(ranking.top(n)).select(
         "request_id", "rank", "row_no", "name", "status", "capable", "speed", "distance_km", "score")
 
 
@@ -325,34 +285,18 @@ def speed_levels(roster: DataFrame, tailors: DataFrame) -> DataFrame:
 def request_feasibility(requests: DataFrame, roster: DataFrame, tailors: DataFrame,
                         as_of: dt.date | str) -> DataFrame:
     """Per request: candidates, how many are capable (and idle), the idle
-    speed available and whether it covers the daily target.
-
-    Counts come from ``speed_levels`` (one row per key and distinct speed)
-    joined to the requests, so the work grows with requests x distinct
-    speeds instead of requests x roster."""
+    speed available and whether it covers the daily target. The capable ones
+    are all but those whose speed level lies below the request's threshold."""
     levels = speed_levels(roster, tailors)
-    reqs = request_keys(requests, as_of).select("request_id", "key", "target")
-    per_key = levels.groupBy("key").agg(F.sum("n").alias("candidates"),
+    per_key = levels.groupBy("key").agg(F.sum("n").alias("candidates"), F.sum("n_idle").alias("idle"),
                                         F.sum("idle_speed").alias("idle_capacity"))
-    thr = F.col("target") * C.CAPABLE_ALLOWANCE
-    # Levels are at most seven per roster line: the roster's count bounds them.
-    if small_side(roster, BROADCAST_ROW_LIMIT // (len(C.CATEGORIES) + 1)):
-        hits = reqs.join(F.broadcast(levels), "key")
-    else:
-        buckets = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hits = fan_out_join(levels, reqs, "key", buckets, "speed")
-    capable = (hits.where(F.col("speed") >= thr)
-               .groupBy("request_id")
-               .agg(F.sum("n").alias("capable"), F.sum("n_idle").alias("capable_idle")))
+    reqs = below_threshold(request_terms(requests, as_of), levels,
+                           sums={"slow": F.col("level.n"), "slow_idle": F.col("level.n_idle")})
     # per_key has one row per category key, a size fixed by configuration.
-    return (reqs.join(F.broadcast(per_key), "key", "left")
-            .join(capable, "request_id", "left")
-            .select("request_id", "target",
-                    F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"),
-                    F.coalesce("capable", F.lit(0)).cast("long").alias("capable"),
-                    F.coalesce("capable_idle", F.lit(0)).cast("long").alias("capable_idle"),
-                    F.coalesce("idle_capacity", F.lit(0.0)).alias("idle_capacity"))
-            .withColumn("feasible", F.col("idle_capacity") >= F.col("target")))
+    return reqs.join(F.broadcast(per_key), "key", "left").selectExpr(
+        "request_id", "target", "coalesce(candidates, 0L) AS candidates",
+        "coalesce(candidates, 0L) - coalesce(slow, 0L) AS capable", "coalesce(idle, 0L) - coalesce(slow_idle, 0L) AS capable_idle",
+        "coalesce(idle_capacity, 0D) AS idle_capacity").withColumn("feasible", F.col("idle_capacity") >= F.col("target"))
 
 
 def idle_capacity_by_category(roster: DataFrame, tailors: DataFrame) -> DataFrame:

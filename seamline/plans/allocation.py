@@ -35,9 +35,9 @@ class Plan:
 
 def build_plan(spark: SparkSession, root: str, as_of: str = AS_OF) -> Plan:
     """Rank, pick the solo candidate, select teams and split pieces for
-    every request; the class ranking is written once and shared."""
+    every request."""
     requests, roster, tailors = _tables(spark, root)
-    ranking = scoring.build_ranking(requests, roster, tailors, as_of).materialized()
+    ranking = scoring.build_ranking(requests, roster, tailors, as_of)
     solo = planning.solo_pick(ranking)
     team = planning.select_teams(ranking)
     shares = planning.split_pieces(team)

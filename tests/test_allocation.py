@@ -201,26 +201,33 @@ def test_ranking_survives_repartition(spark):
     assert a == b
 
 
-@pytest.mark.parametrize("limit", [0, 60])
-def test_large_input_plans_rank_the_same(spark, monkeypatch, limit):
-    """With the size checks failing, the ranking takes the request-broadcast
-    path (limit 60) or the salted path (limit 0); both must rank as the
-    candidate-broadcast path does."""
+def test_one_class_is_ranked_by_many_tasks(spark, monkeypatch):
+    """All requests fall into one class; its candidates still lie in several slices."""
     from seamline.operators import common
-    from seamline.sources.tables import read_table
-    from tests.compare import data_root
 
-    root = data_root("odd")
-    reqs, ros, tai = (read_table(spark, root, n) for n in ("requests", "roster", "tailors"))
-    def results():
-        ranked = sorted(tuple(r) for r in scoring.rank_tailors(reqs, ros, tai, AS_OF).collect())
-        team = sorted(tuple(r) for r in planning.select_teams(scoring.build_ranking(reqs, ros, tai, AS_OF)).collect())
-        return ranked, team
-
-    want = results()
-    monkeypatch.setattr(common, "BROADCAST_ROW_LIMIT", limit)
-    monkeypatch.setattr(scoring, "BROADCAST_ROW_LIMIT", limit)
-    assert results() == want
+    written = {}
+    real = common.materialize
+
+    def keep(df, label):
+        written[label] = real(df, label)
+        return written[label]
+
+    monkeypatch.setattr(common, "materialize", keep)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # would merge slices this small
+    try:
+        lines = [dict(row_no=i, name=f"N{i}", speed_skirt=float(i % 7), age=30 + i % 20) for i in range(3000)]
+        reqs = requests(spark, [dict(request_id=i, category="Rok Seragam", pcs=60 + i % 2, cap=None,
+                                     deadline=AS_OF + dt.timedelta(days=2)) for i in range(20)])
+        ranking = scoring.build_ranking(reqs, roster(spark, lines), tailors(spark, []), AS_OF)
+        ranked = ranking.whole()
+        slices = written["slices"].groupBy("_slice").count().collect()
+        assert len(slices) > 3 and max(r["count"] for r in slices) < 1500
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = sorted(ranked.collect(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in rows] == list(range(1, 3001))
+    assert [(round(-r["score"], 6), r["row_no"]) for r in rows] == sorted((round(-r["score"], 6), r["row_no"]) for r in rows)
+    assert rows[-1]["idle_cum_speed"] == sum(i % 7 for i in range(3000))
 
 
 def test_plan_writes_an_outlook_row_for_every_request(spark, data_dir, scratch):
