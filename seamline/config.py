@@ -92,6 +92,11 @@ SPREADSHEET_EPOCH = "1899-12-30"
 # Purchase entries are posted with their quantity; these bounds are the form's.
 MIN_QUANTITY = "0.1"
 
+# New-tailor form bounds, limits included.
+TAILOR_AGE = (17, 80)
+TAILOR_DISTANCE = (0, 100)
+TAILOR_SPEED = (1, 50)
+
 # Request form bounds.
 MAX_PIECES = 1_000_000
 

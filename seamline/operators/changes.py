@@ -265,6 +265,18 @@ def lookup_projects(projects: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 
+def table_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row: distinct ids before, removed, added, changed in any other column, and after.
+    Rows are compared by a 64-bit hash, in one shuffle of ids and hashes."""
+    columns = [c for c in old.columns if c != "id"]
+    seen = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])  # the hash alone skips NULLs
+    both = old.select("id", seen.alias("old"), F.lit(None).cast("long").alias("new")).unionByName(
+        new.select("id", F.lit(None).cast("long").alias("old"), seen.alias("new")))
+    ids = both.groupBy("id").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return ids.selectExpr("count(old) AS before", "count_if(new IS NULL) AS removed", "count_if(old IS NULL) AS added",
+                          "count_if(old <> new) AS changed", "count(new) AS after")
+
+
 # Columns each table's edit form may change (id and creation fields never).
 EDITABLE = {
     "projects": PROJECT_EDITABLE,
@@ -317,11 +329,28 @@ def append_rows(table_name: str, table: DataFrame, batch: DataFrame, as_of) -> D
 
 
 def append_entries(table: DataFrame, entries: DataFrame) -> DataFrame:
-    """A ledger ``table`` plus ``entries``, which get ids above its highest in the
-    order of their ``entry_id``. Columns that the entries lack are NULL."""
+    """A ledger ``table`` plus ``entries``, which get the ids after its highest, without
+    a gap and in no particular order. Columns that the entries lack are NULL."""
     highest = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_highest"))
-    new = (with_position(entries, [F.col("entry_id")], "_position").crossJoin(F.broadcast(highest))
+    new = (with_position(entries, [], "_position").crossJoin(F.broadcast(highest))
            .withColumn("id", F.col("_highest") + F.col("_position")))
     return table.unionByName(new.select(*[
         (F.col(f.name) if f.name in new.columns else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in table.schema.fields]))
+
+
+def post_ledger_batches(purchases: DataFrame, inventory: DataFrame, projects: DataFrame,
+                        as_of) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Purchase entries and manual movements posted together: the next inventory, each row with
+    its ``source`` ('stored', 'purchase' or 'manual') and ``source_id``, the next purchases, and
+    the refused entries of both. Stored rows stay as they are, repeated ones included."""
+    bought, received, refused = post_purchase_entries(purchases, projects, as_of)
+    moved, wrong = post_stock_movements(inventory, projects, as_of)
+
+    def marked(rows: DataFrame, source: str, source_id: str) -> DataFrame:
+        return rows.withColumns({"source": F.lit(source), "source_id": F.col(source_id)})
+
+    ledger = append_entries(marked(inventory, "stored", "id"),
+                            marked(received, "purchase", "entry_id").unionByName(marked(moved, "manual", "entry_id")))
+    rejects = refused.withColumn("source", F.lit("purchase")).unionByName(wrong.withColumn("source", F.lit("manual")))
+    return ledger, append_entries(purchases, bought), rejects

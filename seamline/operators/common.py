@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position in the total order ``order`` without pulling all
-    rows through one task.
+    rows through one task. With an empty ``order`` the rows are numbered as they lie,
+    without a shuffle.
 
     The rows are range-partitioned and sorted by ``order``; each row's index
     inside its partition comes from ``monotonically_increasing_id`` (the
@@ -17,7 +18,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     their partition number and index, are written once under the shared
     checkpoint folder first, so the counts and the rows come from the same
     partitioning even if a task is recomputed."""
-    staged = materialize(df.orderBy(*order)
+    staged = materialize((df.orderBy(*order) if order else df)
                          .withColumn("_pos_pid", F.spark_partition_id())
                          .withColumn("_pos_mid", F.monotonically_increasing_id()), "positions")
     counts = staged.groupBy("_pos_pid").agg(F.count(F.lit(1)).alias("_pos_n"))

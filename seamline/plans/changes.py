@@ -5,10 +5,17 @@ and returns the result read back from there."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from seamline import schemas
 from seamline.operators import changes as ch
+from seamline.operators import contacts
+from seamline.operators.common import materialize
 from seamline.plans import AS_OF
+from seamline.schemas import WORKING_TABLES
 from seamline.session import new_work_dir
 from seamline.sources.tables import read_table, write_table
 
@@ -103,11 +110,121 @@ def post_stock_movements(spark: SparkSession, root: str, as_of: str = AS_OF,
         out_dir, "movements")
 
 
+def apply_tailor_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Next tailors table after a batch of new tailors, edits and deletions, with where each row
+    comes from. The refused changes are written beside it (``refused``)."""
+    nxt, refused = contacts.apply_tailor_changes(*_t(spark, root, "tailors", "tailor_updates"))
+    return _write_all(spark, "apply_tailor_changes", {"tailors": nxt, "refused": refused}, out_dir, "tailors")
+
+
+def apply_supplier_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Next suppliers table after a batch of new suppliers and edits, with where each row comes
+    from. The refused additions are written beside it (``refused``)."""
+    nxt, refused = contacts.apply_supplier_changes(*_t(spark, root, "suppliers", "supplier_updates"))
+    return _write_all(spark, "apply_supplier_changes", {"suppliers": nxt, "refused": refused}, out_dir, "suppliers")
+
+
+LEDGER_COLUMNS = ["id", "source", "source_id", "fabric_type", "amount", "direction", "reason", "project_id", "created_at"]
+
+
+def post_ledger_batches(spark: SparkSession, root: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Post a day's purchase entries and manual stock movements together. Writes the next
+    ``inventory`` and ``purchases`` and the refused entries (``rejects``). Returns the inventory,
+    each row with where it comes from."""
+    inventory, purchases, rejects = ch.post_ledger_batches(*_t(spark, root, "purchases", "inventory", "projects"), as_of)
+    return _write_all(spark, "post_ledger_batches", {
+        "inventory": inventory.select(*LEDGER_COLUMNS), "purchases": purchases, "rejects": rejects}, out_dir, "inventory")
+
+
+def close_day(spark: SparkSession, root: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Apply all waiting batches to the tables in ``root``, each to the state that the earlier ones
+    left: project changes, settlements, new assignments, tailors, suppliers, ledger entries.
+
+    Writes the next state of the six working tables and every refused entry (``refused``) to a new
+    folder, and last of all ``changes``: per table, the rows before, removed, added, changed and
+    after. A folder without it belongs to a run that was cut short, and ``closed_tables`` doesn't
+    read it. The input tables are only read, so such a run is simply repeated."""
+    state = {t: read_table(spark, root, t) for t in WORKING_TABLES}
+    out = out_dir or new_work_dir(spark, "close_day")
+
+    def write(**tables: DataFrame) -> None:
+        for name, df in tables.items():
+            state[name] = spark.read.parquet(write_table(df, out, name))
+
+    projects, settled, asked, staff, firms = _t(spark, root, "project_updates", "assignment_updates", "assignment_requests",
+                                                "tailor_updates", "supplier_updates")
+    write(projects=ch.apply_project_changes(state["projects"], projects))
+    paid = ch.released_tailors(state["assignments"], settled)
+    free = materialize(ch.set_status(state["tailors"], paid, "idle"), "released-tailors")
+    work = materialize(ch.settle_assignments(state["assignments"], settled), "settled-assignments")
+    write(decisions=ch.admit_assignments(asked, state["projects"], free, work))
+    write(assignments=ch.post_assignments(work, state["decisions"]).drop("source_seq"))
+    busy = ch.set_status(free, state["decisions"].where("decision = 'accepted'"), "working")
+    tailors, no_tailor = contacts.apply_tailor_changes(busy, staff)
+    suppliers, no_supplier = contacts.apply_supplier_changes(state["suppliers"], firms)
+    inventory, purchases, no_entry = ch.post_ledger_batches(state["purchases"], state["inventory"], state["projects"], as_of)
+    write(**{name: df.drop("source", "source_id") for name, df in (
+        ("tailors", tailors), ("suppliers", suppliers), ("inventory", inventory), ("purchases", purchases))})
+    refused = [no_tailor.selectExpr("'tailors' AS batch", "seq AS entry", "reason"),
+               no_supplier.selectExpr("'suppliers' AS batch", "seq AS entry", "reason"),
+               state["decisions"].where("decision <> 'accepted'").selectExpr(
+                   "'assignments' AS batch", "seq AS entry", "coalesce(reason, decision) AS reason"),
+               no_entry.selectExpr("if(source = 'purchase', 'purchases', 'inventory') AS batch", "entry_id AS entry",
+                                   "concat_ws(', ', broken) AS reason")]
+    write_table(reduce(DataFrame.unionByName, refused), out, "refused")
+    compared = [ch.table_changes(read_table(spark, root, t), state[t]).select(F.lit(t).alias("table"), "*")
+                for t in WORKING_TABLES]
+    return spark.read.parquet(write_table(reduce(DataFrame.unionByName, compared), out, "changes"))
+
+
+def closed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame] | None:
+    """The working tables that a finished ``close_day`` wrote to ``folder``; None if it didn't finish."""
+    if not read_table(spark, folder, "changes", schemas.DAY_CHANGES).take(1):
+        return None
+    return {t: read_table(spark, folder, t) for t in WORKING_TABLES}
+
+
 def lookup_projects(spark: SparkSession, root: str) -> DataFrame:
     """Current rows of the projects named in the change batch."""
     return ch.lookup_projects(*_t(spark, root, "projects", "project_updates"))
 
 
+APPLY_TAILOR_CHANGES_SQL = """
+WITH good AS (
+  SELECT * FROM tailor_updates
+  WHERE action = 'delete'
+     OR (action IN ('add', 'edit') AND (specialty IS NULL OR specialty IN ('seragam', 'semua', 'atasan/rok/celana'))
+         AND CASE WHEN action = 'edit' THEN status IS NULL OR status IN ('idle', 'working')
+                  ELSE age BETWEEN 17 AND 80 AND distance_km BETWEEN 0 AND 100
+                       AND speed_clothes_per_day BETWEEN 1 AND 50 END))
+SELECT t.id, 'stored' AS source, t.id AS source_id,
+       CASE WHEN e.seq IS NULL THEN t.name ELSE e.name END AS name, t.age,
+       CASE WHEN e.seq IS NULL THEN t.distance_km ELSE e.distance_km END AS distance_km,
+       CASE WHEN e.seq IS NULL THEN t.speed_clothes_per_day ELSE e.speed_clothes_per_day END AS speed_clothes_per_day,
+       CASE WHEN e.seq IS NULL THEN t.specialty ELSE e.specialty END AS specialty,
+       CASE WHEN e.seq IS NULL THEN t.status ELSE e.status END AS status, t.contact
+FROM tailors t LEFT JOIN (
+  SELECT DISTINCT ON (tailor_id) * FROM good WHERE action = 'edit' ORDER BY tailor_id, seq DESC) e ON e.tailor_id = t.id
+WHERE NOT EXISTS (FROM good d WHERE d.action = 'delete' AND d.tailor_id = t.id)
+UNION ALL
+SELECT (SELECT max(id) FROM tailors) + 1 + seq - min(seq) OVER (), 'added', seq, name, age, distance_km,
+       speed_clothes_per_day, specialty, 'idle', contact
+FROM good WHERE action = 'add'
+"""
+
+APPLY_SUPPLIER_CHANGES_SQL = """
+SELECT s.id, 'stored' AS source, s.id AS source_id,
+       CASE WHEN e.seq IS NULL THEN s.name ELSE e.name END AS name,
+       CASE WHEN e.seq IS NULL THEN s.address ELSE e.address END AS address,
+       CASE WHEN e.seq IS NULL THEN s.contact ELSE e.contact END AS contact, s.notes
+FROM suppliers s LEFT JOIN (
+  SELECT DISTINCT ON (supplier_id) * FROM supplier_updates WHERE action = 'edit' ORDER BY supplier_id, seq DESC) e
+  ON e.supplier_id = s.id
+UNION ALL
+SELECT (SELECT max(id) FROM suppliers) + 1 + seq - min(seq) OVER (), 'added', seq, name, address, contact, notes
+FROM supplier_updates WHERE action = 'add' AND name <> ''
+"""
+
 APPLY_PROJECT_CHANGES_SQL = """
 WITH agg AS (
   SELECT project_id, bool_or(action = 'delete') AS deleted,

@@ -81,6 +81,20 @@ PROJECT_UPDATES = _struct(
     ("price_per_item", MONEY),
 )
 
+ASSIGNMENT_LOG = _struct(("id", _L), ("assignment_id", _L), ("status", _S), ("changed_at", _TS))
+
+TAILOR_UPDATES = _struct(
+    ("seq", _L), ("tailor_id", _L), ("action", _S), ("name", _S), ("age", _L), ("distance_km", _D),
+    ("speed_clothes_per_day", _D), ("specialty", _S), ("status", _S), ("contact", _S),
+)
+
+SUPPLIER_UPDATES = _struct(
+    ("seq", _L), ("supplier_id", _L), ("action", _S), ("name", _S), ("address", _S), ("contact", _S), ("notes", _S),
+)
+
+# What closing a day did to each table.
+DAY_CHANGES = _struct(("table", _S), ("before", _L), ("removed", _L), ("added", _L), ("changed", _L), ("after", _L))
+
 TABLES: dict[str, T.StructType] = {
     "roster": ROSTER,
     "tailors": TAILORS,
@@ -94,6 +108,9 @@ TABLES: dict[str, T.StructType] = {
     "assignment_requests": ASSIGNMENT_REQUESTS,
     "assignment_updates": ASSIGNMENT_UPDATES,
     "project_updates": PROJECT_UPDATES,
+    "assignment_log": ASSIGNMENT_LOG,
+    "tailor_updates": TAILOR_UPDATES,
+    "supplier_updates": SUPPLIER_UPDATES,
 }
 
 # The six working tables the shop keeps between sessions.

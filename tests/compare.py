@@ -13,6 +13,7 @@ import pandas as pd
 TABLE_NAMES = (
     "roster", "tailors", "suppliers", "projects", "order_sheets", "purchases", "inventory",
     "assignments", "requests", "assignment_requests", "assignment_updates", "project_updates",
+    "assignment_log", "tailor_updates", "supplier_updates",
 )
 
 
