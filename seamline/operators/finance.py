@@ -6,13 +6,13 @@ key). A purchase id delivered twice counts once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seamline import config as C
 from seamline.functions.text import day_month_year, id_label, rupiah
 from seamline.operators.common import with_position
-from seamline.schemas import MONEY_TOTAL
+from seamline.schemas import MONEY_TOTAL, QUANTITY_TOTAL
 from seamline.sources.tables import distinct_rows
 
 
@@ -22,7 +22,7 @@ def _money(c):
 
 def purchases_by_project(purchases: DataFrame) -> DataFrame:
     """project_id and the sum of its purchase prices (NULL prices skipped)."""
-    return (distinct_rows(purchases).where(F.col("project_id").isNotNull())
+    return (distinct_rows(purchases, "project_id", "price").where(F.col("project_id").isNotNull())
             .groupBy("project_id").agg(F.sum("price").alias("purchases_total")))
 
 
@@ -68,7 +68,7 @@ def purchase_ledger(purchases: DataFrame, projects: DataFrame, suppliers: DataFr
 def supplier_spend(suppliers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per supplier id: purchase lines and total spend, 0 when never bought
     from. The hot supplier is summed map-side before the shuffle."""
-    agg = (distinct_rows(purchases).where(F.col("supplier_id").isNotNull())
+    agg = (distinct_rows(purchases, "supplier_id", "price").where(F.col("supplier_id").isNotNull())
            .groupBy(F.col("supplier_id").alias("id"))
            .agg(F.count(F.lit(1)).alias("purchase_count"), F.sum("price").alias("total_spend")))
     return (suppliers.select("id", "name").join(agg, "id", "left")
@@ -83,7 +83,7 @@ def business_kpis(projects: DataFrame, purchases: DataFrame, tailors: DataFrame)
     p = projects.agg(
         _money(F.coalesce(F.sum(F.col("price_per_item") * F.col("amount")), F.lit(0))).alias("revenue"),
         F.count_if(F.col("status") == "ongoing").alias("ongoing_projects"))
-    s = distinct_rows(purchases).agg(_money(F.coalesce(F.sum("price"), F.lit(0))).alias("spend"))
+    s = distinct_rows(purchases, "price").agg(_money(F.coalesce(F.sum("price"), F.lit(0))).alias("spend"))
     t = tailors.agg(F.count_if(F.col("status") == "idle").alias("idle_tailors"))
     return (p.crossJoin(s).crossJoin(t)
             .select("revenue", "spend", _money(F.col("revenue") - F.col("spend")).alias("net"),
@@ -110,21 +110,19 @@ def projects_by_type(projects: DataFrame) -> DataFrame:
 
 def purchase_summary(purchases: DataFrame) -> DataFrame:
     """Lines, total and mean price, and the item bought on most lines (ties
-    to the smallest in code-point order). The top item is a distributed
-    count per item followed by a top-1, not a map held in one buffer."""
-    lines = distinct_rows(purchases)
-    totals = lines.agg(
-        F.count(F.lit(1)).alias("lines"),
-        _money(F.coalesce(F.sum("price"), F.lit(0))).alias("total"),
-        (F.sum("price") / F.count("price")).cast("double").alias("mean_price"))
-    top = (lines.where(F.col("item").isNotNull()).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.col("n").desc(), F.col("item").asc()).limit(1)
-           .select(F.col("item").alias("top_item")))
-    return totals.join(top, how="left").select("lines", "total", "mean_price", "top_item")
+    to the smallest in code-point order), all from one total per item."""
+    items = distinct_rows(purchases, "item", "price").groupBy("item").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("total"), F.count("price").alias("priced"))
+    most = F.min(F.when(F.col("item").isNotNull(), F.struct(-F.col("lines"), "item")))
+    return items.agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"),
+        _money(F.coalesce(F.sum("total"), F.lit(0))).alias("total"),
+        F.try_divide(F.sum("total"), F.sum("priced")).cast("double").alias("mean_price"),
+        most["item"].alias("top_item"))
 
 
 def daily_spend(purchases: DataFrame) -> DataFrame:
-    return (distinct_rows(purchases).where(F.col("date").isNotNull())
+    return (distinct_rows(purchases, "date", "price").where(F.col("date").isNotNull())
             .groupBy(F.to_date("date").alias("day"))
             .agg(_money(F.sum("price")).alias("spend")))
 
@@ -232,7 +230,7 @@ def garment_type_profit(pnl: DataFrame) -> DataFrame:
 
 
 def monthly_spend_by_supplier(purchases: DataFrame, suppliers: DataFrame) -> DataFrame:
-    agg = (distinct_rows(purchases)
+    agg = (distinct_rows(purchases, "supplier_id", "date", "price")
            .where(F.col("supplier_id").isNotNull() & F.col("date").isNotNull())
            .groupBy("supplier_id", F.trunc(F.to_date("date"), "month").alias("month"))
            .agg(F.count(F.lit(1)).alias("lines"), _money(F.coalesce(F.sum("price"), F.lit(0))).alias("spend")))
@@ -249,3 +247,46 @@ def material_cost_per_piece(pnl: DataFrame) -> DataFrame:
     return pnl.select("id", "project_name", "clothes_type", "amount", "purchases_total",
                       per_piece.alias("material_per_piece"),
                       F.col("price_per_item").cast("double").alias("price_per_piece"))
+
+
+def supplier_price_drift(purchases: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Price per unit of each supplier, item and unit month by month, beside
+    that of the last month before with purchases and that of the first one.
+    The windows run over months, not over purchase lines."""
+    bought = ["supplier_id", "item", "unit"]
+    months = (distinct_rows(purchases, *bought, "date", "amount", "price")
+              .where("supplier_id IS NOT NULL AND item IS NOT NULL AND unit IS NOT NULL AND date IS NOT NULL")
+              .where("amount > 0 AND price >= 0")
+              .groupBy(*bought, F.trunc(F.to_date("date"), "month").alias("month"))
+              .agg(F.count(F.lit(1)).alias("lines"),
+                   (F.sum("price").cast("double") / F.sum("amount").cast("double")).alias("unit_price")))
+    by_month = Window.partitionBy(*bought).orderBy("month")
+    names = suppliers.select(F.col("id").alias("supplier_id"), F.col("name").alias("supplier_name"))
+    return (months.withColumn("previous_price", F.lag("unit_price").over(by_month))
+            .withColumn("_first", F.first("unit_price").over(by_month))
+            .join(names, "supplier_id", "left")
+            .select(*bought, "month", "supplier_name", "lines", "unit_price", "previous_price",
+                    F.try_divide("unit_price", "previous_price").alias("ratio"),
+                    F.try_divide("unit_price", "_first").alias("since_first")))
+
+
+def reconcile_purchases_with_stock(purchases: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Projects and items whose purchases and incoming movements differ in
+    number or amount. Both ledgers go into one total per project and item,
+    so NULL groups of either side meet like any other, without a join."""
+    def lines(ledger: DataFrame, bought: int) -> DataFrame:
+        return ledger.select("project_id", "item", "amount", F.lit(bought).alias("bought"))
+
+    received = (distinct_rows(inventory.where("direction = 'IN' AND reason = 'purchase'"), "project_id", "fabric_type", "amount")
+                .withColumnRenamed("fabric_type", "item"))
+    both = lines(distinct_rows(purchases, "project_id", "item", "amount"), 1).unionByName(lines(received, 0))
+    here = F.col("bought") == 1
+
+    def total(side) -> Column:
+        return F.coalesce(F.sum(F.when(side, F.col("amount"))), F.lit(0)).cast(QUANTITY_TOTAL)
+
+    return (both.groupBy("project_id", "item")
+            .agg(F.count_if(here).alias("purchase_lines"), F.count_if(~here).alias("movement_lines"),
+                 total(here).alias("purchased"), total(~here).alias("received"))
+            .withColumn("missing", (F.col("purchased") - F.col("received")).cast(QUANTITY_TOTAL))
+            .where("purchase_lines <> movement_lines OR missing <> 0"))

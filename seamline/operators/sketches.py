@@ -32,7 +32,7 @@ def approx_distinct_tailors_per_project(assignments: DataFrame) -> DataFrame:
 
 
 def approx_purchase_price_quantiles(purchases: DataFrame) -> DataFrame:
-    lines = distinct_rows(purchases).where(F.col("item").isNotNull() & F.col("price").isNotNull())
+    lines = distinct_rows(purchases, "item", "price").where(F.col("item").isNotNull() & F.col("price").isNotNull())
     q = F.percentile_approx(F.col("price").cast("double"), [0.5, 0.9], QUANTILE_ACCURACY)
     return (lines.groupBy("item").agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"))
             .select("item", "lines", F.col("_q")[0].alias("median_price"), F.col("_q")[1].alias("p90_price")))
@@ -45,8 +45,8 @@ def approx_fabric_heavy_hitters(inventory: DataFrame, share: float = HEAVY_SHARE
     unique key); the per-fabric counts are then combined map-side, so even a
     fabric holding a third of all rows sends one partial count per task. The
     shares reported are exact, which is within any error bound."""
-    moves = distinct_rows(inventory).select("fabric_type")
-    total = moves.agg(F.count(F.lit(1)).alias("_n"))
-    per = moves.where(F.col("fabric_type").isNotNull()).groupBy("fabric_type").agg(F.count(F.lit(1)).alias("_c"))
-    return (per.crossJoin(total).select("fabric_type", (F.col("_c") / F.col("_n")).alias("share_est"))
+    per = distinct_rows(inventory, "fabric_type").groupBy("fabric_type").agg(F.count(F.lit(1)).alias("_c"))
+    # One row, from the same counts: Spark reuses their shuffle.
+    total = per.agg(F.sum("_c").alias("_n"))
+    return (per.where(F.col("fabric_type").isNotNull()).crossJoin(total).select("fabric_type", (F.col("_c") / F.col("_n")).alias("share_est"))
             .where(F.col("share_est") >= share))

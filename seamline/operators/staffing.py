@@ -20,12 +20,13 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seamline import config as C
 from seamline.operators.common import materialize, ship_by_value, with_position
-from seamline.operators.scoring import RANK_ORDER_SQL, STATUS_IDLE, STATUS_WORKING, request_terms, scaled_candidates, score_sql
+from seamline.operators.scoring import (RANK_ORDER_SQL, STATUS_IDLE, STATUS_WORKING, category_speeds, request_terms,
+                                        scaled_candidates, score_sql)
 from seamline.session import new_work_dir
 
 ship_by_value(__name__)
@@ -36,13 +37,18 @@ ROOM = 1_000_000
 GIVEN = "turn long, row_no long, tailor_id long, name string, share long"
 
 
+def category_of(clothes_type: str) -> Column:
+    """Planning category of a garment type; NULL for types without one."""
+    names = F.create_map(*[F.lit(x) for pair in zip(C.CLOTHES_TYPES, C.CATEGORIES) for x in pair])
+    return names[F.col(clothes_type)]
+
+
 def open_orders(projects: DataFrame, quotas: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Ongoing projects due on ``as_of`` or later with pieces left to hand out (``quotas``: id,
     quota), as requests for these pieces. Garment types without a category have none."""
-    categories = F.create_map(*[F.lit(x) for pair in zip(C.CLOTHES_TYPES, C.CATEGORIES) for x in pair])
     due = projects.where((F.col("status") == "ongoing") & (F.col("deadline") >= F.lit(str(as_of)).cast("date")))
     return (due.join(quotas.where("quota >= 1").select("id", "quota"), "id")
-            .select(F.col("id").alias("request_id"), "project_name", categories[F.col("clothes_type")].alias("category"),
+            .select(F.col("id").alias("request_id"), "project_name", category_of("clothes_type").alias("category"),
                     F.col("quota").alias("pcs"), "deadline", F.lit(None).cast("long").alias("cap")))
 
 
@@ -137,3 +143,33 @@ def staff_orders(orders: DataFrame, roster: DataFrame, tailors: DataFrame, as_of
             last, size, space = decided, at_once, room
     given = spark.read.schema(GIVEN).parquet(f"{folder}/round=*").where("row_no >= 0")
     return given.join(queue.select("turn", "request_id"), "turn").select("request_id", "row_no", "tailor_id", "name", "share")
+
+
+def production_load_calendar(projects: DataFrame, assignments: DataFrame, roster: DataFrame,
+                             as_of: dt.date | str) -> DataFrame:
+    """Per day and garment category: the orders still being sewn, the pieces they need that day
+    (what is left, spread evenly up to the deadline; all at once if that has passed) and what the
+    whole roster can sew.
+
+    Orders are summed by the day on which they end. Going back from the last day, each day's
+    need is that of the day after it plus the orders that end with it, so an order counts once
+    however far off its deadline is, and nothing is ever subtracted."""
+    handed_in = (assignments.where("status IN ('submitted', 'paid')").groupBy(F.col("project_id").alias("id"))
+                 .agg(F.sum("amount_assigned").alias("done")))
+    days = F.greatest(F.lit(1), F.datediff("deadline", F.lit(str(as_of)).cast("date")))
+    orders = (projects.where("status = 'ongoing' AND deadline IS NOT NULL").join(handed_in, "id", "left")
+              .select(category_of("clothes_type").alias("category"), days.alias("days"),
+                      (F.col("amount") - F.coalesce("done", F.lit(0))).alias("left"))
+              .where("left >= 1 AND category IS NOT NULL"))
+    endings = orders.groupBy("category", "days").agg(
+        F.count(F.lit(1)).alias("projects"), F.sum(F.col("left") / F.col("days")).alias("demand"))
+    # The days since the ending before it have the same orders.
+    by_end, later = Window.partitionBy("category").orderBy("days"), Window.partitionBy("category").orderBy(F.desc("days"))
+    spans = endings.select(
+        "category", "days", F.coalesce(F.lag("days").over(by_end), F.lit(0)).alias("before"),
+        F.sum("projects").over(later).alias("projects"), F.sum("demand").over(later).alias("demand"))
+    spans = spans.withColumn("day", F.explode(F.sequence("before", F.col("days") - 1)))
+    capacity = category_speeds(roster).groupBy("category").agg(F.sum("speed").alias("capacity"))
+    return (spans.join(capacity, "category", "left").withColumn("capacity", F.coalesce("capacity", F.lit(0.0)))
+            .select(F.date_add(F.lit(str(as_of)).cast("date"), F.col("day")).alias("day"), "category", "projects", "demand",
+                    "capacity", F.try_divide("demand", "capacity").alias("load")))

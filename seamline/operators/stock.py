@@ -22,7 +22,7 @@ def signed_amount() -> Column:
 def balances(inventory: DataFrame) -> DataFrame:
     """Balance per fabric_type as stored (NULL is a group of its own); zero
     and NULL balances kept."""
-    return (distinct_rows(inventory).groupBy("fabric_type")
+    return (distinct_rows(inventory, "fabric_type", "amount", "direction").groupBy("fabric_type")
             .agg(F.sum(signed_amount()).cast(QUANTITY_TOTAL).alias("balance")))
 
 
@@ -52,7 +52,7 @@ def restock_list(inventory: DataFrame) -> DataFrame:
 
 def stock_history(inventory: DataFrame) -> DataFrame:
     """Every movement once, latest first, with its position in that order."""
-    rows = distinct_rows(inventory).drop("project_id")
+    rows = distinct_rows(inventory, "fabric_type", "amount", "direction", "reason", "created_at")
     return with_position(rows, [F.col("created_at").desc_nulls_last(), F.col("id").desc()]).select(
         "position", "id", "fabric_type", "amount", "direction", "reason", "created_at")
 
@@ -74,7 +74,7 @@ def fabric_usage_by_project(inventory: DataFrame, projects: DataFrame) -> DataFr
     """Per project named in the ledger: fabric in and out, net, movements and
     distinct fabrics."""
     is_in = F.col("direction") == "IN"
-    agg = (distinct_rows(inventory).where(F.col("project_id").isNotNull())
+    agg = (distinct_rows(inventory, "project_id", "fabric_type", "amount", "direction").where(F.col("project_id").isNotNull())
            .groupBy("project_id").agg(
                F.coalesce(F.sum(F.when(is_in, F.col("amount"))), F.lit(0)).cast(QUANTITY_TOTAL).alias("in_amount"),
                F.coalesce(F.sum(F.when(~is_in | F.col("direction").isNull(), F.col("amount"))), F.lit(0))

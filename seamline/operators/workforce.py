@@ -100,9 +100,10 @@ def tailors_by_specialty(tailors: DataFrame) -> DataFrame:
     return tailors.groupBy("specialty").agg(F.count(F.lit(1)).alias("tailors"))
 
 
-def tailor_performance(board: DataFrame) -> DataFrame:
-    """Per tailor: assignments, total and paid pay, and the mean daily rate
-    (pieces / max(1, deadline - order date)) of their assignments."""
+def _performance(board: DataFrame) -> DataFrame:
+    """Per tailor: assignments, total and paid pay, the mean daily rate
+    (pieces / max(1, deadline - order date)) of their assignments, and the
+    pieces still in hand."""
     days = F.greatest(F.lit(1), F.datediff("deadline", "order_date"))
     rate = F.when(F.col("deadline").isNotNull() & F.col("order_date").isNotNull(),
                   F.col("amount_assigned") / days)
@@ -110,7 +111,12 @@ def tailor_performance(board: DataFrame) -> DataFrame:
         F.count_distinct("id").alias("assignments"),
         _money(F.coalesce(F.sum("pay"), F.lit(0))).alias("total_pay"),
         _money(F.coalesce(F.sum(F.when(F.col("status") == "paid", F.col("pay"))), F.lit(0))).alias("paid_pay"),
-        F.avg(rate).alias("mean_rate"))
+        F.avg(rate).alias("mean_rate"),
+        F.sum(F.when(F.col("status") == "assigned", F.col("amount_assigned"))).alias("open_pieces"))
+
+
+def tailor_performance(board: DataFrame) -> DataFrame:
+    return _performance(board).drop("open_pieces")
 
 
 def workload_summary(board: DataFrame, projects: DataFrame) -> DataFrame:
@@ -141,11 +147,9 @@ def busiest_tailors(board: DataFrame, n: int = C.TOP_N) -> DataFrame:
 
 
 def tailor_scorecard(tailors: DataFrame, board: DataFrame) -> DataFrame:
-    perf = tailor_performance(board).withColumnRenamed("tailor_id", "id")
-    open_ = (board.where(F.col("status") == "assigned").groupBy(F.col("tailor_id").alias("id"))
-             .agg(F.sum("amount_assigned").alias("open_pieces")))
+    perf = _performance(board).withColumnRenamed("tailor_id", "id")
     return (tailors.select("id", "name", "status", "specialty", F.col("speed_clothes_per_day").alias("speed"))
-            .join(perf, "id", "left").join(open_, "id", "left")
+            .join(perf, "id", "left")
             .select("id", "name", "status", "specialty", "speed",
                     F.coalesce("assignments", F.lit(0)).cast("long").alias("assignments"),
                     _money(F.coalesce("total_pay", F.lit(0))).alias("total_pay"),
@@ -213,3 +217,43 @@ def overdue_work(board: DataFrame, projects: DataFrame, as_of) -> DataFrame:
             .join(ongoing, "project_id", "left_semi")
             .select(F.col("id").alias("assignment_id"), "project_id", "project_name", "tailor_id", "tailor_name",
                     "amount_assigned", "deadline", late.alias("days_late")))
+
+
+def _first_time(log: DataFrame, status: str, name: str) -> DataFrame:
+    """assignment_id and the earliest time it was given ``status``."""
+    return (log.where((F.col("status") == status) & F.col("changed_at").isNotNull())
+            .groupBy("assignment_id").agg(F.min("changed_at").alias(name)))
+
+
+def assignment_cycle_time(log: DataFrame, assignments: DataFrame, tailors: DataFrame) -> DataFrame:
+    """Per tailor, how long work takes from being handed out to its first
+    payment afterwards, in days. Each payment meets only its assignment's
+    start, never the other entries; repeated entries change nothing."""
+    work = (assignments.where("tailor_id IS NOT NULL").select(F.col("id").alias("assignment_id"), "tailor_id")
+            .join(_first_time(log, "assigned", "start"), "assignment_id"))
+    paid = log.where("status = 'paid'").select("assignment_id", "changed_at")
+    done = (work.join(paid, "assignment_id").where("changed_at >= start")
+            .groupBy("assignment_id", "tailor_id", "start").agg(F.min("changed_at").alias("end"))
+            .withColumn("days", F.timestamp_diff("MICROSECOND", "start", "end") / 86_400_000_000))
+    per = done.groupBy("tailor_id").agg(F.count(F.lit(1)).alias("paid_assignments"), F.avg("days").alias("mean_days"),
+                                        F.max("days").alias("longest_days"))
+    names = tailors.select(F.col("id").alias("tailor_id"), F.col("name").alias("tailor_name"))
+    return per.join(names, "tailor_id", "left").select(
+        "tailor_id", "tailor_name", "paid_assignments", "mean_days", "longest_days")
+
+
+def tailor_punctuality(log: DataFrame, assignments: DataFrame, projects: DataFrame, tailors: DataFrame,
+                       roster: DataFrame) -> DataFrame:
+    """Per tailor, how much work came in by the order's deadline, beside the
+    rating that the roster gives them (the worst, if lines share the name)."""
+    rated = roster.where("name IS NOT NULL").groupBy("name").agg(F.min("punctual").alias("rated_punctual"))
+    late = F.greatest(F.lit(0), F.datediff(F.to_date("handed_in"), F.col("deadline")))
+    per = (assignments.select(F.col("id").alias("assignment_id"), "tailor_id", "project_id")
+           .join(_first_time(log, "submitted", "handed_in"), "assignment_id")
+           .join(projects.where("deadline IS NOT NULL").select(F.col("id").alias("project_id"), "deadline"), "project_id")
+           .withColumn("late", late).groupBy("tailor_id")
+           .agg(F.count(F.lit(1)).alias("handed_in"), F.count_if(F.col("late") == 0).alias("on_time"),
+                F.avg("late").alias("mean_days_late")))
+    return (per.join(tailors.select(F.col("id").alias("tailor_id"), "name"), "tailor_id").join(rated, "name", "left")
+            .select("tailor_id", "name", "handed_in", "on_time", (F.col("on_time") / F.col("handed_in")).alias("on_time_share"),
+                    "mean_days_late", "rated_punctual"))

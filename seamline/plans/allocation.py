@@ -160,6 +160,12 @@ def staff_open_projects(spark: SparkSession, root: str, as_of: str = AS_OF, out_
     return team
 
 
+def production_load_calendar(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Day by day and garment category, what open orders need against what the roster can sew."""
+    return staffing.production_load_calendar(*(read_table(spark, root, t) for t in (
+        "projects", "assignments", "roster")), as_of)
+
+
 CATEGORY_SPEEDS_SQL = """
 SELECT row_no, category, name,
        CASE WHEN n = 0 THEN 0.0 ELSE total / n END AS speed
@@ -200,6 +206,22 @@ FROM (SELECT *, date_diff('day', DATE '2025-07-01', deadline) AS g FROM requests
       WHERE pcs IS NOT NULL AND deadline IS NOT NULL) q
 """
 
+PRODUCTION_LOAD_CALENDAR_SQL = """
+WITH types(clothes_type, category) AS (VALUES
+  ('seragam sekolah', 'Seragam Sekolah'), ('seragam pramuka', 'Seragam Pramuka'), ('rok', 'Rok Seragam'),
+  ('kemeja/batik', 'Kemeja/Batik'), ('custom/gamis/sulit', 'Custom/Gamis/Sulit')),
+o AS (
+  SELECT category, greatest(1, date_diff('day', DATE '2025-07-01', deadline)) AS days,
+         amount - coalesce((SELECT sum(amount_assigned) FROM assignments a
+                            WHERE a.project_id = p.id AND a.status IN ('submitted', 'paid')), 0) AS left_over
+  FROM projects p JOIN types USING (clothes_type) WHERE status = 'ongoing' AND deadline IS NOT NULL),
+d AS (SELECT category, left_over / days AS need, unnest(range(days)) AS n FROM o WHERE left_over >= 1),
+c AS (SELECT category, sum(speed) AS capacity FROM (""" + CATEGORY_SPEEDS_SQL + """) s GROUP BY 1)
+SELECT CAST(DATE '2025-07-01' + CAST(n AS INTEGER) AS DATE) AS day, category, count(*)::BIGINT AS projects, sum(need) AS demand,
+       coalesce(capacity, 0) AS capacity, sum(need) / nullif(coalesce(capacity, 0), 0) AS load
+FROM d LEFT JOIN c USING (category) GROUP BY n, category, capacity
+"""
+
 RANK_TAILORS_SQL = """
 WITH st AS (""" + ROSTER_STATUS_SQL + """),
 cs AS (""" + CATEGORY_SPEEDS_SQL + """),

@@ -284,3 +284,44 @@ SELECT id, project_name, clothes_type, amount, purchases_total,
        CAST(price_per_item AS DOUBLE) AS price_per_piece
 FROM (""" + PROJECT_PNL_FULL_SQL + """) x
 """
+
+
+def supplier_price_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Price per unit by supplier, item and month, and its change, to see who raises prices."""
+    return fin.supplier_price_drift(read_table(spark, root, "purchases"), read_table(spark, root, "suppliers"))
+
+
+def reconcile_purchases_with_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Projects and items whose purchases and stock receipts disagree."""
+    return fin.reconcile_purchases_with_stock(read_table(spark, root, "purchases"), read_table(spark, root, "inventory"))
+
+
+SUPPLIER_PRICE_DRIFT_SQL = """
+WITH m AS (
+  SELECT supplier_id, item, unit, CAST(date_trunc('month', date) AS DATE) AS month, count(*)::BIGINT AS lines,
+         sum(price)::DOUBLE / sum(amount)::DOUBLE AS unit_price
+  FROM (SELECT DISTINCT ON (id) * FROM purchases ORDER BY id) p
+  WHERE supplier_id IS NOT NULL AND item IS NOT NULL AND unit IS NOT NULL AND date IS NOT NULL
+    AND amount > 0 AND price >= 0
+  GROUP BY ALL),
+w AS (SELECT *, lag(unit_price) OVER s AS previous_price, first(unit_price) OVER s AS first_price
+      FROM m WINDOW s AS (PARTITION BY supplier_id, item, unit ORDER BY month))
+SELECT w.supplier_id, item, unit, month, s.name AS supplier_name, lines, unit_price, previous_price,
+       unit_price / nullif(previous_price, 0) AS ratio, unit_price / nullif(first_price, 0) AS since_first
+FROM w LEFT JOIN suppliers s ON s.id = w.supplier_id
+"""
+
+RECONCILE_PURCHASES_WITH_STOCK_SQL = """
+WITH p AS (SELECT project_id, item, count(*) AS n, coalesce(sum(amount), 0) AS total
+           FROM (SELECT DISTINCT ON (id) * FROM purchases ORDER BY id) x GROUP BY ALL),
+r AS (SELECT project_id, fabric_type AS item, count(*) AS n, coalesce(sum(amount), 0) AS total
+      FROM (SELECT DISTINCT ON (id) * FROM inventory ORDER BY id) x
+      WHERE direction = 'IN' AND reason = 'purchase' GROUP BY ALL)
+SELECT CASE WHEN p.n IS NULL THEN r.project_id ELSE p.project_id END AS project_id,
+       CASE WHEN p.n IS NULL THEN r.item ELSE p.item END AS item,
+       coalesce(p.n, 0)::BIGINT AS purchase_lines, coalesce(r.n, 0)::BIGINT AS movement_lines,
+       coalesce(p.total, 0)::DECIMAL(38,3) AS purchased, coalesce(r.total, 0)::DECIMAL(38,3) AS received,
+       (coalesce(p.total, 0) - coalesce(r.total, 0))::DECIMAL(38,3) AS missing
+FROM p FULL JOIN r ON p.project_id IS NOT DISTINCT FROM r.project_id AND p.item IS NOT DISTINCT FROM r.item
+WHERE coalesce(p.n, 0) <> coalesce(r.n, 0) OR coalesce(p.total, 0) <> coalesce(r.total, 0)
+"""

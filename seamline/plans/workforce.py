@@ -264,3 +264,39 @@ FROM (""" + BOARD_SQL + """) b
 WHERE b.status = 'assigned' AND b.deadline < DATE '2025-07-01'
   AND b.project_id IN (SELECT id FROM projects WHERE status = 'ongoing')
 """
+
+
+def assignment_cycle_time(spark: SparkSession, root: str) -> DataFrame:
+    """Days from handing work to a tailor until it is paid, per tailor."""
+    return wf.assignment_cycle_time(*(read_table(spark, root, t) for t in ("assignment_log", "assignments", "tailors")))
+
+
+def tailor_punctuality(spark: SparkSession, root: str) -> DataFrame:
+    """How often each tailor hands work in by the deadline, beside the roster's rating."""
+    return wf.tailor_punctuality(*(read_table(spark, root, t) for t in (
+        "assignment_log", "assignments", "projects", "tailors", "roster")))
+
+
+ASSIGNMENT_CYCLE_TIME_SQL = """
+WITH s AS (SELECT assignment_id, min(changed_at) AS start FROM assignment_log WHERE status = 'assigned' GROUP BY 1),
+e AS (SELECT l.assignment_id, s.start, min(changed_at) AS paid
+      FROM assignment_log l JOIN s USING (assignment_id)
+      WHERE status = 'paid' AND changed_at >= s.start GROUP BY ALL)
+SELECT a.tailor_id, t.name AS tailor_name, count(*)::BIGINT AS paid_assignments,
+       avg(epoch(e.paid - e.start) / 86400) AS mean_days, max(epoch(e.paid - e.start) / 86400) AS longest_days
+FROM assignments a JOIN e ON e.assignment_id = a.id LEFT JOIN tailors t ON t.id = a.tailor_id
+WHERE a.tailor_id IS NOT NULL GROUP BY ALL
+"""
+
+TAILOR_PUNCTUALITY_SQL = """
+WITH h AS (SELECT assignment_id, CAST(min(changed_at) AS DATE) AS day
+           FROM assignment_log WHERE status = 'submitted' GROUP BY 1 HAVING min(changed_at) IS NOT NULL)
+SELECT t.id AS tailor_id, t.name, count(*)::BIGINT AS handed_in,
+       count(*) FILTER (WHERE h.day <= p.deadline)::BIGINT AS on_time,
+       count(*) FILTER (WHERE h.day <= p.deadline) / count(*) AS on_time_share,
+       avg(greatest(0, date_diff('day', p.deadline, h.day))) AS mean_days_late,
+       (SELECT min(punctual) FROM roster r WHERE r.name = t.name) AS rated_punctual
+FROM assignments a JOIN h ON h.assignment_id = a.id JOIN projects p ON p.id = a.project_id
+JOIN tailors t ON t.id = a.tailor_id
+WHERE p.deadline IS NOT NULL GROUP BY t.id, t.name
+"""

@@ -51,8 +51,9 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
-def distinct_rows(df: DataFrame, key: str = "id") -> DataFrame:
+def distinct_rows(df: DataFrame, *columns: str, key: str = "id") -> DataFrame:
     """One row per ``key`` for ledgers where a repeated key is a repeated
     delivery of the same row. Shuffles once on the key, which is close to
-    unique, so no task gets a hot group."""
-    return df.dropDuplicates([key])
+    unique, so no task gets a hot group. Name the ``columns`` needed beside it:
+    whole small rows are then told apart by hashing, without sorting the ledger."""
+    return df.select(key, *columns).distinct() if columns else df.dropDuplicates([key])
