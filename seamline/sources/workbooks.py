@@ -12,13 +12,15 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from seamline.operators.common import ship_by_value
+from seamline.operators.common import materialize, ship_by_value
 
 ship_by_value(__name__)
 
@@ -38,6 +40,9 @@ RAW_ROWS = T.StructType([
     *[T.StructField(c, T.StringType()) for c in ORDER_HEADERS.values()],
 ])
 
+COLUMNS = [*RAW_ROWS.fieldNames(), "problem"]
+ROWS_AT_ONCE = 10_000
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -70,56 +75,79 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
 
 
-def sheet_cells(content: bytes) -> list[tuple[int, dict[int, str]]]:
-    """(row number, {column index: text}) for every row of the first sheet."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        strings = _shared_strings(z)
-        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    out = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        cells = {}
-        for c in row.findall("m:c", _NS):
-            ref = _REF.match(c.get("r", ""))
-            kind = c.get("t")
-            if kind == "inlineStr":
-                text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-            else:
-                v = c.find("m:v", _NS)
-                text = None if v is None else (v.text or "")
+def sheet_rows(z: zipfile.ZipFile):
+    """(row number, {column index: text}) for every row of the first sheet, one at a time. Rows and
+    cells without a reference follow the one before them."""
+    strings, number = _shared_strings(z), 0
+    tag = f"{{{_NS['m']}}}"
+    with z.open(_first_sheet_path(z)) as sheet:
+        for _, row in ET.iterparse(sheet):
+            if row.tag != f"{tag}row":
+                continue
+            number = int(row.get("r") or number + 1)
+            cells, at = {}, -1
+            for c in row.findall("m:c", _NS):
+                ref = _REF.match(c.get("r", ""))
+                at = _column_index(ref.group(1)) if ref else at + 1
+                kind, v = c.get("t"), c.find("m:v", _NS)
+                if kind == "inlineStr":
+                    text = "".join(t.text or "" for t in c.iter(f"{tag}t"))
+                else:
+                    text = None if v is None else (v.text or "")
                 if kind == "s" and text is not None:
                     text = strings[int(text)]
-            if ref and text is not None:
-                cells[_column_index(ref.group(1))] = text
-        out.append((int(row.get("r")), cells))
-    return out
+                if text is not None:
+                    cells[at] = text
+            row.clear()
+            yield number, cells
+
+
+def _orders(name: str, content: bytes):
+    """The rows of one workbook, or, if any of it can't be read, one row that says why. The file is
+    read to its end first, so a damaged one gives no rows at all."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as z:
+            header = None
+            for _, cells in sheet_rows(z):
+                header = cells if header is None else header
+            where = {ORDER_HEADERS[h.strip()]: i for i, h in (header or {}).items() if h.strip() in ORDER_HEADERS}
+            if header and not where:
+                raise ValueError("no known column in the first row")
+            for number, cells in islice(sheet_rows(z), 1, None):
+                yield (name, number, *[cells.get(where.get(c)) for c in ORDER_HEADERS.values()], None)
+    except (zipfile.BadZipFile, zlib.error, ET.ParseError, LookupError, ValueError, AttributeError, EOFError) as e:
+        yield (name, None, *[None] * len(ORDER_HEADERS), f"{type(e).__name__}: {e}")
 
 
 def _unpack(batches):
     for pdf in batches:
-        rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            parsed = sheet_cells(bytes(content))
-            if not parsed:
-                continue
-            header_row, header = parsed[0]
-            where = {ORDER_HEADERS[h.strip()]: i for i, h in header.items() if h.strip() in ORDER_HEADERS}
-            name = path.rsplit("/", 1)[-1]
-            for number, cells in parsed[1:]:
-                rec = {"source_file": name, "sheet_row": number}
-                for col in ORDER_HEADERS.values():
-                    rec[col] = cells.get(where[col]) if col in where else None
-                rows.append(rec)
-        yield pd.DataFrame(rows, columns=RAW_ROWS.fieldNames())
+            rows = _orders(path.rsplit("/", 1)[-1], bytes(content))
+            while part := list(islice(rows, ROWS_AT_ONCE)):
+                yield pd.DataFrame(part, columns=COLUMNS, dtype=object)
 
 
-def read_order_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows of the first sheet of every ``*.xlsx`` under ``folder``:
-    file name, row number in the sheet (the header is row 1) and the six
-    order columns as text. Files are spread over tasks; each is parsed on
-    an executor."""
+def parse_order_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows of the first sheet of every ``*.xlsx`` under ``folder``: file name, row number in
+    the sheet (the header is row 1), the six order columns as text, and ``problem``. A file that
+    can't be read gives one row with the reason there; one of zero bytes is passed over by Spark. Files are spread over tasks; each is
+    parsed row by row on an executor, and Spark hands over a bounded amount of files at once."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
-    return files.mapInPandas(_unpack, RAW_ROWS)
+    return files.mapInPandas(_unpack, T.StructType([*RAW_ROWS.fields, T.StructField("problem", T.StringType())]))
+
+
+def read_order_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all readable workbooks under ``folder``."""
+    return parse_order_workbooks(spark, folder).where("problem IS NULL").drop("problem")
+
+
+def load_order_workbooks(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of all readable workbooks under ``folder``, and the files set aside with their
+    ``problem``. The files are parsed once."""
+    parsed = materialize(parse_order_workbooks(spark, folder), "order-workbooks")
+    return (parsed.where("problem IS NULL").drop("problem"),
+            parsed.where("problem IS NOT NULL").select("source_file", "problem"))
 
 
 def _cell_xml(col: int, row: int, text: str | None) -> str:

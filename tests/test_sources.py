@@ -2,8 +2,10 @@
 the table store, and the imports replayed in plain Python."""
 
 import datetime as dt
+import io
 import os
 import re
+import zipfile
 from decimal import Decimal, InvalidOperation
 
 import pandas as pd
@@ -15,7 +17,7 @@ from seamline.plans import sources as jobs
 from seamline.sources import ingest
 from seamline.sources.roster_csv import load_roster_csv, read_roster_csv, write_roster_csv
 from seamline.sources.tables import read_table
-from seamline.sources.workbooks import read_order_workbooks, workbook_bytes
+from seamline.sources.workbooks import load_order_workbooks, read_order_workbooks, workbook_bytes
 from tests.compare import data_root
 from tests.rows import roster
 
@@ -80,6 +82,38 @@ def test_workbooks_are_read_per_file(spark, scratch):
     assert got[("b.xlsx", 2)]["project_name"] == "Name" and got[("b.xlsx", 2)]["realized"] == "9"
 
 
+def test_damaged_workbooks_are_set_aside(spark, scratch):
+    """Workbooks made up for the test: cut short, not a workbook, with broken XML or other columns."""
+    folder = os.path.join(scratch, "books")
+    os.makedirs(folder)
+    header = ["ITEM PROJECT", "INSTANSI", "TANGGAL PEMESANAN", "QTY", "HARGA", "REALISASI"]
+    good = workbook_bytes([(1, header)] + [(n, [f"Order {n}", "C", None, "1", "2", "3"]) for n in range(2, 25_002)])
+    for name, content in {
+            "good": good, "short": good[:len(good) // 2], "text": b"not a workbook",
+            "other": workbook_bytes([(1, ["A", "B"]), (2, ["1", "2"])]), "header": workbook_bytes([(1, header)]),
+            "unnumbered": re_zipped(workbook_bytes([(1, header), (2, ["X"]), (3, ["Y", "Z"])]), r' r="[A-Z]*[0-9]+"', ""),
+            "broken": re_zipped(workbook_bytes([(1, header), (2, ["X"]), (3, ["Y"])]), "</sheetData>", "<row")}.items():
+        with open(os.path.join(folder, f"{name}.xlsx"), "wb") as fh:
+            fh.write(content)
+    rows, rejects = load_order_workbooks(spark, folder)
+    counts = {r["source_file"]: r["count"] for r in rows.groupBy("source_file").count().collect()}
+    assert counts == {"good.xlsx": 25_000, "unnumbered.xlsx": 2}
+    assert {r["source_file"] for r in rejects.collect() if r["problem"]} == {
+        f"{n}.xlsx" for n in ("short", "text", "other", "broken")}
+    got = rows.where("source_file = 'unnumbered.xlsx'").orderBy("sheet_row").collect()
+    assert [(r["sheet_row"], r["project_name"], r["customer_name"]) for r in got] == [(2, "X", None), (3, "Y", "Z")]
+
+
+def re_zipped(workbook, pattern, text):
+    """The workbook with its sheet's XML changed."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(workbook)) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            part = old.read(name).decode()
+            new.writestr(name, re.sub(pattern, text, part) if "sheet1" in name else part)
+    return out.getvalue()
+
+
 def test_store_round_trip_and_missing_table(spark, data_dir, scratch):
     out = os.path.join(scratch, "store")
     counts = {r["table"]: r["rows"] for r in jobs.store_tables(spark, data_root("odd"), out).collect()}
