@@ -114,12 +114,11 @@ def _by_text(texts: DataFrame, key: str) -> DataFrame:
 def without_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row for each group of equal texts, all columns as they
     were. Of rows that repeat a key and text one stays, always the same."""
-    stay = exact_copies(docs, key, text).where("kept").select(F.col(key).alias("_id"), F.col("digest").alias("_digest"))
-    marked = docs.withColumn("_digest", sha256(normalised(text)))
-    joined = marked.join(stay.withColumnRenamed("_digest", "_kept_digest"),
-                         (F.col("_digest") == F.col("_kept_digest")) & F.col(key).eqNullSafe(F.col("_id")))
-    repeat = Window.partitionBy("_digest", key).orderBy(F.xxhash64(*docs.columns))
-    return joined.withColumn("_repeat", F.row_number().over(repeat)).where("_repeat = 1").select(docs.columns)
+    stay = exact_copies(docs, key, text).where("kept").select(F.col(key).alias("stay_id"), F.col("digest").alias("stay_digest"))
+    marked = docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), sha256(normalised(text)).alias("digest"))
+    joined = marked.join(stay, (F.col("digest") == F.col("stay_digest")) & F.col("id").eqNullSafe(F.col("stay_id")))
+    repeat = Window.partitionBy("digest", "id").orderBy(F.xxhash64("row"))
+    return joined.withColumn("nth", F.row_number().over(repeat)).where("nth = 1").select("row.*")
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -107,7 +107,7 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
             .withColumn("slots", F.sum("draws").over(Window.partitionBy())).where("draws > 0"))
     # A large source has most draws: its row becomes many before they are made.
     spread = (plan.withColumn("from", F.explode(F.sequence(F.lit(0), F.col("draws") - 1, F.lit(DRAWS_PER_ROW))))
-              .repartition("source", "from")
+              .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "from")
               .withColumn("draw", F.explode(F.sequence(
                   "from", F.least(F.col("from") + DRAWS_PER_ROW, F.col("draws")) - 1))))
     draws = (spread.withColumn("pass", F.floor(F.col("draw") / F.col("blocks")))
@@ -122,7 +122,8 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
               .withColumn("from", F.greatest(F.col("begin"), F.col("block") * block))
               .withColumn("words", F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * block) - F.col("from"))
               .select("id", "print", "source", "block", (F.col("from") - F.col("begin")).alias("first_word"), "words"))
-    manifest = pieces.join(draws, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b"))).select(
+    # There are as many draws as blocks, which Spark can't tell from the few rows they are made of.
+    manifest = pieces.join(draws.hint("merge"), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b"))).select(
         "id", "print", "pass", "shard", "slot", "first_word", "words")
     return layout, targets, manifest
 
@@ -137,17 +138,19 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
     beside = Window.partitionBy("id", "print", "pass").orderBy("first_word")
     gap = F.coalesce(F.lag(F.col("first_word") + F.col("words")).over(beside) != F.col("first_word"), F.lit(True))
     runs = (manifest.withColumn("run", F.sum(gap.cast("int")).over(beside)).groupBy("id", "print", "pass", "run")
-            .agg(F.min("first_word").alias("_first"), F.sum("words").alias("_words"))
-            .select(F.col("id").alias("_id"), F.col("print").alias("_print"), "_first", "_words"))
-    own = docs.withColumn("_own", F.xxhash64(text)).dropDuplicates([key, "_own"])
-    taken = own.join(runs, F.col(key).eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_print")))
-    words = F.split(F.regexp_replace(text, r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    whole = (F.col("_first") == 0) & (F.col("_words") == F.regexp_count(text, F.lit(WORD)))
-    cut = F.array_join(F.slice(words, (F.col("_first") + 1).cast("int"), F.col("_words").cast("int")), "")
-    taken = taken.withColumn(text, F.when(whole, F.col(text)).otherwise(cut))
+            .agg(F.min("first_word").alias("first"), F.sum("words").alias("words")))
+    own = (docs.select(F.struct("*").alias("row"), F.col(key).alias("own_id"), F.xxhash64(text).alias("own_print"))
+           .dropDuplicates(["own_id", "own_print"]))
+    taken = own.join(runs, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_print") == F.col("print")))
+    full = F.col("row")[text]
+    words = F.split(F.regexp_replace(full, r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    whole = (F.col("first") == 0) & (F.col("words") == F.regexp_count(full, F.lit(WORD)))
+    cut = F.array_join(F.slice(words, (F.col("first") + 1).cast("int"), F.col("words").cast("int")), "")
+    taken = taken.select("row", F.when(whole, full).otherwise(cut).alias("cut"))
+    new = {text: F.col("cut")}
     if "n_chars" in docs.columns:
-        taken = taken.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    return taken.select(docs.columns)
+        new["n_chars"] = F.length("cut").cast(docs.schema["n_chars"].dataType)
+    return taken.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def document_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -162,6 +165,6 @@ def document_shares(spark: SparkSession, root: str) -> DataFrame:
     share = F.floor(F.coalesce("all_taken", F.lit(0)) / F.col("alike"))
     rest = F.coalesce("all_taken", F.lit(0)) % F.col("alike")
     return (rows.join(taken, F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print")), "left")
-            .join(F.broadcast(targets.withColumnRenamed("source", "s")), F.col("source").eqNullSafe(F.col("s")))
+            .join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
             .select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                     (share + (F.col("nth") <= rest).cast("int")).cast("long").alias("taken"), "source"))

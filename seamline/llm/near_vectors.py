@@ -62,6 +62,15 @@ def vectors_of(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
 
 
+def cosines(x: np.ndarray, y: np.ndarray, least: float) -> np.ndarray:
+    """Similarities of all rows of ``x`` and ``y``. The last bits of a matrix product depend on what
+    else is in the matrix; so those next to ``least`` are computed one by one, the same everywhere."""
+    sim = x @ y.T
+    i, j = np.nonzero(np.abs(sim - least) < 1e-9)
+    sim[i, j] = (x[i] * y[j]).sum(1)
+    return sim
+
+
 def by_dimension(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches, cut so that all vectors (third column) of one have the same dimension."""
     for batch in batches:
@@ -146,7 +155,7 @@ def tree_edges(vectors: DataFrame, labels: DataFrame, seed: int, least: float, k
     def compare(table: pa.Table) -> pa.Table:
         node, x = table.column("node").to_numpy(), vectors_of(table.column("vector").combine_chunks())
         group = table.column("component").to_numpy()
-        sim = np.where(group[:, None] == group[None, :], -2, x @ x.T)
+        sim = np.where(group[:, None] == group[None, :], -2, cosines(x, x, least))
         most = min(k, len(node) - 1)
         top = np.argpartition(-sim, most - 1, axis=1)[:, :most] if most else np.zeros((len(node), 0), int)
         sims = np.take_along_axis(sim, top, 1).ravel()
@@ -156,7 +165,7 @@ def tree_edges(vectors: DataFrame, labels: DataFrame, seed: int, least: float, k
     return dealt.select("label", "leaf", "part", "node", "vector", "component").groupBy("label", "leaf", "part").applyInArrow(compare, EDGE)
 
 
-def neighbours_of_neighbours(graph: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+def neighbours_of_neighbours(graph: DataFrame, vectors: DataFrame, least: float, k: int) -> DataFrame:
     """Edges between groups found by comparing the neighbours of every vector with each other.
     Of the vectors that name it as a neighbour, a vector brings its ``k`` nearest."""
     back = best_lists(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "sim"), k)
@@ -175,20 +184,20 @@ def neighbours_of_neighbours(graph: DataFrame, vectors: DataFrame, k: int) -> Da
                 i, j = np.nonzero(group[:, None] != group[None, :])
                 a.append(nodes[i])
                 b.append(nodes[j])
-                sims.append((x @ x.T)[i, j])
+                sims.append(cosines(x, x, least)[i, j])
             if a:
                 yield from nearest(np.concatenate(a), np.concatenate(b), np.concatenate(sims), k).to_batches()
 
     return importable(groups).mapInArrow(compare, EDGE)
 
 
-def descend(start: DataFrame, vectors: DataFrame, k: int, known: DataFrame | None = None, rounds: int = ROUNDS) -> DataFrame:
+def descend(start: DataFrame, vectors: DataFrame, least: float, k: int, known: DataFrame | None = None, rounds: int = ROUNDS) -> DataFrame:
     """Refine a neighbour graph until under one edge in a thousand is new. The edges of
     ``known`` lead to more neighbours, but are not part of the graph."""
     graph = materialize(best_lists(start, k), "neighbours")
     for _ in range(rounds):
         paths = graph if known is None else graph.unionByName(known)
-        better = materialize(best_lists(graph.unionByName(neighbours_of_neighbours(paths, vectors, k)), k), "neighbours")
+        better = materialize(best_lists(graph.unionByName(neighbours_of_neighbours(paths, vectors, least, k)), k), "neighbours")
         new = better.join(graph, ["a", "b"], "left_anti").count()
         graph = better
         if new * 1000 <= graph.count():
@@ -206,15 +215,15 @@ def linked_groups(vectors: DataFrame, groups: DataFrame | None, graph: DataFrame
         else:
             placed = materialize(vectors.join(groups, "node", "left")
                                  .withColumn("component", F.coalesce("component", "node")), "grouped-vectors")
-        graph = descend(tree_edges(placed, labels, next(seeds), least, k), placed, k, graph)
-        links = graph.where(F.col("sim") >= least - 1e-9).select("a", "b")
+        graph = descend(tree_edges(placed, labels, next(seeds), least, k), placed, least, k, graph)
+        links = graph.where(F.col("sim") >= least).select("a", "b")
         if groups is not None:
             if links.isEmpty():
                 return groups, graph
             links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
         groups = materialize(components(links), "linked-vectors")
         lists = graph.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.min("sim").alias("low"))
-        if lists.where((F.col("n") >= k) & (F.col("low") >= least - 1e-9)).isEmpty():
+        if lists.where((F.col("n") >= k) & (F.col("low") >= least)).isEmpty():
             return groups, graph
 
 
@@ -228,7 +237,7 @@ def link_counts(groups: DataFrame, vectors: DataFrame, least: float) -> DataFram
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         node, x = table.column("node").to_numpy(), vectors_of(table.column("vector").combine_chunks())
-        near = x @ x.T >= least
+        near = cosines(x, x, least) >= least
         np.fill_diagonal(near, False)
         if key[1].as_py() != key[2].as_py():  # pairs within a block are another unit's
             own = table.column("own").to_numpy()
@@ -264,7 +273,7 @@ def audit(vectors: DataFrame, groups: DataFrame, counts: DataFrame, least: float
             size = len(batch.column(2)[0].as_py())
             if size in sought:
                 at, x = sought[size]
-                near = vectors_of(batch.column(2)) @ x.T >= least
+                near = cosines(vectors_of(batch.column(2)), x, least) >= least
                 near &= batch.column(1).to_numpy()[:, None] == label[None, at]
                 near &= batch.column(0).to_numpy()[:, None] != node[None, at]
                 total[at] += batch.column(3).to_numpy() @ near

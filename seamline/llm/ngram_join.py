@@ -34,7 +34,6 @@ from seamline.operators.common import materialize
 
 MARK_BITS = 27
 BLOCK = 128
-BROADCAST_ROWS = 1_000_000
 
 
 def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
@@ -120,13 +119,19 @@ def marked_sets(docs: DataFrame, key: str, text: str, n: int, bitmap: np.ndarray
 def rare_first(sets: DataFrame, percent: int) -> DataFrame:
     """(set, hash) for the shingles among which similar sets share one at least: the
     rarest ``size - needed + 1`` of each set. Shingles of a single set are the rarest of all,
-    so they are only counted, and a set with enough of them is similar to none."""
-    rows = sets.select("set", "size", F.explode("hashes").alias("hash"))
-    shared = rows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("hash"))).where("n > 1")
+    so they are only counted, and a set with enough of them is similar to none.
+
+    A shingle is carried as one number that sorts by how many sets hold it, then by its hash.
+    This shortens the hash by 16 bits, so two shingles may rarely pass for one; then sets are
+    compared that need not be."""
+    rows = sets.select("set", F.explode("hashes").alias("hash"))
+    holders = F.count(F.lit(1)).over(Window.partitionBy("hash"))
+    code = F.shiftleft(F.least(F.col("n"), F.lit(32_767)), 48).bitwiseOR(F.shiftrightunsigned("hash", 16))
+    shared = rows.withColumn("n", holders).where("n > 1").select("set", code.alias("code"))
     places = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - (F.col("size") - F.size("all"))
-    return (shared.groupBy("set", "size").agg(F.array_sort(F.collect_set(F.struct("n", "hash"))).alias("all"))
-            .withColumn("places", places.cast("int")).where("places > 0")
-            .select("set", F.explode(F.slice("all", F.lit(1), F.col("places"))).alias("e")).select("set", "e.hash"))
+    return (shared.groupBy("set").agg(F.array_sort(F.collect_set("code")).alias("all"))
+            .join(sets.select("set", "size").distinct(), "set").withColumn("places", places.cast("int")).where("places > 0")
+            .select("set", F.explode(F.slice("all", F.lit(1), F.col("places"))).alias("hash")))
 
 
 class Lists:
@@ -194,7 +199,7 @@ def links_in_block(names: list[int], sets: list[np.ndarray], side: list[int], pe
 
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) that connect all similar ``sets`` (set, size, hashes)."""
-    first = rare_first(sets, percent)
+    first = materialize(rare_first(sets, percent), "rare-shingles")
     heads = first.groupBy("hash").agg(F.min("set").alias("head"), F.max("set").alias("last")).where("head != last")
     near = components(first.join(heads.select("hash", "head"), "hash").select(F.col("set").alias("a"), F.col("head").alias("b"))
                       .distinct())
@@ -249,9 +254,8 @@ def without_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", **
     name = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("print"))
     groups = similar_documents(docs.select(name.alias("name"), F.col(text).alias("text")), "name", "text", **options)
     gone = materialize(groups.where("name != component_id").select("name").distinct(), "similar-documents")
-    if gone.count() <= BROADCAST_ROWS:  # ids and hashes, 32 MB at most
-        gone = F.broadcast(gone)
-    return docs.withColumn("_name", name).join(gone.withColumnRenamed("name", "_name"), "_name", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), name.alias("name"))
+    return rows.join(gone, "name", "left_anti").select("row.*")
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

@@ -70,13 +70,13 @@ def token_counts(docs: DataFrame, tokenizer_file: str, text: str = "text",
     Repeated rows are counted each. An earlier ``n_tokens`` column is replaced."""
     shipped = ship_tokenizer(docs.sparkSession, tokenizer_file)
     kept = [c for c in docs.columns if c not in (text, "n_tokens")]
-    source = docs.select(*kept, F.col(text).alias("_text"))
+    source = docs.select(*kept, text)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(shipped.value)
         for batch in batches:
-            for part in slices(batch, "_text", SLICE_BYTES):
-                texts = part.column("_text")
+            for part in slices(batch, text, SLICE_BYTES):
+                texts = part.column(text)
                 chars = pa.compute.fill_null(pa.compute.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
                 huge = chars > chunk_chars + overlap_chars
                 n = table.counts(pa.compute.if_else(pa.array(huge), "", texts) if huge.any() else texts)

@@ -14,8 +14,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from seamline.llm.words import hash_spans, mix, slices, text_buffers
 from seamline.llm.workers import importable
@@ -102,60 +103,74 @@ def fit(slot: np.ndarray, row: np.ndarray, grade: np.ndarray, steps: int = 300,
     return weights.astype(np.float32), cuts[1:-1]
 
 
+@F.arrow_udf(ArrayType(IntegerType()))
+def _feature_lists(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The hashed features of each text."""
+    for column in texts:
+        out = []
+        for part in slices(pa.record_batch([column], ["text"]), "text"):
+            slot, row = features(part.column("text"))
+            ends = np.searchsorted(row, np.arange(part.num_rows + 1))
+            out.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(slot, pa.int32())))
+        yield pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
+
+
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
           most_rows: int = 12_000) -> tuple:
     """Fit on at most ``most_rows`` labelled documents, half of them toxic where there
     are as many, chosen by a hash of the key. Rows without a label are left out. Without
-    any labelled document the model finds nothing toxic."""
+    any labelled document the model finds nothing toxic. Texts stay on the executors; only
+    the numbers of their features come to the driver."""
     known = labels.where(F.col(toxic).isNotNull() & F.col(key).isNotNull()).select(
         F.col(key).alias("_id"), (F.col(toxic) > 0).cast("int").alias("_toxic"))
     halves = [known.where(F.col("_toxic") == t).orderBy(F.xxhash64("_id"), "_id").limit(most_rows // 2) for t in (0, 1)]
-    sample = (docs.join(F.broadcast(halves[0].unionByName(halves[1])), F.col(key) == F.col("_id"))
-              .select(F.coalesce(F.col(text), F.lit("")).alias("text"), "_toxic").toArrow())
-    slots, numbers, marks, n = [], [], [], 0
-    for batch in sample.to_batches():
-        for piece in slices(batch, "text"):
-            slot, row = features(piece.column("text"))
-            slots.append(slot)
-            numbers.append(row + n)
-            marks.append(piece.column("_toxic").to_numpy(zero_copy_only=False))
-            n += piece.num_rows
-    if not n:
+    chosen = docs.select(F.col(key).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text")).join(
+        F.broadcast(halves[0].unionByName(halves[1])), "_id")
+    sample = importable(chosen).select("_toxic", _feature_lists("_text").alias("slots")).toArrow()
+    if not sample.num_rows:
         return np.zeros(1 << BITS, np.float32), np.array([np.inf])
-    slot, row, mark = np.concatenate(slots), np.concatenate(numbers), np.concatenate(marks).astype(float)
+    lists, mark = sample.column("slots").combine_chunks(), sample.column("_toxic").to_numpy().astype(float)
+    slot, row = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
     z = telling(slot, row, mark)
     used = np.abs(z[slot]) > SIGNIFICANT
     return fit(slot[used], row[used], grades(slot, row, mark, z))
 
 
-def severity(docs: DataFrame, model: tuple, text: str = "text") -> DataFrame:
-    """``docs`` with ``expected_severity`` (0 up to the highest grade) and
-    ``toxic`` (more likely than not above grade 0). A null, empty or wordless text has
-    severity 0. Columns of ``docs`` with these names are replaced."""
+def severity_of(docs: DataFrame, model: tuple, text: str = "text") -> Column:
+    """Column of ``docs`` with ``expected_severity`` and ``toxic`` of a text. Only the text goes to
+    Python; all other columns stay where they are."""
     weights, cuts = model
-    shipped = docs.sparkSession.sparkContext.broadcast(weights)
-    kept = [c for c in docs.columns if c not in ("expected_severity", "toxic")]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, text):
-                slot, row = features(part.column(text))
+    shipped = importable(docs).sparkSession.sparkContext.broadcast(weights)
+
+    @F.arrow_udf("expected_severity double, toxic boolean")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
+            sums, marks = [np.zeros(0)], [np.zeros(0, bool)]
+            for part in slices(pa.record_batch([column], ["text"]), "text"):
+                slot, row = features(part.column("text"))
                 n = np.bincount(row, minlength=part.num_rows)
                 total = np.bincount(row, weights=shipped.value[slot], minlength=part.num_rows)
                 chances = 1 / (1 + np.exp(np.clip(cuts[None, :] - total[:, None], -40, 40)))
                 chances[n == 0] = 0
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(chances.sum(1)), pa.array(chances[:, 0] > 0.5)],
-                    [*kept, "expected_severity", "toxic"])
+                sums.append(chances.sum(1))
+                marks.append(chances[:, 0] > 0.5)
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate(sums)), pa.array(np.concatenate(marks))],
+                                             ["expected_severity", "toxic"])
 
-    schema = (docs.select(*kept).withColumn("expected_severity", F.lit(0.0)).withColumn("toxic", F.lit(True)).schema)
-    return importable(docs.select(*kept)).mapInArrow(score, schema)
+    return score(F.col(text))
+
+
+def severity(docs: DataFrame, model: tuple, text: str = "text") -> DataFrame:
+    """``docs`` with ``expected_severity`` (0 up to the highest grade) and
+    ``toxic`` (more likely than not above grade 0). A null, empty or wordless text has
+    severity 0. Columns of ``docs`` with these names are replaced."""
+    kept = [c for c in docs.columns if c not in ("expected_severity", "toxic")]
+    return docs.select(F.struct(*kept).alias("row"), severity_of(docs, model, text).alias("found")).select("row.*", "found.*")
 
 
 def without_toxic(docs: DataFrame, model: tuple, text: str = "text") -> DataFrame:
     """``docs`` without the rows found toxic, all columns as they were."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("_text"))
-    return severity(rows, model, "_text").where("NOT toxic").select("row.*")
+    return docs.where(~severity_of(docs, model, text)["toxic"])
 
 
 def document_severity(spark: SparkSession, root: str) -> DataFrame:
