@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seamline import schemas
 from seamline.operators import changes as ch
-from seamline.operators import contacts
+from seamline.operators import contacts, materials, payroll
 from seamline.operators.common import materialize
 from seamline.plans import AS_OF
 from seamline.schemas import WORKING_TABLES
@@ -124,6 +124,28 @@ def apply_supplier_changes(spark: SparkSession, root: str, out_dir: str | None =
     return _write_all(spark, "apply_supplier_changes", {"suppliers": nxt, "refused": refused}, out_dir, "suppliers")
 
 
+def pay_submitted_work(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Pay all work handed in, at the project's current fee. Writes the next assignments and
+    tailors (paid ones are idle again), a payslip per tailor and the work that can't be paid,
+    with the reason (``held``). Returns the paid assignments."""
+    assignments, projects, tailors = _t(spark, root, "assignments", "projects", "tailors")
+    due = materialize(payroll.due_work(assignments, projects, tailors), "due-work")
+    paid = due.where("reason IS NULL").drop("reason")
+    return _write_all(spark, "pay_submitted_work", {
+        "assignments": payroll.with_payments(assignments, paid), "tailors": ch.set_status(tailors, paid, "idle"),
+        "payslips": payroll.payslips(paid), "held": due.where("reason IS NOT NULL"), "paid": paid}, out_dir, "paid")
+
+
+def unify_material_names(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Give every material one spelling. Writes the next inventory and purchases, alike but for
+    the names, and returns every old spelling with the material it now stands for."""
+    inventory, purchases = _t(spark, root, "inventory", "purchases")
+    spellings = materialize(materials.material_spellings(inventory, purchases), "materials")
+    return _write_all(spark, "unify_material_names", {
+        "inventory": materials.with_material(inventory, "fabric_type", spellings),
+        "purchases": materials.with_material(purchases, "item", spellings), "spellings": spellings}, out_dir, "spellings")
+
+
 LEDGER_COLUMNS = ["id", "source", "source_id", "fabric_type", "amount", "direction", "reason", "project_id", "created_at"]
 
 
@@ -304,3 +326,22 @@ WHERE u.item IS NOT NULL AND regexp_replace(u.item, '^\\s+|\\s+$', '', 'g') <> '
   AND u.unit IN ('meter', 'roll', 'pcs', 'kg', 'pack')
   AND (u.project_id IS NULL OR u.project_id IN (SELECT id FROM projects WHERE status = 'ongoing'))
 """
+
+PAY_SUBMITTED_WORK_SQL = """
+SELECT a.id, a.project_id, a.tailor_id, t.name AS tailor_name, a.amount_assigned,
+       (p.tailor_fee_per_item * a.amount_assigned)::DECIMAL(18,2) AS wage
+FROM assignments a JOIN projects p ON p.id = a.project_id JOIN tailors t ON t.id = a.tailor_id
+WHERE a.status = 'submitted' AND p.tailor_fee_per_item * a.amount_assigned BETWEEN 0 AND 9999999999999999.99
+"""
+
+UNIFY_MATERIAL_NAMES_SQL = r"""
+WITH names AS (
+    SELECT spelling, count(*) AS lines FROM (
+        SELECT DISTINCT 'i', id, fabric_type AS spelling FROM inventory
+        UNION ALL SELECT DISTINCT 'p', id, item FROM purchases) WHERE spelling IS NOT NULL GROUP BY spelling),
+forms AS (SELECT *, trim(regexp_replace(spelling, '[ \t\r\n\x{A0}]+', ' ', 'g')) AS form FROM names),
+ranked AS (SELECT form, row_number() OVER (PARTITION BY lower(form) ORDER BY sum(lines) DESC, form) AS place
+           FROM forms GROUP BY form)
+SELECT f.spelling, r.form AS material, f.lines
+FROM forms f JOIN ranked r ON lower(r.form) = lower(f.form) AND r.place = 1
+"""

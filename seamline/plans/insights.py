@@ -1,11 +1,12 @@
-"""Estimates and models: sketch-based summaries of the ledgers and the
-tailor segment models."""
+"""Estimates and models: sketch-based summaries of the ledgers, the tailor
+segment models and the forecast of late work."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seamline.operators import segments, sketches
+from seamline.operators import lateness, segments, sketches
+from seamline.plans import AS_OF
 from seamline.sources.tables import read_table
 
 
@@ -32,3 +33,9 @@ def tailor_segments(spark: SparkSession, root: str) -> DataFrame:
 def predict_tailor_segment(spark: SparkSession, root: str) -> DataFrame:
     """The hand-given roster segment, learned and applied to every line."""
     return segments.predict_tailor_segment(read_table(spark, root, "roster"))
+
+
+def predict_late_work(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Work now in tailors' hands with the learned chance that it misses its deadline."""
+    return lateness.predict_late_work(*(read_table(spark, root, t) for t in (
+        "assignment_log", "assignments", "projects")), as_of)

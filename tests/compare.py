@@ -69,11 +69,18 @@ def rows_of_duck(con, sql, cols):
     return sorted(out, key=repr)
 
 
+def _close(a, b):
+    """Equal but for the last digits of sums, which depend on the order of adding up."""
+    return len(a) == len(b) and all(
+        x == y or isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-6)
+        for r, s in zip(a, b) for x, y in zip(r, s))
+
+
 def assert_same(df, con, sql, cols=None):
     cols = cols or df.columns
     a = rows_of_spark(df, cols)
     b = rows_of_duck(con, sql, cols)
-    if a != b:
+    if a != b and not _close(a, b):
         sa, sb = set(a), set(b)
         only_a = [r for r in a if r not in sb][:5]
         only_b = [r for r in b if r not in sa][:5]
