@@ -8,17 +8,20 @@ Retrieved notices are then verified by the exact share of their shingles in the
 notices differ in a word only, as those of GPL and LGPL: of these, a window keeps the one whose
 own wording it holds.
 
-Only windows that hold a shingle of some notice are hashed; no other can match. All of it is
-built-in functions, and only windows with such a shingle leave the scan, so a hot source or a
-notice in every document adds rows in proportion and no large group."""
+A notice that may lack a quarter of its shingles still shows one of any quarter and one more. So
+only windows that hold one of these telling shingles are hashed; no other can match. Each window
+is cut out by itself and long texts are taken in parts, so the time grows with the length of a
+text, also where notices fill it. All of it is built-in functions, and only such windows leave the
+scan, so a hot source or a notice in every document adds rows in proportion and no large group."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BANDS = 40
 SHINGLE = 5
+PART = 1 << 14  # shingles, a power of two
 
 # Short notices and opening passages, as their publishers word them.
 NOTICES = [
@@ -66,12 +69,10 @@ def with_shingles(df: DataFrame, text: str) -> DataFrame:
                 xxhash64(w[i], w[i + 1], w[i + 2], w[i + 3], w[i + 4])) ELSE array() END)[0]"""))
 
 
-def with_bands(df: DataFrame, grams: str) -> DataFrame:
-    """One row for each band of each row: the lowest hash of its shingles under that band's
-    hash function."""
-    lowest = F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.struct(
-        band.alias("band"), F.array_min(F.transform(grams, lambda g: F.xxhash64(g, band))).alias("low")))
-    return df.withColumn("_b", F.explode(lowest)).select("*", "_b.band", "_b.low").drop("_b")
+def bands(grams: str) -> Column:
+    """One number for each band: the band and the lowest hash of the shingles under its hash function."""
+    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.xxhash64(
+        band, F.array_min(F.transform(grams, lambda g: F.xxhash64(g, band)))))
 
 
 def rivals(license: str, sought: list[int], notices: list) -> list[tuple[list[int], list[int]]]:
@@ -82,38 +83,68 @@ def rivals(license: str, sought: list[int], notices: list) -> list[tuple[list[in
             if r.license != license and 2 * len(own & set(r.sought)) >= len(own)]
 
 
-def license_matches(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, key: str = "doc_id", text: str = "text",
-                    least: float = 0.75) -> DataFrame:
+def any_of(value: str, numbers: set[int]) -> str:
+    """SQL that tells whether ``value`` is one of ``numbers``."""
+    listed = (f"{n}L" if n > -2**63 else "-9223372036854775807L - 1L" for n in sorted(numbers))
+    return f"{value} IN ({', '.join(listed)})"
+
+
+def windows_to_check(telling: dict[int, set[int]]) -> str:
+    """SQL for the windows of ``part`` that hold a telling shingle of a notice sought in windows of that
+    width (a power of two), each as begin * 64 + the width's exponent. Both windows over a shingle are taken."""
+    per_width = []
+    for width, own in telling.items():
+        half, power = width // 2, width.bit_length() - 1
+        per_width.append(f"""flatten(transform(filter(hits, i -> {any_of('part[i]', own)}), i -> array(
+            i div {half} * {half} * 64 + {power}, greatest(0L, i div {half} - 1) * {half} * 64 + {power})))""")
+    everything = set().union(*telling.values())
+    return f"""transform(
+        array(filter(transform(part, (g, i) -> CASE WHEN {any_of('g', everything)} THEN i END), i -> i IS NOT NULL)),
+        hits -> array_distinct(flatten(array({', '.join(per_width)}))))[0]"""
+
+
+def license_matches(docs: DataFrame, notices: list[tuple[str, str]] | DataFrame = NOTICES, key: str = "doc_id",
+                    text: str = "text", least: float = 0.75) -> DataFrame:
     """One row per document and licence found in it: ``key``, ``license``, ``containment`` (the best
     share of a notice's shingles in one window) and ``first_word`` (where the first such window
     with a match begins).
 
-    Null, empty and short texts match nothing. Rows with the same key are one document. Notices of
-    fewer than five words can't be found. Other columns are ignored."""
+    ``notices`` are pairs of licence and text, or a table of them; whole licence texts may be among
+    them. Null, empty and short texts match nothing. Rows with the same key are one document. Notices
+    of fewer than five words can't be found. Other columns are ignored."""
     spark = docs.sparkSession
-    known = with_shingles(spark.createDataFrame(notices, "license string, notice string"), "notice").where("size(grams) > 0")
+    if not isinstance(notices, DataFrame):
+        notices = spark.createDataFrame(notices, "license string, notice string")
+    known = with_shingles(notices.toDF("license", "notice"), "notice").where("size(grams) > 0")
     # Window lengths are powers of two, twice the notice's length at least.
     known = known.select("license", F.array_distinct("grams").alias("sought"),
                          F.pow(2.0, F.ceil(F.log2(F.size("grams").cast("double"))) + 1).cast("int").alias("width"))
     rows = known.collect()  # as many as there are notices
-    sought = sorted({g for r in rows for g in r.sought})
-    widths = sorted({r.width for r in rows})
+    if not rows:
+        return docs.select(key, F.lit("").alias("license"), F.lit(0.0).alias("containment"), F.lit(0).alias("first_word")).limit(0)
+    telling = {}
+    for r in rows:
+        # A window that lacks all of these lacks too many for a match.
+        telling.setdefault(r.width, set()).update(sorted(r.sought)[:int((1 - least) * len(r.sought) + 1e-9) + 1])
     known = spark.createDataFrame([(r.license, r.sought, r.width, rivals(r.license, r.sought, rows)) for r in rows],
                                   "license string, sought array<long>, width int, rivals array<struct<own: array<long>, other: array<long>>>")
-    bands = with_bands(known, "sought")
-
-    found = (with_shingles(docs.select(F.col(key).alias("id"), F.col(text).alias("_text")), "_text").drop("_text")
-             .withColumn("hits", F.expr(f"""filter(transform(grams, (g, i) ->
-                CASE WHEN g IN ({", ".join(f"{g}L" if g > -2**63 else "-9223372036854775807L - 1L" for g in sought)}) THEN i END),
-                i -> i IS NOT NULL)"""))
-             .where("size(hits) > 0"))
-    places = F.expr(f"""array_distinct(flatten(flatten(transform(hits, i -> transform(array({", ".join(map(str, widths))}),
-        w -> array(named_struct('width', w, 'number', i div (w div 2)),
-                   named_struct('width', w, 'number', greatest(0L, i div (w div 2) - 1)))))))) """)
-    windows = (found.withColumn("at", F.explode(places))
-               .select("id", "at.width", (F.col("at.number") * F.col("at.width") / 2).cast("int").alias("begin"), "grams")
-               .withColumn("grams", F.array_distinct(F.slice("grams", F.col("begin") + 1, F.col("width")))))
-    retrieved = with_bands(windows, "grams").join(F.broadcast(bands), ["width", "band", "low"])
+    known = known.withColumn("sought_bands", bands("sought"))
+
+    # Long texts are taken in parts. A window belongs to the part in which it begins.
+    longest = max(telling)
+    size = max(PART, longest)
+    parts = (with_shingles(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "text")
+             .select("id", F.explode(F.expr(f"""transform(sequence(0, greatest(size(grams) - 1, 0) div {size}), n ->
+                 named_struct('start', n * {size}, 'part', slice(grams, n * {size} + 1, {size + longest})))""")).alias("p"))
+             .select("id", "p.start", "p.part"))
+    windows = (parts.select("id", "start", F.explode(F.expr(f"""transform(
+                   filter({windows_to_check(telling)}, w -> w div 64 < {size}),
+                   w -> named_struct('begin', int(w div 64), 'width', shiftleft(1, int(w % 64)),
+                                     'grams', array_distinct(slice(part, int(w div 64) + 1, shiftleft(1, int(w % 64))))))""")).alias("w"))
+               .select("id", (F.col("start") + F.col("w.begin")).alias("begin"), "w.width", "w.grams")
+               .withColumn("bands", bands("grams")))
+    # The notices are a list that the caller gives, so their size doesn't follow the texts.
+    retrieved = windows.join(F.broadcast(known), "width").where(F.arrays_overlap("bands", "sought_bands"))
     share = F.size(F.array_intersect("grams", "sought")) / F.size("sought")
     another = F.expr("""exists(transform(rivals, r -> named_struct(
         'own', size(array_intersect(grams, r.own)) / greatest(size(r.own), 1),

@@ -3,6 +3,7 @@ null, empty, repeated and very long ones among them."""
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -156,6 +157,47 @@ def test_notices_that_differ_in_a_word(spark):
     assert [{r.license for r in found if r.doc_id == i} for i in range(len(texts))] == list(texts.values())
 
 
+def test_licenses_against_brute_force(spark):
+    """Whole made-up licence texts and a notice, some damaged, at any place of short and long texts."""
+    rng = random.Random(8)
+
+    def some(n):
+        return [rng.choice(WORDS) + rng.choice(WORDS) for _ in range(n)]
+
+    known = {"long": some(900), "middle": some(40), "short": some(5)}
+    texts = []
+    for i in range(40):
+        name = rng.choice(list(known))
+        found = list(known[name])
+        for _ in range(rng.choice((0, 0, len(found) // 60, len(found) // 15))):
+            found[rng.randrange(len(found))] = "changed"
+        texts.append(some(rng.choice((0, 3, 50, 700))) + found + some(rng.choice((0, 9, 300))))
+    # The notice lies across the border between two parts.
+    texts += [some(licenses.PART - 20) + known["middle"] + some(licenses.PART), known["long"][:450], []]
+
+    def grams(words):
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    expected = {}
+    for i, words in enumerate(texts):
+        for name, notice in known.items():
+            share = len(grams(words) & grams(notice)) / len(grams(notice))
+            if share >= 0.75:
+                expected[i, name] = share
+    notices = spark.createDataFrame([(k, " ".join(v)) for k, v in known.items()], "name string, words string")
+    data = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    got = {(r.doc_id, r.license): r.containment for r in licenses.license_matches(data, notices).collect()}
+    assert len(expected) > 20 and got == pytest.approx(expected)
+    assert licenses.license_matches(data, notices.limit(0)).count() == 0
+
+
+def test_long_text_full_of_notices(spark):
+    text = "\n".join(f"Released under the MIT License, as file {i} of this listing" for i in range(16_000))
+    began = time.monotonic()
+    found = licenses.license_matches(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(r.license, r.first_word) for r in found] == [("MIT", 0)] and time.monotonic() - began < 60
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(1)
     x = rng.standard_normal((60, 8))
