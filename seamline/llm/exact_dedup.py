@@ -8,12 +8,14 @@ checkpoint folder, so it may exceed memory and a lost executor's part is loaded
 elsewhere. Copies are combined before the shuffle, so that a group of any size
 reaches its key as one row per task.
 
-A digest that was met before is only a hit. The full text at the retained locator
-is then compared with every hit's, and where a digest stands for several texts,
-these are grouped by the texts themselves."""
+A digest that was met before is only a hit. The full texts of all hits are then
+compared, and where a digest stands for several texts, these are grouped by the
+texts themselves."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,31 +40,24 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def follow_copies(arrivals: DataFrame, folder: str) -> None:
-    """Run the stateful stream over all ``arrivals`` (digest, id, row) that
-    aren't in the state yet. Every batch writes the digests it changed to
-    ``folder/changes/batch=N``; a repeated batch overwrites its own part. A
-    later call with the same folder goes on from the kept state."""
-    spark = arrivals.sparkSession
+def follow_copies(spark: SparkSession, folder: str) -> None:
+    """Run the stateful stream over all rows (digest, id, row) in ``folder/arrivals/*`` that aren't in
+    the state yet. Every batch writes the digests it changed to ``folder/changes/batch=N``; a repeated
+    batch overwrites its own part. A later call with the same folder goes on from the kept state."""
+    # The settings of the state store stay in a session of its own.
+    own = spark.newSession()
+    for name, value in {**STATE_STORE, "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}.items():
+        own.conf.set(name, value)
+    found = f"{folder}/arrivals/*"
+    arrivals = own.readStream.schema(own.read.parquet(found).schema).parquet(found)
     grouped = arrivals.groupBy("digest").agg(
         F.max(F.struct("id", "row")).alias("stays"), F.count(F.lit(1)).alias("copies"))
 
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/changes/batch={number}")
 
-    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
-    for name, value in STATE_STORE.items():
-        spark.conf.set(name, value)
-    try:
-        query = (grouped.writeStream.outputMode("update").foreachBatch(write)
-                 .option("checkpointLocation", f"{folder}/state").trigger(availableNow=True).start())
-        query.awaitTermination()
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    (grouped.writeStream.outputMode("update").foreachBatch(write)
+     .option("checkpointLocation", f"{folder}/state").trigger(availableNow=True).start().awaitTermination())
 
 
 def latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +67,8 @@ def latest(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.max("stays").alias("stays"), F.max("copies").alias("copies")))
 
 
-def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", digest=sha256) -> DataFrame:
+def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", digest=sha256, folder: str | None = None,
+                 earlier: DataFrame | None = None) -> DataFrame:
     """One row per row of ``docs``: its ``key``, ``keep_id`` (the largest key
     among equal texts), ``group_size``, ``kept`` and ``digest``.
 
@@ -80,33 +76,47 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", diges
     empty. Of rows that repeat a key with equal texts one is kept. A null key
     ranks below all others. ``digest`` maps the normalised text to a string;
     groups are right whatever it is, as full texts are compared. Other columns of
-    ``docs`` are ignored, so their names cannot clash."""
+    ``docs`` are ignored, so their names cannot clash.
+
+    Documents that arrive in deliveries are judged against all earlier ones if every call
+    names the same ``folder``, which keeps the state, and hands over the documents delivered before
+    as ``earlier``, where the texts behind the state are found. A call that failed after it took
+    its documents in must not be repeated with the same folder, as they would count twice."""
     spark = docs.sparkSession
-    texts = docs.select(F.col(key).alias("id"), normalised(text).alias("norm")).withColumn("digest", digest(F.col("norm")))
-    folder = new_work_dir(spark, "exact-copies")
-    texts.select("digest", "id").withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/arrivals")
-    seen = spark.read.parquet(f"{folder}/arrivals")
-    follow_copies(spark.readStream.schema(seen.schema).parquet(f"{folder}/arrivals"), folder)
+
+    def normal(delivered: DataFrame) -> DataFrame:
+        return delivered.select(F.col(key).alias("id"), normalised(text).alias("norm")).withColumn("digest", digest(F.col("norm")))
+
+    folder, delivery = folder or new_work_dir(spark, "exact-copies"), uuid.uuid4().hex
+    texts = normal(docs)
+    # A row's number is told apart from those of other deliveries.
+    texts.select("digest", "id").withColumn("row", F.xxhash64(F.lit(delivery), F.monotonically_increasing_id())).write.parquet(
+        f"{folder}/arrivals/{delivery}")
+    seen = spark.read.parquet(f"{folder}/arrivals/{delivery}")
+    follow_copies(spark, folder)
     groups = latest(spark, folder)
-    hits = groups.where("copies > 1").select("digest", F.col("stays.id").alias("stays_id"))
-    found = texts.join(hits, "digest")
-    retained = found.where(F.col("id").eqNullSafe(F.col("stays_id"))).groupBy("digest").agg(F.min("norm").alias("original"))
-    shared = materialize(found.join(retained, "digest").where("norm != original").select("digest").distinct(),
+    everything = texts if earlier is None else texts.unionByName(normal(earlier))
+    # If the first and the last of a digest's texts are equal, so are all between them.
+    shared = materialize(everything.join(groups.where("copies > 1").select("digest"), "digest", "left_semi").groupBy("digest")
+                         .agg(F.min("norm").alias("first"), F.max("norm").alias("last")).where("first <> last").select("digest"),
                          "shared-digests")
     result = seen.join(groups, "digest").select(
         F.col("id").alias(key), F.col("stays.id").alias("keep_id"), F.col("copies").alias("group_size"),
         (F.col("row") == F.col("stays.row")).alias("kept"), "digest")
     if shared.isEmpty():
         return result
+    marked = texts.withColumn("new", F.lit(True))
+    if earlier is not None:
+        marked = marked.unionByName(normal(earlier).withColumn("new", F.lit(False)))
     return result.join(shared, "digest", "left_anti").select(result.columns).unionByName(
-        _by_text(texts.join(shared, "digest", "left_semi"), key))
+        _by_text(marked.join(shared, "digest", "left_semi"), key))
 
 
 def _by_text(texts: DataFrame, key: str) -> DataFrame:
-    """Groups of texts whose digests clash, by the texts themselves."""
+    """Groups of texts whose digests clash, by the texts themselves; the ``new`` rows of them."""
     rows = materialize(texts.withColumn("row", F.monotonically_increasing_id()), "clashing-texts")
     groups = rows.groupBy("norm").agg(F.max(F.struct("id", "row")).alias("stays"), F.count(F.lit(1)).alias("copies"))
-    return rows.join(groups, "norm").select(
+    return rows.where("new").join(groups, "norm").select(
         F.col("id").alias(key), F.col("stays.id").alias("keep_id"), F.col("copies").alias("group_size"),
         (F.col("row") == F.col("stays.row")).alias("kept"), "digest")
 

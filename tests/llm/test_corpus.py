@@ -12,6 +12,7 @@ import pytest
 from seamline.llm import (exact_dedup, importance, licenses, mixing, near_vectors, ngram_join, packing, repeats,
                           token_counts, toxicity)
 from seamline.llm.tokens import tokenizer_path
+from seamline.session import new_work_dir
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te", "wo") for b in ("na", "sol", "vi", "dor", "pe", "ng", "zu")]
 SCHEMA = "doc_id long, text string, source string, kept boolean, n_tokens string"
@@ -57,6 +58,24 @@ def test_exact_copies(docs, rows):
     assert {r.doc_id for r in exact_dedup.without_copies(docs.union(docs)).collect()} == {max(g) for g in groups.values()}
 
 
+def test_copies_of_earlier_deliveries(spark):
+    """Three deliveries judged one after another, as one brute-force pass over all so far judges them."""
+    deliveries = [[(1, "Some text"), (2, "other"), (9, "third")], [(3, "some TEXT"), (4, "new"), (5, "new"), (8, None), (6, "thing")],
+                  [(7, "other"), (10, "SOME text"), (11, ""), (2, "other")]]
+    for digest in (exact_dedup.sha256, lambda c: c.substr(1, 1)):
+        folder, before = new_work_dir(spark, "deliveries"), []
+        for rows in deliveries:
+            earlier = spark.createDataFrame(before, "doc_id long, text string") if before else None
+            got = exact_dedup.exact_copies(spark.createDataFrame(rows, "doc_id long, text string"), digest=digest,
+                                           folder=folder, earlier=earlier).collect()
+            before = before + rows
+            groups = defaultdict(list)
+            for i, t in before:
+                groups[lower(t)].append(i)
+            assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in got) == sorted(
+                (i, max(groups[lower(t)]), len(groups[lower(t)]), i == max(groups[lower(t)])) for i, t in rows)
+
+
 def test_similar_documents(docs, rows):
     sets = {}
     for i, t, *_ in rows:
