@@ -1,17 +1,19 @@
 """Staffing open orders one after another from one pool of tailors.
 
 Planning a request on its own (``planning``) reserves nobody. Here an order that gets a
-team keeps it, so each order depends on all earlier ones. That chain is cut into rounds:
+team keeps it, so each order depends on all earlier ones. Orders of one class (``scoring``)
+see the free tailors in the same order, so these are ranked once per class. The chain of
+orders is then cut into rounds:
 
 1. Orders that even all free tailors together could not finish in time are passed over.
    Nobody is freed during the run, so they never come back.
-2. For the next orders in line, the free candidates are ranked by Spark, and only as many
-   as fit one task (``ROOM`` rows for all orders together) go on.
+2. For the classes of the next orders in line, the first free candidates are taken from the
+   ranking, as many as fit one task (``ROOM`` rows for all classes together).
 3. One task hands out tailors to these orders in turn. It stops at an order whose candidates
    run out although there are more; the next round begins there.
 
-So the sequential part never holds more than a bounded number of rows, and each round's
-result is written before the next one starts."""
+So the sequential part never holds more than a bounded number of rows, each round's result is
+written before the next one starts, and rounds follow the tailors given out, not the orders."""
 
 from __future__ import annotations
 
@@ -24,17 +26,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seamline import config as C
-from seamline.operators.common import materialize, ship_by_value, with_position
-from seamline.operators.scoring import (RANK_ORDER_SQL, STATUS_IDLE, STATUS_WORKING, category_speeds, request_terms,
-                                        scaled_candidates, score_sql)
+from seamline.operators.common import fan_out_join, materialize, ship_by_value, with_place, with_position
+from seamline.operators.scoring import (CAPABLE_SQL, CLASS_COLS, STATUS_IDLE, STATUS_WORKING, category_speeds,
+                                        request_classes, scaled_candidates, score_sql)
 from seamline.session import new_work_dir
 
 ship_by_value(__name__)
 
 PENALTY = C.WORKING_PENALTY
-AT_ONCE = 500
-ROOM = 1_000_000
-GIVEN = "turn long, row_no long, tailor_id long, name string, share long"
+AT_ONCE = 100_000
+CLASSES_AT_ONCE = 500
+ROOM = 6_000_000
+GIVEN = "turn long, row_no long, tailor_id long, share long"
 
 
 def category_of(clothes_type: str) -> Column:
@@ -68,35 +71,57 @@ def shares(speeds: np.ndarray, pieces: int, cap: int) -> np.ndarray:
     return out
 
 
-def hand_out(ranked: pd.DataFrame, width: int) -> pd.DataFrame:
-    """Teams for orders in turn, from the first ``width`` free candidates of each and its best
-    working one. An order gets a team if the shortest run of free candidates that is large and
+def hand_out(orders: pd.DataFrame, ranked: pd.DataFrame, width: int) -> pd.DataFrame:
+    """Teams for ``orders`` in turn, from the first ``width`` free candidates of each class and its
+    best working ones (``place`` 0). An order gets a team if the shortest run of free candidates that is large and
     fast enough finishes in time. The last row gives the turn of the last order decided, 0 if none."""
-    taken, given, last = np.zeros(0, np.int64), [], 0
-    for _, rows in ranked.sort_values(["turn", "place"]).groupby("turn"):
-        order = next(rows.itertuples())
-        idle, busy = rows[rows.status == STATUS_IDLE], rows[rows.status != STATUS_IDLE]
-        gone = np.isin(idle.tailor_id.to_numpy(), taken)
-        free = idle[~gone]
-        first = [(np.isnan(r.merit), -r.merit + loss, r.row_no, r.capable) for part, loss in
-                 ((free, 0), (idle[gone], PENALTY), (busy, 0)) for r in part[:1].itertuples()]
-        if len(free):
-            solo = min(first, key=lambda r: (r[0], 0 if r[0] else r[1], r[2]))[3]
-            cap = max(order.pcs // 2 if solo else order.pcs, 1)
-            speeds = free.speed.to_numpy()
-            reached = np.cumsum(speeds)
-            enough = np.flatnonzero((reached >= order.target) & (np.arange(1, len(free) + 1) >= -(-order.pcs // cap)))
-            size = enough[0] + 1 if len(enough) else len(free)
-        if not (len(free) and len(enough)) and len(idle) == width:
+    ranked = ranked.sort_values(["class", "place"], ignore_index=True)
+    speed, row_no, merit = ranked.speed.to_numpy(), ranked.row_no.to_numpy(), ranked.merit.to_numpy(float)
+    who = pd.factorize(ranked.tailor_id)[0]
+    taken, begin, last = np.zeros(len(ranked), bool), {}, 0
+    lines = {k: np.arange(i[0], i[-1] + 1) for k, i in ranked.groupby("class").indices.items()}
+    working = {k: i[:np.count_nonzero(ranked.place.to_numpy()[i[:2]] == 0)] for k, i in lines.items()}
+    turns, members, pieces = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+
+    def standing(i: int, loss: int = 0) -> tuple:
+        none = np.isnan(merit[i])
+        return none, 0 if none else loss - merit[i], row_no[i], speed[i]
+
+    orders, fields = orders.sort_values("turn"), ("turn", "class", "pcs", "target", "days", "too_slow")
+    for turn, group, pcs, target, days, too_slow in zip(*(orders[c].to_list() for c in fields)):
+        busy, at = working.get(group, members[0]), begin.get(group, 0)
+        line = lines.get(group, members[0])[len(busy):]
+        while at < len(line) and taken[who[line[at]]]:
+            at += 1
+        begin[group], enough, look = at, [], 64
+        if at < len(line):
+            first = [standing(line[at]), *map(standing, busy), *(standing(i, PENALTY) for i in line[:min(at, 1)])]
+            solo = min(first)[3] > too_slow
+            need = -(-pcs // max(pcs // 2 if solo else pcs, 1))
+            while True:
+                team = line[at:at + look]
+                team = team[~taken[who[team]]]
+                reached = np.cumsum(speed[team])
+                enough = np.flatnonzero((reached >= target) & (np.arange(1, len(team) + 1) >= need))
+                if len(enough) or at + look >= len(line):
+                    break
+                look *= 8
+        if not len(enough) and len(line) == width:
             break
-        last = order.turn
-        if len(free) and reached[size - 1] > 0 and order.pcs / reached[size - 1] <= order.days:
-            team = free[:size].assign(share=shares(speeds[:size], order.pcs, cap))
-            team = team[team.share > 0]
-            taken = np.concatenate([taken, team.tailor_id.to_numpy()])
-            given.append(team[["turn", "row_no", "tailor_id", "name", "share"]])
-    given.append(pd.DataFrame({"turn": [last], "row_no": [-1], "tailor_id": [-1], "name": [""], "share": [0]}))
-    return pd.concat(given).astype({"name": object})
+        last = turn
+        if at == len(line):
+            continue
+        size = enough[0] + 1 if len(enough) else len(team)
+        if reached[size - 1] > 0 and pcs / reached[size - 1] <= days:
+            share = shares(speed[team[:size]], pcs, max(pcs // 2 if solo else pcs, 1))
+            team = team[:size][share > 0]
+            taken[who[team]] = True
+            turns += [turn] * len(team)
+            members.append(team)
+            pieces.append(share[share > 0])
+    given = ranked.loc[np.concatenate(members), ["row_no", "tailor_id"]].assign(turn=turns, share=np.concatenate(pieces))
+    end = pd.DataFrame({"turn": [last], "row_no": [-1], "tailor_id": [-1], "share": [0]})
+    return pd.concat([given[end.columns], end])
 
 
 def staff_orders(orders: DataFrame, roster: DataFrame, tailors: DataFrame, as_of: dt.date | str,
@@ -109,40 +134,64 @@ def staff_orders(orders: DataFrame, roster: DataFrame, tailors: DataFrame, as_of
     known = tailors.where("name IS NOT NULL").groupBy("name").agg(F.min("id").alias("tailor_id"))
     lines = materialize(scaled_candidates(roster, tailors).join(known, "name", "left").withColumn(
         "status", F.when(F.col("tailor_id").isNull(), STATUS_WORKING).otherwise(F.col("status"))), "candidates")
-    terms = request_terms(orders.where("category IS NOT NULL"), as_of).join(orders.select("request_id", "deadline"), "request_id")
-    queue = materialize(with_position(terms, [F.col("deadline"), F.col("request_id")], "turn"), "orders")
+    found = materialize(request_classes(orders.where("category IS NOT NULL"), lines, as_of), "order-classes")
+    classes = materialize(found.select(*CLASS_COLS).distinct().withColumn("class", F.monotonically_increasing_id()), "classes")
+    queue = materialize(with_position(
+        found.join(classes, CLASS_COLS).join(orders.select("request_id", "deadline"), "request_id"),
+        [F.col("deadline"), F.col("request_id")], "turn"), "orders")
+
+    # Every candidate's merit while free and while working.
+    merit = f"round({score_sql(CAPABLE_SQL)}, {C.SCORE_DECIMALS})"
+    pairs = (fan_out_join(lines, classes, "key", "row_no").withColumn("free", F.col("status") == STATUS_IDLE)
+             .withColumn("status", F.lit(STATUS_IDLE)).withColumn("merit", F.expr(merit))
+             .withColumn("status", F.lit(STATUS_WORKING)).withColumn("busy_merit", F.expr(merit)))
+    columns = ["row_no", "tailor_id", "speed", "merit", "busy_merit"]
+    ranking = materialize(with_place(pairs.where("free"), "class", [F.col("merit").desc_nulls_last(), F.col("row_no")],
+                                     columns, "place"), "free-candidates")
+    working = materialize(pairs.where("NOT free").groupBy("class").agg(F.expr(
+        "min_by(struct(0 AS place, row_no, -1L AS tailor_id, speed, busy_merit AS merit), struct(busy_merit IS NULL, -busy_merit, row_no))")
+        .alias("best")).select("class", "best.*"), "best-working")
+
     folder, last, size, space = new_work_dir(spark, "staffing"), 0, at_once, room
     spark.createDataFrame([], GIVEN).write.parquet(f"{folder}/round=0")
     for number in count(1):
         given = spark.read.schema(GIVEN).parquet(f"{folder}/round=*")
-        busy = given.where("row_no >= 0").select("tailor_id", F.lit(STATUS_WORKING).alias("now")).distinct()
-        pool = lines.join(busy, "tailor_id", "left").withColumn("status", F.coalesce("now", "status"))
+        busy = given.where("row_no >= 0").select("tailor_id", F.lit(True).alias("gone")).distinct()
         # One row per category.
-        free = (pool.where(F.col("status") == STATUS_IDLE).groupBy("key")
-                .agg(F.sum(F.greatest("speed", F.lit(0.0))).alias("free")))
+        free = materialize(lines.where(F.col("status") == STATUS_IDLE).join(busy, "tailor_id", "left").groupBy("key").agg(
+            F.sum(F.when(F.col("gone").isNull(), F.greatest("speed", F.lit(0.0)))).alias("free"), F.count("gone").alias("gone")),
+            "free-speed")
         batch = materialize(queue.where(F.col("turn") > last).join(F.broadcast(free), "key")
                             .where("target <= free * (1 + 1e-9D)").orderBy("turn").limit(size), "next-orders")
-        orders_left = batch.count()
-        if not orders_left:
+        # At most ``CLASSES_AT_ONCE`` classes and the turn at which one more would begin.
+        begins = (batch.groupBy("class").agg(F.min("turn").alias("turn"), F.first("gone").alias("gone"))
+                  .orderBy("turn").limit(CLASSES_AT_ONCE + 1).collect())
+        if not begins:
             break
-        width, capable = space // orders_left, "speed >= thr"
-        # At most ``at_once`` orders, so they can be broadcast.
-        ranked = (pool.join(F.broadcast(batch), "key")
-                  .selectExpr("turn", "row_no", "coalesce(tailor_id, -1L) AS tailor_id", "name", "status", "speed",
-                              "pcs", "target", "days", f"{capable} AS capable", f"{score_sql(capable)} AS score")
-                  .selectExpr("*", f"row_number() OVER (PARTITION BY turn, status ORDER BY {RANK_ORDER_SQL}) AS place")
-                  .where(f"place <= {width}").where(f"status = '{STATUS_IDLE}' OR place = 1")
-                  .selectExpr("turn", "row_no", "tailor_id", "name", "status", "speed", "pcs", "target", "days", "capable",
-                              "place", f"round(score, {C.SCORE_DECIMALS}) AS merit"))
+        if len(begins) > CLASSES_AT_ONCE:
+            batch = batch.where(F.col("turn") < begins.pop().turn)
+        width = max(space // len(begins), 1)
+        # The first free candidates lie no deeper than all that are gone, and nobody gone behind them matters.
+        near = (ranking.join(F.broadcast(batch.groupBy("class").agg(F.first("gone").alias("deep"))), "class")
+                .where(F.col("place") <= F.col("deep") + width).drop("deep", "place")
+                .join(busy, "tailor_id", "left").withColumn("free", F.col("gone").isNull())
+                .withColumn("merit", F.when(F.col("free"), F.col("merit")).otherwise(F.col("busy_merit"))))
+        ranked = (near.selectExpr("class", "free", *columns, "row_number() OVER (PARTITION BY class, free ORDER BY merit DESC NULLS LAST,"
+                                  " row_no) AS place").where(f"place <= {width}").where("free OR place = 1")
+                  .selectExpr("class", "CASE WHEN free THEN place ELSE 0 END AS place", "row_no", "tailor_id", "speed", "merit")
+                  .unionByName(working.join(F.broadcast(batch.select("class").distinct()), "class", "left_semi")))
         path = f"{folder}/round={number}"
-        ranked.groupBy(F.lit("all")).applyInPandas(lambda rows: hand_out(rows, width), GIVEN).write.parquet(path)
+        (batch.select("turn", "class", "pcs", "target", "days", "too_slow").groupBy(F.lit("all")).cogroup(ranked.groupBy(F.lit("all")))
+         .applyInPandas(lambda asked, rows: hand_out(asked, rows, width), GIVEN).write.parquet(path))
         decided = spark.read.schema(GIVEN).parquet(path).agg(F.max("turn")).first()[0]
         if not decided:  # the first order needs more candidates than its part of the room
-            size, space = 1, space * (2 if orders_left == 1 else 1)
+            size, space = 1, space * (2 if size == 1 else 1)
         else:
             last, size, space = decided, at_once, room
     given = spark.read.schema(GIVEN).parquet(f"{folder}/round=*").where("row_no >= 0")
-    return given.join(queue.select("turn", "request_id"), "turn").select("request_id", "row_no", "tailor_id", "name", "share")
+    names = lines.select("row_no", "tailor_id", "name").dropDuplicates(["row_no", "tailor_id"])
+    return given.join(queue.select("turn", "request_id"), "turn").join(names, ["row_no", "tailor_id"]).select(
+        "request_id", "row_no", "tailor_id", "name", "share")
 
 
 def production_load_calendar(projects: DataFrame, assignments: DataFrame, roster: DataFrame,

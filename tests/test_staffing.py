@@ -4,6 +4,7 @@ import math
 import random
 from collections import defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -116,6 +117,15 @@ def test_equals_serving_one_by_one(spark, seed, at_once, room):
     assert set(map(tuple, got.collect())) == want
 
 
+def test_many_orders_take_one_round(spark, monkeypatch, scratch):
+    monkeypatch.setattr(staffing, "new_work_dir", lambda *_: f"{scratch}/rounds")
+    asked = requests(spark, [dict(request_id=i, category="Rok Seragam", pcs=1, deadline=AS_OF + timedelta(5)) for i in range(600)])
+    lines = roster(spark, [dict(row_no=i, name=f"N{i}", speed_skirt=3.0) for i in range(700)])
+    people = tailors(spark, [dict(id=i, name=f"N{i}", status="idle") for i in range(700)])
+    assert staffing.staff_orders(asked, lines, people, AS_OF).select("tailor_id").distinct().count() == 600
+    assert {p.name for p in Path(scratch, "rounds").glob("round=*")} == {"round=0", "round=1"}
+
+
 def test_shares_equal_those_of_a_single_plan(spark):
     rng, rows, want = random.Random(8), [], {}
     for team in range(60):
