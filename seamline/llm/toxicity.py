@@ -24,6 +24,7 @@ from seamline.llm.workers import importable
 BITS = 18
 STEMS = (4, 5)
 SIGNIFICANT = 5.0
+SLICE_BYTES = 1 << 20
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 _LETTER[0x80:] = True
@@ -108,7 +109,7 @@ def _feature_lists(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The hashed features of each text."""
     for column in texts:
         out = []
-        for part in slices(pa.record_batch([column], ["text"]), "text"):
+        for part in slices(pa.record_batch([column], ["text"]), "text", SLICE_BYTES):
             slot, row = features(part.column("text"))
             ends = np.searchsorted(row, np.arange(part.num_rows + 1))
             out.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(slot, pa.int32())))
@@ -146,7 +147,7 @@ def severity_of(docs: DataFrame, model: tuple, text: str = "text") -> Column:
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
             sums, marks = [np.zeros(0)], [np.zeros(0, bool)]
-            for part in slices(pa.record_batch([column], ["text"]), "text"):
+            for part in slices(pa.record_batch([column], ["text"]), "text", SLICE_BYTES):
                 slot, row = features(part.column("text"))
                 n = np.bincount(row, minlength=part.num_rows)
                 total = np.bincount(row, weights=shipped.value[slot], minlength=part.num_rows)

@@ -2,8 +2,10 @@
 All rows are made up for the tests."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from seamline.llm import exact_dedup, mixing, near_vectors, ngram_join, packing, token_counts, toxicity
@@ -51,3 +53,12 @@ def test_cosines_within_a_billionth_of_the_threshold(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(4)
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors.near_vectors(df).collect()}
     assert got == want and 0 < sum(w[0] for w in want.values()) < len(want)
+
+
+def test_features_of_many_texts_take_little_memory():
+    texts = pa.array([" ".join(f"word{i * 500 + k}" for k in range(500)) for i in range(1500)])
+    tracemalloc.start()
+    lists = list(toxicity._feature_lists.func(iter([texts])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(map(len, lists)) == 1500 and peak < 5 * texts.nbytes
