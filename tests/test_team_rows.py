@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from seamline.operators import common, planning, scoring
 from seamline.plans import allocation
@@ -48,3 +49,16 @@ def test_one_class_is_ranked_for_its_requests_by_many_tasks(spark, monkeypatch):
     asked = requests(spark, [dict(request_id=1, category="Rok Seragam", pcs=60, deadline=AS_OF)])
     ranked = scoring.rank_tailors(asked, roster(spark, lines), tailors(spark, []), AS_OF)
     assert ranked.selectExpr("spark_partition_id() AS task").distinct().count() > 1
+
+
+def test_outlook_is_made_without_a_row_for_each_member(spark, monkeypatch):
+    given = tables(spark, 6)
+    monkeypatch.setattr(allocation, "_tables", lambda *_: given)
+    shares = allocation.split_pieces(spark, "").groupBy("request_id").agg(
+        F.count("row_no").alias("n"), F.sum("share").alias("pieces")).collect()
+    joined = []
+    monkeypatch.setattr(planning, "join_first", lambda takers, *rest: joined.append(takers) or common.join_first(takers, *rest))
+    found = {r.request_id: (r.team_size, r.allocated) for r in allocation.team_outlook(spark, "").collect() if r.team_size}
+    assert found == {r.request_id: (r.n, r.pieces) for r in shares} and len(found) > 20
+    # Only teams that differ are looked at member by member, not those of every request.
+    assert [set(takers.columns) for takers in joined] == [{"class", "size"}]
