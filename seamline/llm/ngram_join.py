@@ -34,6 +34,8 @@ from seamline.operators.common import materialize
 
 MARK_BITS = 27
 BLOCK = 128
+# Hashing takes many times the memory of the text, and a worker keeps most of it.
+SLICE_BYTES = 1 << 20
 
 
 def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
@@ -68,7 +70,7 @@ def first_shingles(docs: DataFrame, key: str, text: str, n: int, percent: int) -
     """Per row: id, n_shingles, set (its signature), need and the first shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "_text"):
+            for part in slices(batch, "_text", SLICE_BYTES):
                 sets = shingle_sets(part.column("_text"), n)
                 sizes = [len(s) for s in sets]
                 yield pa.RecordBatch.from_arrays([
@@ -100,7 +102,7 @@ def marked_sets(docs: DataFrame, key: str, text: str, n: int, bitmap: np.ndarray
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "_text"):
+            for part in slices(batch, "_text", SLICE_BYTES):
                 names, kept = [], []
                 for row, s in zip(part.column(0).to_pylist(), shingle_sets(part.column("_text"), n)):
                     name = signature(s)

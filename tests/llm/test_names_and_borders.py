@@ -62,3 +62,20 @@ def test_features_of_many_texts_take_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert sum(map(len, lists)) == 1500 and peak < 5 * texts.nbytes
+
+
+def test_shingles_of_many_texts_take_little_memory(spark, monkeypatch):
+    class Task:
+        def mapInArrow(self, run, schema):
+            return run
+
+    monkeypatch.setattr(ngram_join, "importable", lambda df: Task())
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    texts = pa.array([" ".join(f"word{i * 500 + k}" for k in range(500)) for i in range(1500)])
+    batch = pa.record_batch([pa.array(range(1500)), texts], ["id", "_text"])
+    run = ngram_join.first_shingles(docs, "doc_id", "text", 5, 75)
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in run(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 1500 and peak < 5 * texts.nbytes
