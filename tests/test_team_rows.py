@@ -62,3 +62,29 @@ def test_outlook_is_made_without_a_row_for_each_member(spark, monkeypatch):
     assert found == {r.request_id: (r.n, r.pieces) for r in shares} and len(found) > 20
     # Only teams that differ are looked at member by member, not those of every request.
     assert [set(takers.columns) for takers in joined] == [{"class", "size"}]
+
+
+def test_only_the_front_of_a_ranking_is_sorted_for_teams(spark, monkeypatch):
+    lines = [dict(row_no=i, name=f"N{i}", speed_skirt=1.0 + i % 7, age=20 + i % 50, neat=i % 2, committed=i // 2 % 2,
+                  punctual=i // 4 % 2) for i in range(4000)]
+    # The second order's caps need more tailors than there are, the third's category has no speeds.
+    asked = [dict(request_id=1, category="Rok Seragam", pcs=60, deadline=AS_OF), dict(request_id=2, category="Kemeja/Batik", pcs=9000, cap=1, deadline=AS_OF),
+             dict(request_id=3, category="Jaket", pcs=60, deadline=AS_OF)]
+    placed = []
+    monkeypatch.setattr(scoring, "with_place", lambda pairs, *rest: placed.append(pairs) or common.with_place(pairs, *rest))
+    given = requests(spark, asked), roster(spark, lines), tailors(spark, [])
+    ranking = scoring.build_ranking(*given, AS_OF)
+    teams = planning.select_teams(ranking).groupBy("request_id").agg(F.count("row_no").alias("n"), F.sum("speed").alias("speed")).collect()
+    sizes = {r.request_id: r.n for r in teams}
+    assert sizes[2] == sizes[3] == 4000 and next(r.speed for r in teams if r.request_id == 1) >= 60
+    assert placed[0].count() < 8000 + 1000 < ranking.pairs.count()
+
+
+def test_categories_with_the_same_telling_words_share_a_ranking(spark):
+    asked = requests(spark, [dict(request_id=i, category=c, pcs=30, deadline=AS_OF) for i, c in enumerate(
+        ["Jaket", "Topi", None, "rok mini", "ROK panjang", "seragam rok"])])
+    lines = [dict(row_no=1, name="A", specialty="Rok"), dict(row_no=2, name="B", specialty="Seragam")]
+    ranking = scoring.build_ranking(asked, roster(spark, lines), tailors(spark, []), AS_OF)
+    assert ranking.classes.count() == 3
+    best = {r.request_id: r.row_no for r in scoring.top_candidates(ranking, 1).collect()}
+    assert best == {0: 1, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
