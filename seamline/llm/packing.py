@@ -129,7 +129,7 @@ def step_groups(windows: list, step_tokens: int) -> list[int]:
 
 def pack(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text",
          tiers: tuple[int, ...] = TIERS, end_id: int = 0, step_tokens: int = 65_536,
-         batch_tokens: int = 4_000_000) -> DataFrame:
+         batch_tokens: int = 1_000_000) -> DataFrame:
     """One row per piece of a document in a packed sequence.
 
     ``tiers`` are sequence lengths from long to short. A document is its ids
