@@ -126,9 +126,9 @@ def rare_first(sets: DataFrame, percent: int) -> DataFrame:
     A shingle is carried as one number that sorts by how many sets hold it, then by its hash.
     This shortens the hash by 16 bits, so two shingles may rarely pass for one; then sets are
     compared that need not be."""
-    rows = sets.select("set", F.explode("hashes").alias("hash"))
+    rows = sets.select("set", F.explode("hashes").alias("hash")).withColumn("hash", F.shiftrightunsigned("hash", 16))
     holders = F.count(F.lit(1)).over(Window.partitionBy("hash"))
-    code = F.shiftleft(F.least(F.col("n"), F.lit(32_767)), 48).bitwiseOR(F.shiftrightunsigned("hash", 16))
+    code = F.shiftleft(F.least(F.col("n"), F.lit(32_767)), 48).bitwiseOR(F.col("hash"))
     shared = rows.withColumn("n", holders).where("n > 1").select("set", code.alias("code"))
     places = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - (F.col("size") - F.size("all"))
     return (shared.groupBy("set").agg(F.array_sort(F.collect_set("code")).alias("all"))
@@ -232,10 +232,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     null only if no row in it has one. Other columns of ``docs`` are ignored."""
     first = materialize(first_shingles(docs, key, text, n, percent), "first-shingles")
     others = Window.partitionBy("hash")
-    shared = (first.where("n_shingles > 0").select("set", "need", F.explode("first").alias("hash"))
+    # Nearly all of what is shuffled are these rows, so they hold no more than they must. With 40 bits
+    # two shingles may rarely pass for one; then a set is marked that need not be.
+    shared = (first.where("n_shingles > 0").select("set", F.explode("first").alias("hash"))
+              .withColumn("hash", F.shiftrightunsigned("hash", 24))
               .withColumn("low", F.min("set").over(others)).withColumn("high", F.max("set").over(others))
-              .where("low != high").groupBy("set", "need").agg(F.count(F.lit(1)).alias("n")).where("n >= need").select("set"))
-    bitmap = marks(first.join(shared, "set").groupBy("set").agg(F.min("id").alias("id"))
+              .where("low != high").groupBy("set").agg(F.count(F.lit(1)).alias("n")))
+    bitmap = marks(first.join(shared, "set").where("n >= need").groupBy("set").agg(F.min("id").alias("id"))
                    .select(F.xxhash64("id").bitwiseXOR(F.col("set")).alias("place")))
     rows = first.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set")).alias("set"))
     if bitmap.any():
